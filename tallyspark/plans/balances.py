@@ -228,6 +228,19 @@ def cluster_table(spark: SparkSession, table: str, column: str, target: str | No
     return target
 
 
+def replace_in_table(spark: SparkSession, table: str, new_rows: DataFrame, predicate, target: str | None = None) -> str:
+    """Replace the rows of a catalog table that satisfy ``predicate`` with ``new_rows``.
+
+    The result (old rows outside the predicate plus the new rows) is written
+    to a new location and swapped in; a new row outside the predicate fails
+    the write, so nothing is swapped.
+    """
+    target = target or work_path(spark, "replaced")
+    chg.replace_where(spark.table(table), new_rows, predicate).write.mode("overwrite").parquet(target)
+    swap_location(spark, table, target)
+    return target
+
+
 def compact_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance table compacted into ~128 MB files per version partition, read back."""
     name = _catalog_table(spark, table_path(data_dir, TABLE))

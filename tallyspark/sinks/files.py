@@ -48,6 +48,12 @@ def _single_part(spark: SparkSession, folder: str, suffix: str) -> str:
     parts = [x for x in parts if x.endswith(suffix) or suffix == ""]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
+    # a checksum side file of the staged part (local file systems) stays behind
+    jvm = spark.sparkContext._jvm
+    part = jvm.org.apache.hadoop.fs.Path(parts[0])
+    crc = jvm.org.apache.hadoop.fs.Path(part.getParent(), "." + part.getName() + ".crc")
+    if fs.exists(crc):
+        fs.delete(crc, False)
     return parts[0]
 
 

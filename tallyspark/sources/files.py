@@ -231,6 +231,24 @@ def succeeded_paths(manifest: DataFrame, root: str, file_name: str, status: str
     )
 
 
+def load_succeeded(
+    spark: SparkSession, manifest: DataFrame, root: str, file_name: str, status: str = "Succeeded"
+) -> DataFrame:
+    """Rows of every extraction recorded with status exactly ``status``, read in one scan.
+
+    The paths ``<root>/<engagement_id>/<file_name>`` of engagements with such
+    an extraction are built with Spark, the existing ones read together, and
+    rows kept whose (engagement_id, extraction_id) qualifies, repeats kept.
+    Only the path list reaches the driver.
+    """
+    paths = [r["path"] for r in succeeded_paths(manifest, root, file_name, status).collect()]
+    paths = sorted(p for p in paths if path_exists(spark, p))
+    good = manifest.filter(F.col("status") == status).select("engagement_id", "extraction_id").distinct()
+    if not paths:
+        raise FileNotFoundError(f"no extraction files under {root}")
+    return read_parquet(spark, paths).join(good, ["engagement_id", "extraction_id"], "left_semi")
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,
@@ -257,8 +275,9 @@ def read_jdbc(
             f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b",
             properties=props,
         ).first()
-        lower_bound = int(b["LO"] if "LO" in b.asDict() else b["lo"] or 0) if b else 0
-        upper_bound = int(b["HI"] if "HI" in b.asDict() else b["hi"] or 0) if b else 0
+        got = {k.lower(): v for k, v in b.asDict().items()} if b else {}
+        lower_bound = int(got.get("lo") or 0)
+        upper_bound = int(got.get("hi") or 0)
     if upper_bound <= lower_bound:
         upper_bound = lower_bound + 1
     return spark.read.jdbc(
