@@ -245,17 +245,32 @@ def drop_empty_columns(df: DataFrame) -> DataFrame:
     return df.select(*[qcol(c) for c in keep])
 
 
-def profile_columns(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct(c: Column, dtype: str, lg_k: int = 14) -> Column:
+    """Approximate distinct count of non-NULL values with an HLL sketch.
+
+    The sketch state is one compact binary object per group (relative
+    standard error about 1.04 / sqrt(2^lg_k), 0.8 % for the default), merged
+    across tasks; types the sketch lacks are counted through their text.
+    """
+    if dtype in ("int", "bigint"):
+        v = c
+    else:
+        # the sketch skips empty input, so every text gets a one-character prefix
+        v = F.concat(F.lit("\u0001"), c.cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k))
+
+
+def profile_columns(df: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per column: exact non-NULL count and approximate distinct count.
 
-    A single pass with one global aggregation (no shuffle of rows); the
-    distinct counts use HyperLogLog++ sketches with relative standard
-    deviation ``rsd``.
+    A single pass with one global aggregation (no shuffle of rows); every
+    column contributes one counter and one HLL sketch.
     """
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     aggs = []
     for i, c in enumerate(df.columns):
         aggs.append(F.count(qcol(c)).alias(f"__n{i}"))
-        aggs.append(F.approx_count_distinct(qcol(c), rsd).alias(f"__d{i}"))
+        aggs.append(approx_distinct(qcol(c), types[c], lg_k).alias(f"__d{i}"))
     one = df.agg(*aggs)
     rows = F.array(
         *[

@@ -396,7 +396,7 @@ def distinct_users_per_engagement(spark: SparkSession, data_dir: str) -> DataFra
     return (
         _lines(spark, data_dir)
         .groupBy("engagement_id")
-        .agg(F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("entered_by", 0.01).cast("long").alias("users"))
+        .agg(F.count(F.lit(1)).alias("lines"), led.approx_distinct(F.col("entered_by"), "string").cast("long").alias("users"))
     )
 
 
