@@ -258,6 +258,13 @@ def cluster_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 SAME_ROWS_SQL = f"SELECT * FROM {TABLE}"
 
 
+def balance_change_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balance change feed emitted as each snapshot version lands."""
+    from tallyspark.streaming.jobs import change_feed_stream
+
+    return change_feed_stream(spark, data_dir, KEYS, COMPARED)
+
+
 def data_files(spark: SparkSession, folder: str) -> list[str]:
     """Data file paths under a folder, at any depth (names starting with '_' or '.' skipped)."""
     out = []
