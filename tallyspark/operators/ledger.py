@@ -73,21 +73,24 @@ def ingest_lines(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFra
     ``files`` lacks go to the quarantine frame with their raw values.
     """
     columns = lines.columns
-    known = with_file_meta(dedupe_lines(lines), files, "inner")
+    # rows of one file pattern next to each other let the per-pattern regular
+    # expressions be compiled once per run of rows instead of per row
+    known = with_file_meta(dedupe_lines(lines), files, "inner").sortWithinPartitions("date_format", "decimal_separator")
     staged = type_journal_lines(known, columns)
     quarantine = lines.join(files.select("file_id"), "file_id", "left_anti").select(*columns)
     return staged, quarantine
 
 
-def write_staged(staged: DataFrame, path: str, salt_buckets: int = 16) -> None:
+def write_staged(staged: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write a staged table partitioned by engagement, replacing earlier output.
 
-    Rows are spread by engagement and a hash of ``line_id``, so a hot
-    engagement is written by several tasks instead of one.
+    Rows are range-partitioned on (engagement_id, line_id): a hot engagement
+    spans several tasks, while small engagements share one, so each task
+    writes few partition folders and files stay large.
     """
-    salt = F.pmod(F.xxhash64("line_id"), F.lit(salt_buckets))
+    n = partitions or int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        staged.repartition(F.col("engagement_id"), salt)
+        staged.repartitionByRange(n, "engagement_id", "line_id")
         .write.mode("overwrite")
         .partitionBy("engagement_id")
         .parquet(path)
