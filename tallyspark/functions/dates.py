@@ -68,22 +68,30 @@ def _group_order(pattern: Column | str | None) -> tuple[Column, Column, Column,
     )
 
 
-def parse_date(text: Column, pattern: Column | str | None = DEFAULT_PATTERN) -> Column:
-    """Parse text with a declared pattern into a date.
+def pattern_spec(pattern: Column | str | None) -> Column:
+    """Everything needed to parse with a declared pattern, as one struct.
 
-    The text, trimmed of outer spaces, must match the whole pattern and be a
-    real calendar date; otherwise, and for blank or NULL text, the result is
-    NULL. Never raises, whatever the ANSI setting.
+    Fields: ``rx`` (anchored regular expression), ``yi``, ``mi``, ``di``
+    (capture groups of year, month and day) and ``named`` (month given as a
+    name). Computing it once per file, on the small file table, keeps the
+    per-line expression short.
     """
-    t = F.trim(text)
-    rx = pattern_regex(pattern)
     yi, mi, di, named = _group_order(pattern)
+    return F.struct(
+        pattern_regex(pattern).alias("rx"), yi.alias("yi"), mi.alias("mi"), di.alias("di"), named.alias("named")
+    )
+
+
+def parse_date_spec(text: Column, spec: Column) -> Column:
+    """Parse text with a pattern struct from :func:`pattern_spec` (see :func:`parse_date`)."""
+    t = F.trim(text)
+    rx = spec["rx"]
     groups = F.array(*[F.call_function("regexp_extract", t, rx, F.lit(i)) for i in (1, 2, 3)])
-    y = F.element_at(groups, yi)
-    m_txt = F.element_at(groups, mi)
-    d = F.element_at(groups, di)
+    y = F.element_at(groups, spec["yi"])
+    m_txt = F.element_at(groups, spec["mi"])
+    d = F.element_at(groups, spec["di"])
     months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    m = F.when(named, F.array_position(months, m_txt).cast("string")).otherwise(m_txt)
+    m = F.when(spec["named"], F.array_position(months, m_txt).cast("string")).otherwise(m_txt)
     matched = F.call_function("regexp_like", t, rx)
     iso = F.concat_ws("-", F.lpad(y, 4, "0"), F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
     return F.when(
@@ -92,6 +100,16 @@ def parse_date(text: Column, pattern: Column | str | None = DEFAULT_PATTERN) ->
     ).cast("date")
 
 
+def parse_date(text: Column, pattern: Column | str | None = DEFAULT_PATTERN) -> Column:
+    """Parse text with a declared pattern into a date.
+
+    The text, trimmed of outer spaces, must match the whole pattern and be a
+    real calendar date; otherwise, and for blank or NULL text, the result is
+    NULL. Never raises, whatever the ANSI setting.
+    """
+    return parse_date_spec(text, pattern_spec(pattern))
+
+
 def parse_date_candidates(text: Column, patterns: list[str] = CANDIDATE_PATTERNS) -> Column:
     """The first successful parse among ``patterns``, tried in order."""
     return F.coalesce(*[parse_date(text, p) for p in patterns])

@@ -14,7 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.dates import CANDIDATE_PATTERNS, format_date, parse_date, parse_date_candidates
+from tallyspark.functions.dates import (
+    CANDIDATE_PATTERNS,
+    format_date,
+    parse_date,
+    parse_date_candidates,
+    parse_date_spec,
+    pattern_spec,
+)
 from tallyspark.functions.numbers import standardize_number, to_amount
 from tallyspark.functions.text import fresh_name, qcol
 from tallyspark.functions.times import standardize_time
@@ -23,8 +30,12 @@ FILE_META = ["file_id", "date_format", "decimal_separator"]
 
 
 def with_file_meta(lines: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
-    """Lines with their file's ``date_format`` and ``decimal_separator`` beside them."""
-    meta = files.select(*FILE_META)
+    """Lines with their file's conventions beside them.
+
+    Adds ``date_format``, ``decimal_separator`` and ``date_spec`` (the parsed
+    form of the date pattern, computed once per file before the join).
+    """
+    meta = files.select(*FILE_META, pattern_spec(F.col("date_format")).alias("date_spec"))
     return lines.join(meta, "file_id", how)
 
 
@@ -58,7 +69,7 @@ def dedupe_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
 def type_journal_lines(lines_with_meta: DataFrame, columns: list[str]) -> DataFrame:
     """Typed journal lines: dates by the file's pattern, ``HH:mm:ss`` times, decimal amounts."""
     conv = {
-        "posting_date": parse_date(F.col("posting_date"), F.col("date_format")),
+        "posting_date": parse_date_spec(F.col("posting_date"), F.col("date_spec")),
         "entry_time": standardize_time(F.col("entry_time")),
         "amount": to_amount(standardize_number(F.col("amount"), F.col("decimal_separator"))),
     }
