@@ -226,3 +226,38 @@ def tables_from_dictionary(
     )
     return spark.createDataFrame(created, schema)
 
+
+
+def run_validation_rules(
+    spark: SparkSession, data_dir: str, run_time: str | None = None, run_log_path: str | None = None
+) -> DataFrame:
+    """Run the selected validation rules of process 1 against the loaded journal files.
+
+    The results are appended to the run log at ``run_log_path`` (a new folder
+    under the shared checkpoint folder by default) and returned: one run-log
+    row per rule and loaded file of the rule's file type.
+    """
+    import datetime as _dt
+
+    from pyspark.sql import functions as F
+
+    from tallyspark.operators.validation import run_rules
+
+    now = _dt.datetime.now()
+    run_time = run_time or now.strftime("%Y-%m-%d %H:%M:%S")
+    run_id = "RUN" + run_time.replace("-", "").replace(":", "").replace(" ", "")
+    rules = ctl.select_rules(read_table(spark, data_dir, "validation_rules"), PROCESS_ID, ERP_SYSTEM_ID, LOADED_TYPES, FORCED_IDS)
+    runs = read_table(spark, data_dir, "run_log")
+    names = runs.groupBy("file_type").agg(F.min("table_name").alias("table_name"))
+    out = run_rules(
+        rules,
+        read_table(spark, data_dir, "journal_lines"),
+        read_table(spark, data_dir, "input_files"),
+        read_table(spark, data_dir, "control_parameters"),
+        names,
+        run_id,
+        run_time,
+    ).select(*runs.columns)
+    target = run_log_path or work_path(spark, "run-log")
+    out.write.mode("append").parquet(target)
+    return spark.read.parquet(target).filter(F.col("log_id").startswith(run_id + "-"))
