@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions.joins import small_side
 from tallyspark.functions.text import qcol
 
 CHANGE_TYPES = ("insert", "delete", "update_preimage", "update_postimage")
@@ -89,7 +90,7 @@ def change_feed(
     rows = unique_rows(snapshots, keys, group_by=[version_col], what="key in one version", ignore=carried)
     spark = snapshots.sparkSession
     nxt = spark.createDataFrame(list(succ.items()), f"__v int, __next int")
-    old = rows.join(F.broadcast(nxt), rows[version_col] == nxt["__v"], "inner").select(
+    old = rows.join(small_side(nxt), rows[version_col] == nxt["__v"], "inner").select(
         *[qcol(c) for c in cols], F.col("__next").alias("__cv")
     )
     new = rows.filter(qcol(version_col).isin(list(succ.values()))).select(
@@ -149,7 +150,7 @@ def incremental_changes(
     """
     mark = bookmarks.filter(F.col("table_name") == table_name).select("min_version_id", "max_version_id")
     in_range = feed.join(
-        F.broadcast(mark),
+        small_side(mark),
         (F.col("_commit_version") > F.col("min_version_id")) & (F.col("_commit_version") <= F.col("max_version_id")),
         "left_semi",
     )

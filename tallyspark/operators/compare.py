@@ -19,6 +19,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from tallyspark.functions.joins import small_side
 from pyspark.sql.types import (
     BooleanType,
     StringType,
@@ -240,7 +242,7 @@ def _finish_columns(spark: SparkSession, summary: DataFrame, columns: list[str])
     order = spark.createDataFrame(
         [(i, c) for i, c in enumerate(columns)], "column_pos int, column_name string"
     )
-    out = F.broadcast(order).join(summary, "column_name", "left")
+    out = small_side(order).join(summary, "column_name", "left")
     return out.select(
         "column_name",
         F.coalesce("only_in_source", F.lit(0)).cast("long").alias("only_in_source"),

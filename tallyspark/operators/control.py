@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.functions.joins import small_side
+
 FAILURE_RULE = "on_failure_notify"
 
 
@@ -55,7 +57,7 @@ def child_links(procedures: DataFrame) -> DataFrame:
 def expand_scope(scope: DataFrame, procedures: DataFrame) -> DataFrame:
     """The scope plus the direct children of its procedures, one level only."""
     links = child_links(procedures)
-    children = links.join(F.broadcast(scope), "audit_procedure", "left_semi").select(
+    children = links.join(small_side(scope), "audit_procedure", "left_semi").select(
         F.col("child").alias("audit_procedure")
     )
     return scope.select("audit_procedure").union(children).distinct()
@@ -69,7 +71,7 @@ def scope_closure(scope: DataFrame, procedures: DataFrame, max_depth: int = 10_0
     the search because reached procedures are never revisited. Each round's
     result is cached so that the plan stays one join deep.
     """
-    links = F.broadcast(child_links(procedures).cache())
+    links = small_side(child_links(procedures).cache())
     reached = scope.select("audit_procedure", F.lit(0).alias("depth")).distinct().cache()
     frontier = reached
     depth = 0
@@ -94,7 +96,7 @@ def required_tables(procedures: DataFrame, scope: DataFrame, erp_system_id: int)
     """Distinct tables that the scoped procedures need from one source system."""
     return (
         procedures.filter(F.col("erp_system_id") == erp_system_id)
-        .join(F.broadcast(scope), "audit_procedure", "left_semi")
+        .join(small_side(scope), "audit_procedure", "left_semi")
         .select("schema_name", "table_name", "spark_table_name", "audit_procedure")
         .distinct()
     )
@@ -140,7 +142,7 @@ def purge_worklist(procedures: DataFrame, scope: DataFrame, erp_system_id: int)
     """Tables to purge per scoped procedure, numbered in hierarchy order (``hierarchy_id > 0``)."""
     rows = (
         procedures.filter((F.col("erp_system_id") == erp_system_id) & (F.col("hierarchy_id") > 0))
-        .join(F.broadcast(scope), "audit_procedure", "left_semi")
+        .join(small_side(scope), "audit_procedure", "left_semi")
         .select("audit_procedure", "schema_name", "table_name", "hierarchy_id")
     )
     w = Window.partitionBy("audit_procedure").orderBy("hierarchy_id", "table_name", "schema_name")
@@ -198,7 +200,7 @@ def mapped_columns(files: DataFrame, mapping: DataFrame, dictionary: DataFrame)
     every '[' and ']'. Mapping rows without a dictionary match are absent.
     """
     m = mapping.join(files.select("file_id", "file_type"), "file_id", "inner")
-    d = F.broadcast(dictionary.select("file_type", F.col("column_name").alias("target_column"), "data_type"))
+    d = small_side(dictionary.select("file_type", F.col("column_name").alias("target_column"), "data_type"))
     return m.join(d, ["file_type", "target_column"], "inner").select(
         "file_id", F.translate("source_column", "[]", "").alias("source_column"), "target_column", "data_type"
     )

@@ -131,6 +131,7 @@ def global_row_number(df: DataFrame, order: list[Column], alias: str) -> DataFra
         part,
         (F.sum("__n").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1))).alias("__off"),
     )
+    # one row per partition: a proven bound, so always broadcast
     j = with_part.join(F.broadcast(offsets), part, "inner")
     return j.withColumn(alias, (F.coalesce(F.col("__off"), F.lit(0)) + F.col(pos) + 1).cast("long")).drop(
         part, pos, "__off"

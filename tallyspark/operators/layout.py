@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions.joins import small_side
 from tallyspark.functions.text import qcol
 from tallyspark.sources.files import _fs
 
@@ -47,7 +48,7 @@ def compact(
         *keys, F.greatest(F.lit(1), F.ceil(F.col("__rows") * F.lit(bytes_per_row) / F.lit(target_file_bytes))).cast("int").alias("__files")
     )
     n_parts = max(1, int(files.agg(F.sum("__files")).first()[0] or 1))
-    salted = df.join(F.broadcast(files), partition_by, "inner").withColumn(
+    salted = df.join(small_side(files), partition_by, "inner").withColumn(
         "__bucket", F.pmod(F.xxhash64(*[qcol(c) for c in df.columns]), F.col("__files"))
     )
     (

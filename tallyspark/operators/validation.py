@@ -27,11 +27,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions.dates import parse_date_spec
+from tallyspark.functions.joins import small_side
 from tallyspark.functions.numbers import standardize_number, to_amount
 from tallyspark.functions.text import qcol
 from tallyspark.operators.control import lookup_parameters
 from tallyspark.operators.ledger import with_file_meta
-from tallyspark.functions.dates import parse_date_spec
 
 STATUS_IDS = {"Succeeded": 2, "Failed": 3, "Skipped": 4, "Warning": 5}
 
@@ -170,8 +171,8 @@ def run_rules(
         "file_id", "file_name", "file_type"
     )
     measures = file_measures(lines, files, settings)
-    pairs = F.broadcast(rules).join(loaded, "file_type", "inner")
-    j = pairs.join(measures, ["file_id", "routine_name"], "left").join(F.broadcast(table_names), "file_type", "left")
+    pairs = small_side(rules).join(loaded, "file_type", "inner")
+    j = pairs.join(measures, ["file_id", "routine_name"], "left").join(small_side(table_names), "file_type", "left")
     threshold = F.regexp_extract(F.coalesce(F.col("parameter_value"), F.lit("")), r"threshold=(\d+)", 1)
     limit = F.when(threshold != "", threshold.cast("double"))
     share = F.when(F.col("rows") > 0, F.col("violations") * 100.0 / F.col("rows"))

@@ -131,16 +131,19 @@ def write_single_text(df: DataFrame, target_file: str, sep: str = "#|#") -> None
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Parquet with a save mode and optional partition columns.
 
-    With partition columns the rows are first clustered by them, so each task
-    writes few partition folders and the output has few files per partition.
+    With partition columns the rows are first range-partitioned by them, so
+    each task writes few partition folders and hot values are split.
     """
-    w = df
     if partition_by:
-        w = df.repartition(*[qcol(c) for c in partition_by])
-        writer = w.write.mode(mode).partitionBy(*partition_by)
+        # range partitioning on the partition columns and a row hash keeps
+        # each task to a few partition folders, and splits a partition value
+        # holding a large share of the rows over several tasks
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tie = F.xxhash64(*[qcol(c) for c in df.columns])
+        w = df.repartitionByRange(n, *[qcol(c) for c in partition_by], tie)
+        w.write.mode(mode).partitionBy(*partition_by).parquet(path)
     else:
-        writer = w.write.mode(mode)
-    writer.parquet(path)
+        df.write.mode(mode).parquet(path)
 
 
 def write_evolving(df: DataFrame, path: str, overwrite_schema: bool = False) -> DataFrame:
