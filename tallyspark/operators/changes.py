@@ -20,17 +20,6 @@ from pyspark.sql import functions as F
 from tallyspark.functions.joins import small_side
 from tallyspark.functions.text import qcol
 
-CHANGE_TYPES = ("insert", "delete", "update_preimage", "update_postimage")
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def unique_rows(
     df: DataFrame,
     keys: list[str],

@@ -14,14 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.dates import (
-    CANDIDATE_PATTERNS,
-    format_date,
-    parse_date,
-    parse_date_candidates,
-    parse_date_spec,
-    pattern_spec,
-)
+from tallyspark.functions.dates import CANDIDATE_PATTERNS, parse_date, parse_date_spec, pattern_spec
 from tallyspark.functions.numbers import standardize_number, to_amount
 from tallyspark.functions.text import fresh_name, qcol
 from tallyspark.functions.times import standardize_time
@@ -182,11 +175,6 @@ def detect_date_formats(
     )
 
 
-def render_dates_by_file(lines_with_meta: DataFrame, text_column: str = "posting_date") -> Column:
-    """The date read from candidate patterns, rendered in the file's declared pattern."""
-    return format_date(parse_date_candidates(qcol(text_column)), F.col("date_format"))
-
-
 def late_postings(staged: DataFrame, allowed_days: int) -> DataFrame:
     """Lines loaded later than ``allowed_days`` after their posting month's end.
 
@@ -243,6 +231,34 @@ def journal_balance_tieout(staged: DataFrame, balances: DataFrame, latest_versio
     return out.select(*keys, "journal_total", "balance_total", diff.alias("difference"), status.alias("status"))
 
 
+def weekend_postings(staged: DataFrame, weekend_days: list[str]) -> DataFrame:
+    """Lines posted on weekend days, per engagement and company code.
+
+    ``weekend_days`` are English day abbreviations ('Sat', 'Sun'). One row per
+    (engagement_id, company_code) with a dated line: ``n_lines``,
+    ``weekend_lines`` and ``weekend_amount`` (sum of their amounts).
+    """
+    day = F.date_format(F.col("posting_date"), "EEE")
+    on_weekend = day.isin([d.strip() for d in weekend_days])
+    return (
+        staged.filter(F.col("posting_date").isNotNull())
+        .groupBy("engagement_id", "company_code")
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count_if(on_weekend).cast("long").alias("weekend_lines"),
+            F.sum(F.when(on_weekend, F.col("amount"))).cast("decimal(38,2)").alias("weekend_amount"),
+        )
+    )
+
+
+def material_lines(staged: DataFrame, materiality: str) -> DataFrame:
+    """Lines whose absolute amount reaches the materiality threshold (compared in decimals)."""
+    limit = F.lit(materiality).cast("decimal(32,2)")
+    return staged.filter(F.abs(F.col("amount")) >= limit).select(
+        "line_id", "engagement_id", "company_code", "gl_account", "posting_date", "amount", "entered_by"
+    )
+
+
 def drop_empty_columns(df: DataFrame) -> DataFrame:
     """Drop every column whose values are all NULL or blank after trimming.
 

@@ -36,16 +36,6 @@ from tallyspark.operators.ledger import with_file_meta
 
 STATUS_IDS = {"Succeeded": 2, "Failed": 3, "Skipped": 4, "Warning": 5}
 
-MEASURED = [
-    "check_mandatory",
-    "check_duplicates",
-    "check_date_range",
-    "check_numeric",
-    "check_currency",
-    "check_row_count",
-    "check_period_gaps",
-]
-
 
 def _squash(name: str) -> str:
     return name.replace("_", "").lower()

@@ -360,6 +360,36 @@ GROUP BY engagement_id, date_trunc('month', posting_date)
 """
 
 
+def weekend_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines posted on the JET routine's weekend days, per engagement and company code."""
+    days = parameter_value(read_table(spark, data_dir, "control_parameters"), "JET", "WEEKEND_DAYS") or "Sat,Sun"
+    return led.weekend_postings(_staged(spark, data_dir), days.split(","))
+
+
+WEEKEND_POSTINGS_SQL = """
+WITH p AS (SELECT string_split(min(parameter_value), ',') AS days FROM control_parameters
+           WHERE upper(routine_id) = 'JET' AND upper(name) = 'WEEKEND_DAYS')
+SELECT engagement_id, company_code, count(*)::BIGINT AS n_lines,
+  count(*) FILTER (WHERE list_contains(p.days, strftime(posting_date, '%a')))::BIGINT AS weekend_lines,
+  sum(amount) FILTER (WHERE list_contains(p.days, strftime(posting_date, '%a')))::DECIMAL(38,2) AS weekend_amount
+FROM journal_staged, p WHERE posting_date IS NOT NULL
+GROUP BY engagement_id, company_code
+"""
+
+
+def material_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged lines whose absolute amount reaches the REV routine's materiality."""
+    limit = parameter_value(read_table(spark, data_dir, "control_parameters"), "REV", "MATERIALITY")
+    return led.material_lines(_staged(spark, data_dir), limit)
+
+
+MATERIAL_LINES_SQL = """
+SELECT line_id, engagement_id, company_code, gl_account, posting_date, amount, entered_by FROM journal_staged
+WHERE abs(amount) >= (SELECT CAST(min(parameter_value) AS DECIMAL(32,2)) FROM control_parameters
+                      WHERE upper(routine_id) = 'REV' AND upper(name) = 'MATERIALITY')
+"""
+
+
 def journal_balance_tieout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journal totals per account and period tied out against the latest balance snapshot."""
     balances = read_table(spark, data_dir, "balance_snapshots")
@@ -447,8 +477,3 @@ EXECUTION_LOG_SQL = """
 SELECT *, row_number() OVER (ORDER BY process_id, start_time, end_time NULLS LAST, log_id)::BIGINT AS seq
 FROM run_log
 """
-
-RUN_DURATION_COUNTS_SQL = """
-SELECT routine_name, count(*)::BIGINT AS n_runs FROM run_log
-WHERE end_time IS NOT NULL AND end_time >= start_time GROUP BY routine_name
-"""
