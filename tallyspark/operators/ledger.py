@@ -60,7 +60,12 @@ def dedupe_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
 
 
 def type_journal_lines(lines_with_meta: DataFrame, columns: list[str]) -> DataFrame:
-    """Typed journal lines: dates by the file's pattern, ``HH:mm:ss`` times, decimal amounts."""
+    """Typed journal lines: dates by the file's pattern, ``HH:mm:ss`` times, decimal amounts.
+
+    The date pattern arrives per line in ``date_spec`` (translated once per
+    file); the regular-expression cache of each task absorbs the few distinct
+    patterns, which measured faster than branching over constant patterns.
+    """
     conv = {
         "posting_date": parse_date_spec(F.col("posting_date"), F.col("date_spec")),
         "entry_time": standardize_time(F.col("entry_time")),
@@ -77,9 +82,7 @@ def ingest_lines(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFra
     ``files`` lacks go to the quarantine frame with their raw values.
     """
     columns = lines.columns
-    # rows of one file pattern next to each other let the per-pattern regular
-    # expressions be compiled once per run of rows instead of per row
-    known = with_file_meta(dedupe_lines(lines), files, "inner").sortWithinPartitions("date_format", "decimal_separator")
+    known = with_file_meta(dedupe_lines(lines), files, "inner")
     staged = type_journal_lines(known, columns)
     quarantine = lines.join(files.select("file_id"), "file_id", "left_anti").select(*columns)
     return staged, quarantine

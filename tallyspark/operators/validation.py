@@ -4,8 +4,8 @@ Each selected rule names a routine (``check_mandatory``, ``check_duplicates``,
 ...) and may carry ``threshold=N``: the percentage of a file's rows allowed to
 violate it. A routine is measured for every loaded file of the rule's file
 type; the measurements of all routines come from three aggregations over the
-lines (per file; per file and duplicate key; per file and month), each with a
-partial stage before its shuffle, so the cost does not grow with the number
+lines (per file and month, rolled up per file; per file and duplicate key),
+each with a partial stage before its shuffle, so the cost does not grow with the number
 of rules. Results have the run log's columns:
 
 * 'Succeeded' when nothing violates,
@@ -77,6 +77,8 @@ def file_measures(lines: DataFrame, files: DataFrame, settings: dict[str, str |
     missing = F.lit(False)
     for c in mandatory:
         missing = missing | blank(c)
+    typed = typed.withColumn("__posted", posted)
+    posted = F.col("__posted")
     out_of_range = posted.isNull()
     if lower:
         out_of_range = out_of_range | (posted < F.lit(lower).cast("date"))
@@ -84,16 +86,33 @@ def file_measures(lines: DataFrame, files: DataFrame, settings: dict[str, str |
         out_of_range = out_of_range | (posted > F.lit(upper).cast("date"))
     bad_currency = ~F.coalesce(F.trim(F.col("currency")).isin(allowed), F.lit(False)) if allowed else F.lit(False)
 
-    per_file = typed.groupBy("file_id").agg(
+    # one pass over the typed lines: each parse is projected once, counted per
+    # file and month, and rolled up per file
+    flags = typed.select(
+        "file_id",
+        F.trunc(posted, "month").alias("__month"),
+        missing.alias("__missing"),
+        out_of_range.alias("__out_of_range"),
+        amount.isNull().alias("__bad_amount"),
+        bad_currency.alias("__bad_currency"),
+    )
+    by_month = flags.groupBy("file_id", "__month").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(missing).alias("check_mandatory"),
-        F.count_if(out_of_range).alias("check_date_range"),
-        F.count_if(amount.isNull()).alias("check_numeric"),
-        F.count_if(bad_currency).alias("check_currency"),
+        F.count_if("__missing").alias("check_mandatory"),
+        F.count_if("__out_of_range").alias("check_date_range"),
+        F.count_if("__bad_amount").alias("check_numeric"),
+        F.count_if("__bad_currency").alias("check_currency"),
+    )
+    per_file = by_month.groupBy("file_id").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "check_mandatory", "check_date_range", "check_numeric", "check_currency")],
+        F.count("__month").alias("__months"),
+        F.min("__month").alias("__first"),
+        F.max("__month").alias("__last"),
     )
     # distinct lines and duplicate keys from one aggregation over de-duplicated lines
     by_key = (
-        lines.dropDuplicates(["line_id"])
+        lines.select("line_id", "file_id", *[qcol(k) for k in key])
+        .dropDuplicates(["line_id"])
         .groupBy("file_id", *[qcol(k) for k in key])
         .agg(F.count(F.lit(1)).alias("__n"))
         .groupBy("file_id")
@@ -104,15 +123,8 @@ def file_measures(lines: DataFrame, files: DataFrame, settings: dict[str, str |
             else F.lit(0).alias("check_duplicates"),
         )
     )
-    months = (
-        typed.filter(posted.isNotNull())
-        .groupBy("file_id", F.trunc(posted, "month").alias("__month"))
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .groupBy("file_id")
-        .agg(F.count(F.lit(1)).alias("__months"), F.min("__month").alias("__first"), F.max("__month").alias("__last"))
-    )
     declared = files.select("file_id", F.col("record_count").alias("__declared"))
-    m = per_file.join(by_key, "file_id", "left").join(months, "file_id", "left").join(declared, "file_id", "left")
+    m = per_file.join(by_key, "file_id", "left").join(declared, "file_id", "left")
     span = F.months_between(F.col("__last"), F.col("__first")).cast("int") + 1
     gaps = F.coalesce(span - F.col("__months"), F.lit(0))
     count_off = F.abs(F.col("__declared") - F.col("distinct_lines"))
@@ -157,10 +169,11 @@ def run_rules(
     distinct from another's; ``run_time`` stamps start and end.
     """
     settings = routine_settings(params)
-    loaded = files.join(lines.select("file_id").distinct(), "file_id", "left_semi").select(
+    measures = file_measures(lines, files, settings)
+    # files with at least one line are exactly those measured
+    loaded = files.join(measures.select("file_id").distinct(), "file_id", "left_semi").select(
         "file_id", "file_name", "file_type"
     )
-    measures = file_measures(lines, files, settings)
     pairs = small_side(rules).join(loaded, "file_type", "inner")
     j = pairs.join(measures, ["file_id", "routine_name"], "left").join(small_side(table_names), "file_type", "left")
     threshold = F.regexp_extract(F.coalesce(F.col("parameter_value"), F.lit("")), r"threshold=(\d+)", 1)
