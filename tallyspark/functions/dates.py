@@ -43,7 +43,8 @@ def pattern_regex(pattern: Column | str | None) -> Column:
     norm = _lit_replace(_lit_replace(p, "yyyy", "YYYY"), "dd", "DD")
     escaped = F.regexp_replace(norm, r"([^A-Za-z0-9])", r"\\$1")
     body = escaped
-    for token, rx in (("YYYY", r"(\d{4})"), ("MMM", r"([A-Za-z]{3})"), ("MM", r"(\d{1,2})"), ("DD", r"(\d{1,2})")):
+    names = "(" + "|".join(MONTH_ABBREVIATIONS) + ")"
+    for token, rx in (("YYYY", r"(\d{4})"), ("MMM", names), ("MM", r"(\d{1,2})"), ("DD", r"(\d{1,2})")):
         body = _lit_replace(body, token, rx)
     generic = F.concat(F.lit("^"), body, F.lit("$"))
     return F.when(p.isin(*EIGHT_DIGIT_PATTERNS), F.lit(r"^(\d{4})(\d{2})(\d{2})$")).otherwise(generic)
@@ -71,33 +72,28 @@ def _group_order(pattern: Column | str | None) -> tuple[Column, Column, Column,
 def pattern_spec(pattern: Column | str | None) -> Column:
     """Everything needed to parse with a declared pattern, as one struct.
 
-    Fields: ``rx`` (anchored regular expression), ``yi``, ``mi``, ``di``
-    (capture groups of year, month and day) and ``named`` (month given as a
-    name). Computing it once per file, on the small file table, keeps the
-    per-line expression short.
+    Fields: ``rx`` (anchored regular expression), ``iso`` (replacement that
+    rewrites a match as year-month-day, e.g. ``$3-$2-$1``) and ``named`` (month
+    given as a name). Computing it once per file, on the small file table,
+    keeps the per-line expression short.
     """
     yi, mi, di, named = _group_order(pattern)
-    return F.struct(
-        pattern_regex(pattern).alias("rx"), yi.alias("yi"), mi.alias("mi"), di.alias("di"), named.alias("named")
-    )
+    iso = F.concat(F.lit("$"), yi.cast("string"), F.lit("-$"), mi.cast("string"), F.lit("-$"), di.cast("string"))
+    return F.struct(pattern_regex(pattern).alias("rx"), iso.alias("iso"), named.alias("named"))
 
 
 def parse_date_spec(text: Column, spec: Column) -> Column:
-    """Parse text with a pattern struct from :func:`pattern_spec` (see :func:`parse_date`)."""
+    """Parse text with a pattern struct from :func:`pattern_spec` (see :func:`parse_date`).
+
+    One regular-expression match decides, one replacement reorders the fields
+    as year-month-day, and a strict date parse rejects impossible dates.
+    """
     t = F.trim(text)
-    rx = spec["rx"]
-    groups = F.array(*[F.call_function("regexp_extract", t, rx, F.lit(i)) for i in (1, 2, 3)])
-    y = F.element_at(groups, spec["yi"])
-    m_txt = F.element_at(groups, spec["mi"])
-    d = F.element_at(groups, spec["di"])
-    months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    m = F.when(spec["named"], F.array_position(months, m_txt).cast("string")).otherwise(m_txt)
-    matched = F.call_function("regexp_like", t, rx)
-    iso = F.concat_ws("-", F.lpad(y, 4, "0"), F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(
-        matched & (F.length(m) > 0) & (m != "0"),
-        F.try_to_date(iso, "yyyy-MM-dd"),
-    ).cast("date")
+    iso = F.call_function("regexp_replace", t, spec["rx"], spec["iso"])
+    matched = F.call_function("regexp_like", t, spec["rx"])
+    by_name = F.try_to_date(iso, "y-MMM-d")
+    by_number = F.try_to_date(iso, "y-M-d")
+    return F.when(matched, F.when(spec["named"], by_name).otherwise(by_number)).cast("date")
 
 
 def parse_date(text: Column, pattern: Column | str | None = DEFAULT_PATTERN) -> Column:
