@@ -20,49 +20,42 @@ from pyspark.sql import functions as F
 
 MIDNIGHT = "00:00:00"
 
-_AMPM = r"^(\d{1,2})(?::(\d{2})(?::(\d{2}))?)? ?([AaPp][Mm])$"
-_COLON = r"^(\d{1,2})(?::(\d{2})(?::(\d{2}))?)?$"
-_DOTTED = r"^(\d{1,2})(?:\.(\d{2})(?:\.(\d{2}))?)?$"
-_DIGITS = r"^\d+$"
+# Accepted forms; hour, minute and second ranges are part of the expressions.
+_AMPM = r"^(0?[1-9]|1[0-2])(?::([0-5]\d)(?::([0-5]\d))?)? ?([AaPp][Mm])$"
+_CLOCK = r"^([01]?\d|2[0-3])(?::([0-5]\d)(?::([0-5]\d))?)?$"
+_DOTTED = r"^([01]?\d|2[0-3])(?:\.([0-5]\d)(?:\.([0-5]\d))?)?$"
+_DIGITS = r"^([01]\d|2[0-3])([0-5]\d)?([0-5]\d)?$"
 
 
-def _num(c: Column) -> Column:
-    return F.when(c == "", F.lit(0)).otherwise(c.cast("int"))
-
-
-def _render(h: Column, m: Column, s: Column, hour_ok: Column) -> Column:
-    ok = hour_ok & (m <= 59) & (s <= 59)
-    return F.when(ok, F.format_string("%02d:%02d:%02d", h, m, s))
+def _canonical(clock: Column) -> Column:
+    """``H[:mm[:ss]]`` (already validated) as ``HH:mm:ss``: missing fields become 00."""
+    padded = F.concat(clock, F.lit(":00:00"))
+    fields = F.regexp_replace(padded, r"^(\d{1,2}):(\d{2}):(\d{2}).*$", "0$1:$2:$3")
+    return F.substring(fields, -8, 8)
 
 
 def standardize_time(text: Column) -> Column:
-    """``HH:mm:ss`` text for a time-of-day value, NULL when it cannot be read."""
-    t = F.trim(text)
-
-    def parts(rx: str) -> tuple[Column, Column, Column]:
-        return tuple(_num(F.regexp_extract(t, rx, i)) for i in (1, 2, 3))  # type: ignore[return-value]
-
-    ah, am, as_ = parts(_AMPM)
-    pm = F.upper(F.regexp_extract(t, _AMPM, 4)) == "PM"
-    h12 = F.when(ah == 12, F.lit(0)).otherwise(ah) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    ampm = _render(h12, am, as_, (ah >= 1) & (ah <= 12))
-
-    ch, cm, cs = parts(_COLON)
-    colon = _render(ch, cm, cs, ch <= 23)
-    dh, dm, ds = parts(_DOTTED)
-    dotted = _render(dh, dm, ds, dh <= 23)
-
-    padded = F.when(F.length(t) % 2 == 1, F.concat(F.lit("0"), t)).otherwise(t)
-    n = F.length(padded)
-    gh = F.substring(padded, 1, 2).cast("int")
-    gm = F.when(n >= 4, F.substring(padded, 3, 2).cast("int")).otherwise(F.lit(0))
-    gs = F.when(n >= 6, F.substring(padded, 5, 2).cast("int")).otherwise(F.lit(0))
-    digits = F.when(n <= 6, _render(gh, gm, gs, gh <= 23))
+    """``HH:mm:ss`` text for a time-of-day value, NULL when it cannot be read.
 
+    Each accepted form is recognised by one regular expression that also
+    checks the field ranges, then rewritten by one replacement, so a value
+    costs a handful of regular-expression operations.
+    """
+    t = F.trim(text)
+    body = F.regexp_replace(t, r" ?[AaPp][Mm]$", "")
+    hour12 = F.regexp_extract(t, r"^(\d{1,2})", 1).cast("int") % 12
+    pm = F.upper(F.substring(t, -2, 2)) == "PM"
+    ampm = F.concat(
+        F.lpad((hour12 + F.when(pm, F.lit(12)).otherwise(F.lit(0))).cast("string"), 2, "0"),
+        F.substring(_canonical(body), 3, 6),
+    )
+    odd = F.length(t) % 2 == 1
+    digits = F.when(odd, F.concat(F.lit("0"), t)).otherwise(t)
+    from_digits = F.regexp_replace(F.concat(digits, F.lit("0000")), r"^(\d{2})(\d{2})(\d{2}).*$", "$1:$2:$3")
     return (
         F.when(t.isNull() | (t == ""), F.lit(MIDNIGHT))
         .when(t.rlike(_AMPM), ampm)
-        .when(t.rlike(_COLON), colon)
-        .when(t.rlike(_DOTTED), dotted)
-        .when(t.rlike(_DIGITS), digits)
+        .when(t.rlike(_CLOCK), _canonical(t))
+        .when(t.rlike(_DOTTED), _canonical(F.translate(t, ".", ":")))
+        .when(t.rlike(r"^\d+$") & digits.rlike(_DIGITS), from_digits)
     )
