@@ -19,16 +19,20 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tallyspark.functions.joins import small_side
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
+    DataType,
+    DoubleType,
+    FloatType,
+    MapType,
     StringType,
     StructField,
     StructType,
 )
 
-from tallyspark.functions.text import fresh_name, normalize_trim, qcol
+from tallyspark.functions.joins import small_side
+from tallyspark.functions.text import compare_text, fresh_name, qcol
 
 REPORT_SCHEMA = StructType(
     [
@@ -164,20 +168,55 @@ def _compared_columns(src: DataFrame, dst: DataFrame, exclude: Iterable[str]) ->
     return [c for c in dst.columns if c not in exclude]
 
 
-def signed_union(src: DataFrame, dst: DataFrame, columns: list[str]) -> tuple[DataFrame, str, str]:
-    """Normalised rows of both sides with per-side count columns ``(1,0)`` / ``(0,1)``."""
+def keeps_raw(a: DataType, b: DataType) -> bool:
+    """Whether grouping raw values gives the same groups as grouping their comparison text.
+
+    True for equal types whose text form is one-to-one with the value: numbers
+    other than floating point (where -0.0 and 0.0 group together but render
+    differently), decimals, dates, timestamps, booleans, binary. Text needs
+    trimming and nested values render as JSON, so those are compared as text.
+    """
+    if a != b:
+        return False
+    return not isinstance(a, (StringType, FloatType, DoubleType, ArrayType, MapType, StructType))
+
+
+def _side_exprs(df: DataFrame, columns: list[str], raw: set[str]) -> list:
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return [qcol(c).alias(c) if c in raw else compare_text(qcol(c), types[c]).alias(c) for c in columns]
+
+
+def signed_union(
+    src: DataFrame, dst: DataFrame, columns: list[str], raw_ok: bool = True
+) -> tuple[DataFrame, str, str, set[str]]:
+    """Comparable rows of both sides with per-side count columns ``(1,0)`` / ``(0,1)``.
+
+    Columns of one type on both sides that :func:`keeps_raw` allows stay raw
+    (smaller to shuffle and cheaper to hash); the others become comparison
+    text. Returns the union, the two count column names and the raw columns.
+    """
     ns = fresh_name("__n_source", columns)
     nd = fresh_name("__n_dest", columns + [ns])
-    s = normalize_trim(src, columns).select("*", F.lit(1).cast("long").alias(ns), F.lit(0).cast("long").alias(nd))
-    d = normalize_trim(dst, columns).select("*", F.lit(0).cast("long").alias(ns), F.lit(1).cast("long").alias(nd))
-    return s.unionByName(d), ns, nd
+    st = {f.name: f.dataType for f in src.schema.fields}
+    dt = {f.name: f.dataType for f in dst.schema.fields}
+    raw = {c for c in columns if raw_ok and keeps_raw(st[c], dt[c])}
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    s = src.select(*_side_exprs(src, columns, raw), one.alias(ns), zero.alias(nd))
+    d = dst.select(*_side_exprs(dst, columns, raw), zero.alias(ns), one.alias(nd))
+    return s.unionByName(d), ns, nd, raw
+
+
+def row_counts(src: DataFrame, dst: DataFrame, columns: list[str]) -> tuple[DataFrame, str, str, set[str]]:
+    """Distinct comparable rows with their copy counts on each side."""
+    u, ns, nd, raw = signed_union(src, dst, columns)
+    g = u.groupBy([qcol(c) for c in columns]).agg(F.sum(ns).alias(ns), F.sum(nd).alias(nd))
+    return g, ns, nd, raw
 
 
-def row_counts(src: DataFrame, dst: DataFrame, columns: list[str]) -> tuple[DataFrame, str, str]:
-    """Distinct normalised rows with their copy counts on each side."""
-    u, ns, nd = signed_union(src, dst, columns)
-    g = u.groupBy([qcol(c) for c in columns]).agg(F.sum(ns).alias(ns), F.sum(nd).alias(nd))
-    return g, ns, nd
+def as_text(df: DataFrame, columns: list[str], raw: set[str]) -> list:
+    """The comparison text of grouped columns (raw ones are rendered now)."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return [compare_text(qcol(c), types[c]).alias(c) if c in raw else qcol(c) for c in columns]
 
 
 def _row_summary(g: DataFrame, ns: str, nd: str) -> DataFrame:
@@ -198,7 +237,7 @@ def compare_rows(src: DataFrame, dst: DataFrame, exclude: Iterable[str] = ()) ->
     ``data_match`` is true iff both surpluses are zero.
     """
     cols = _compared_columns(src, dst, exclude)
-    g, ns, nd = row_counts(src, dst, cols)
+    g, ns, nd, _ = row_counts(src, dst, cols)
     return _row_summary(g, ns, nd)
 
 
@@ -209,11 +248,11 @@ def row_differences(src: DataFrame, dst: DataFrame, exclude: Iterable[str] = ())
     'destination') and ``surplus`` = |n_source - n_dest|.
     """
     cols = _compared_columns(src, dst, exclude)
-    g, ns, nd = row_counts(src, dst, cols)
+    g, ns, nd, raw = row_counts(src, dst, cols)
     s, d = F.col(ns), F.col(nd)
     in_source_order = [c for c in src.columns if c in set(cols)]
     return g.filter(s != d).select(
-        *[qcol(c) for c in in_source_order],
+        *as_text(g, in_source_order, raw),
         F.when(s > d, F.lit("source")).otherwise(F.lit("destination")).alias("side"),
         F.abs(s - d).cast("long").alias("surplus"),
     )
@@ -268,7 +307,7 @@ def compare_columns(spark: SparkSession, src: DataFrame, dst: DataFrame, exclude
         return spark.createDataFrame(
             [], "column_name string, only_in_source bigint, only_in_dest bigint, column_match boolean"
         )
-    u, ns, nd = signed_union(src, dst, cols)
+    u, ns, nd, _ = signed_union(src, dst, cols, raw_ok=False)
     summary = _value_summary(_unpivot(u, [ns, nd], cols), ns, nd)
     return _finish_columns(spark, summary, cols).orderBy("column_pos").drop("column_pos")
 
@@ -361,7 +400,7 @@ def _data_verdicts(spark, src, dst, exclusions, strict, exclude_from_rows) -> tu
     if not row_cols:
         # every column excluded: the row check has nothing to compare
         return "Yes", "", ""
-    g, ns, nd = row_counts(src, dst, row_cols)
+    g, ns, nd, raw = row_counts(src, dst, row_cols)
     rows = _row_summary(g, ns, nd).select(
         F.lit("__rows__").alias("column_name"),
         F.col("only_in_source"),
@@ -370,7 +409,8 @@ def _data_verdicts(spark, src, dst, exclusions, strict, exclude_from_rows) -> tu
     )
     parts = rows
     if col_cols:
-        cols = _value_summary(_unpivot(g, [ns, nd], col_cols), ns, nd).select(
+        texts = g.select(F.col(ns), F.col(nd), *as_text(g, col_cols, raw))
+        cols = _value_summary(_unpivot(texts, [ns, nd], col_cols), ns, nd).select(
             "column_name", "only_in_source", "only_in_dest", F.lit(None).cast("long").alias("distinct_source_missing")
         )
         parts = rows.unionByName(cols)
