@@ -139,6 +139,24 @@ def compare_types(spark: SparkSession, src: DataFrame, dst: DataFrame) -> DataFr
     return spark.createDataFrame(type_rows(src, dst), schema)
 
 
+def exclusions_from_parameters(params: DataFrame, table_name: str, routine_id: str = "compare") -> DataFrame:
+    """An exclusion table (``tableName, columnName, isToBeExcluded``) from a control parameter.
+
+    The parameter ``EXCLUDE_COLUMNS`` of the routine (looked up case-blind,
+    least value if repeated) lists column names separated by commas; each
+    becomes one flagged row for ``table_name``.
+    """
+    value = params.groupBy(F.upper("routine_id").alias("r"), F.upper("name").alias("n")).agg(
+        F.min("parameter_value").alias("v")
+    ).filter((F.col("r") == routine_id.upper()) & (F.col("n") == "EXCLUDE_COLUMNS"))
+    names = F.transform(F.split("v", ","), lambda x: F.trim(x))
+    return value.select(
+        F.lit(table_name).alias("tableName"),
+        F.explode(names).alias("columnName"),
+        F.lit(1).alias("isToBeExcluded"),
+    ).filter(F.col("columnName") != "")
+
+
 def excluded_columns(exclusions: DataFrame, table_name: str) -> list[str]:
     """Column names flagged ``isToBeExcluded = 1`` for one table, sorted.
 

@@ -47,6 +47,33 @@ def _layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, SOURCE_TABLE), read_table(spark, data_dir, DEST_TABLE)
 
 
+def normalized_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The destination journal as comparison text: every column cast to string and trimmed of spaces."""
+    from tallyspark.functions.text import normalize_trim
+
+    return normalize_trim(read_table(spark, data_dir, DEST_TABLE))
+
+
+def journal_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns the comparison leaves out for the journal, from the compare routine's parameter.
+
+    One row per configured column name of ``EXCLUDE_COLUMNS`` (routine
+    'compare'); ``columns`` repeats the sorted list as the comparison reads it.
+    """
+    from pyspark.sql import functions as F
+
+    params = read_table(spark, data_dir, "control_parameters")
+    table = cmp.exclusions_from_parameters(params, REPORT_TABLE_NAME)
+    listed = (
+        table.filter(F.col("isToBeExcluded") == 1)
+        .groupBy("tableName")
+        .agg(F.array_join(F.sort_array(F.collect_list("columnName")), ",").alias("columns"))
+    )
+    return table.join(listed, "tableName").select(
+        F.col("tableName").alias("table_name"), F.col("columnName").alias("column_name"), "columns"
+    )
+
+
 def compare_journal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of both journal layers and whether they agree."""
     return cmp.compare_counts(*_layers(spark, data_dir))
@@ -182,3 +209,20 @@ SELECT column_name,
        sum(greatest(ns - nd, 0)) = 0 AND sum(greatest(nd - ns, 0)) = 0 AS column_match
 FROM v GROUP BY column_name
 """
+
+NORMALIZED_JOURNAL_SQL = f"""
+SELECT {", ".join(f"trim(CAST({c} AS VARCHAR), ' ') AS {c}" for c in [
+    "line_id", "extraction_id", "engagement_id", "company_code", "document_number", "line_item", "posting_date",
+    "entry_time", "gl_account", "dc_indicator", "amount", "currency", "description", "entered_by"])},
+  regexp_replace(regexp_replace(strftime(loaded_at, '%Y-%m-%d %H:%M:%S.%f'), '0+$', ''), '\.$', '') AS loaded_at
+FROM {DEST_TABLE}
+"""
+
+JOURNAL_EXCLUSIONS_SQL = f"""
+WITH v AS (SELECT min(parameter_value) AS v FROM control_parameters
+           WHERE upper(routine_id) = 'COMPARE' AND upper(name) = 'EXCLUDE_COLUMNS'),
+c AS (SELECT trim(unnest(string_split(v, ','))) AS column_name FROM v WHERE v IS NOT NULL)
+SELECT '{REPORT_TABLE_NAME}' AS table_name, column_name,
+  (SELECT string_agg(column_name, ',' ORDER BY column_name) FROM c WHERE column_name <> '') AS columns
+FROM c WHERE column_name <> ''
+"""

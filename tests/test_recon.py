@@ -15,6 +15,8 @@ CASES = [
     (recon.compare_journal_rows, recon.COMPARE_ROWS_SQL),
     (recon.journal_row_differences, recon.ROW_DIFFERENCES_SQL),
     (recon.compare_journal_columns, recon.COMPARE_COLUMNS_SQL),
+    (recon.normalized_journal, recon.NORMALIZED_JOURNAL_SQL),
+    (recon.journal_exclusions, recon.JOURNAL_EXCLUSIONS_SQL),
 ]
 
 
