@@ -214,7 +214,7 @@ NORMALIZED_JOURNAL_SQL = f"""
 SELECT {", ".join(f"trim(CAST({c} AS VARCHAR), ' ') AS {c}" for c in [
     "line_id", "extraction_id", "engagement_id", "company_code", "document_number", "line_item", "posting_date",
     "entry_time", "gl_account", "dc_indicator", "amount", "currency", "description", "entered_by"])},
-  regexp_replace(regexp_replace(strftime(loaded_at, '%Y-%m-%d %H:%M:%S.%f'), '0+$', ''), '\.$', '') AS loaded_at
+  regexp_replace(regexp_replace(strftime(loaded_at, '%Y-%m-%d %H:%M:%S.%f'), '0+$', ''), '[.]$', '') AS loaded_at
 FROM {DEST_TABLE}
 """
 
