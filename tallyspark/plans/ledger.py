@@ -16,14 +16,28 @@ from tallyspark.functions.times import standardize_time
 from tallyspark.operators import groups as grp
 from tallyspark.operators import ledger as led
 from tallyspark.operators.control import dictionary_date_columns, parameter_value
-from tallyspark.session import read_table, work_path
+from tallyspark.session import read_table, table_path, work_path
 from tallyspark.sinks.files import write_single_csv
 
 
+# The delivered extract's layout: every business field as text, as extracted.
+JOURNAL_LINES_SCHEMA = (
+    "line_id bigint, file_id string, engagement_id string, extraction_id bigint, company_code string, "
+    "document_number string, line_item int, gl_account string, posting_date string, entry_time string, "
+    "amount string, dc_indicator string, currency string, entered_by string, description string, "
+    "received_at timestamp_ntz"
+)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "journal_lines")
 
 
+def read_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered extract read with its declared layout (no schema taken from the files)."""
+    return spark.read.schema(JOURNAL_LINES_SCHEMA).parquet(table_path(data_dir, "journal_lines"))
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "input_files")
 
@@ -170,7 +184,7 @@ def ingest_journal_extract(spark: SparkSession, data_dir: str, target: str | Non
     returns the staged table read back.
     """
     target = target or work_path(spark, "staged-journal")
-    staged, quarantine = led.ingest_lines(_lines(spark, data_dir), _files(spark, data_dir))
+    staged, quarantine = led.ingest_lines(read_delivered_lines(spark, data_dir), _files(spark, data_dir))
     led.write_staged(staged, f"{target}/journal")
     quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
     out = spark.read.parquet(f"{target}/journal")
