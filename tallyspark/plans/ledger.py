@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.dates import CANDIDATE_PATTERNS, format_date, parse_date, parse_date_candidates
+from tallyspark.functions.dates import (
+    CANDIDATE_PATTERNS,
+    MONTH_ABBREVIATIONS,
+    format_date,
+    parse_date,
+    parse_date_candidates,
+)
 from tallyspark.functions.numbers import standardize_number
 from tallyspark.functions.times import standardize_time
 from tallyspark.operators import groups as grp
@@ -166,6 +172,51 @@ def posting_dates_in_file_format(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def _sql_date(text: str, pattern: str) -> str:
+    """A SQL expression parsing ``text`` with a declared pattern (same token rules)."""
+    if pattern in ("yyyyMMdd", "YYYYMMDD"):
+        rx, order = r"(\d{4})(\d{2})(\d{2})", ["Y", "M", "D"]
+    else:
+        p, rx, order, i = pattern.replace("yyyy", "YYYY").replace("dd", "DD"), "", [], 0
+        while i < len(p):
+            for token, part, tag in (("YYYY", r"(\d{4})", "Y"), ("MMM", r"([A-Za-z]{3})", "N"), ("MM", r"(\d{1,2})", "M"), ("DD", r"(\d{1,2})", "D")):
+                if p.startswith(token, i):
+                    rx, i = rx + part, i + len(token)
+                    order.append(tag)
+                    break
+            else:
+                rx, i = rx + ("\\" + p[i] if not p[i].isalnum() else p[i]), i + 1
+    group = {tag: f"regexp_extract({text}, '^{rx}$', {n + 1})" for n, tag in enumerate(order)}
+    months = ", ".join(f"'{m}'" for m in MONTH_ABBREVIATIONS)
+    month = f"CAST(list_position([{months}], {group['N']}) AS VARCHAR)" if "N" in group else group["M"]
+    iso = f"{group['Y']} || '-' || lpad({month}, 2, '0') || '-' || lpad({group['D']}, 2, '0')"
+    return f"CASE WHEN regexp_full_match({text}, '{rx}') THEN try_strptime({iso}, '%Y-%m-%d')::DATE END"
+
+
+MAPPED_DATES_SQL = f"""
+SELECT line_id, coalesce({", ".join(_sql_date("trim(posting_date, ' ')", p) for p in CANDIDATE_PATTERNS)}) AS posting_date
+FROM journal_lines
+"""
+
+MAPPED_DATE_FORMAT_SQL = f"""
+WITH d AS (
+  SELECT l.line_id, l.file_id, f.date_format AS fmt,
+    coalesce({", ".join(_sql_date("trim(l.posting_date, ' ')", p) for p in CANDIDATE_PATTERNS)}) AS d
+  FROM journal_lines l JOIN input_files f ON l.file_id = f.file_id
+)
+SELECT CAST(line_id AS VARCHAR) AS line_id, file_id,
+  CASE WHEN d IS NULL THEN NULL
+       WHEN fmt IN ('yyyyMMdd', 'YYYYMMDD') THEN strftime(d, '%Y%m%d')
+       ELSE replace(replace(replace(replace(coalesce(fmt, 'YYYY-MM-DD'),
+              'YYYY', lpad(CAST(year(d) AS VARCHAR), 4, '0')),
+              'MMM', strftime(d, '%b')),
+              'MM', lpad(CAST(month(d) AS VARCHAR), 2, '0')),
+              'DD', lpad(CAST(day(d) AS VARCHAR), 2, '0'))
+  END AS posting_date_out
+FROM d
+"""
+
+
 def detect_file_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per journal file, the candidate pattern that reads most of its posting dates."""
     return led.detect_date_formats(_lines(spark, data_dir), _files(spark, data_dir), CANDIDATE_PATTERNS)
