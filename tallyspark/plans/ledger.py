@@ -217,6 +217,25 @@ FROM d
 """
 
 
+_CANDIDATE_COUNTS = ", ".join(
+    f"count({_sql_date('s', p)})::BIGINT AS c{i}" for i, p in enumerate(CANDIDATE_PATTERNS)
+)
+_BEST = "greatest(" + ", ".join(f"c{i}" for i in range(len(CANDIDATE_PATTERNS))) + ")"
+
+DETECT_DATE_FORMAT_SQL = f"""
+WITH c AS (
+  SELECT file_id, count(*) FILTER (WHERE s IS NOT NULL AND s <> '')::BIGINT AS nonblank, {_CANDIDATE_COUNTS}
+  FROM (SELECT file_id, trim(posting_date, ' ') AS s FROM journal_lines) GROUP BY file_id
+)
+SELECT f.file_id, f.date_format AS declared_format, c.nonblank,
+  CASE WHEN {_BEST} = 0 THEN NULL
+       {" ".join(f"WHEN c{i} = {_BEST} THEN '{p}'" for i, p in enumerate(CANDIDATE_PATTERNS))} END AS best_format,
+  CASE WHEN c.nonblank = 0 THEN NULL ELSE {_BEST} / c.nonblank END::DOUBLE AS parsed_share
+FROM input_files f JOIN c ON f.file_id = c.file_id
+WHERE f.file_type = 'JOURNAL'
+"""
+
+
 def detect_file_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per journal file, the candidate pattern that reads most of its posting dates."""
     return led.detect_date_formats(_lines(spark, data_dir), _files(spark, data_dir), CANDIDATE_PATTERNS)

@@ -13,6 +13,7 @@ CASES = [
     (led.standardize_entry_times, led.STANDARDIZE_TIMES_SQL),
     (led.standardize_amounts, led.STANDARDIZE_NUMBERS_SQL),
     (led.mapped_posting_dates, led.MAPPED_DATES_SQL),
+    (led.detect_file_date_formats, led.DETECT_DATE_FORMAT_SQL),
     (led.posting_dates_in_file_format, led.MAPPED_DATE_FORMAT_SQL),
     (led.dedupe_redelivered_lines, led.DEDUPE_SQL),
     (led.empty_journal_files, led.EMPTY_TABLES_SQL),
