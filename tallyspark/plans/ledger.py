@@ -261,6 +261,83 @@ def ingest_journal_extract(spark: SparkSession, data_dir: str, target: str | Non
     return out.select(*staged.columns)
 
 
+def _time_sql(col: str) -> str:
+    """The time-of-day rules as one SQL expression over ``col`` (see the time statement)."""
+    t = f"trim({col}, ' ')"
+    padded = f"(CASE WHEN length({t}) % 2 = 1 THEN '0' || {t} ELSE {t} END)"
+
+    def clock(rx: str, sep: str) -> str:
+        h = f"CAST(regexp_extract({t}, '^{rx}$', 1) AS INTEGER)"
+        m = f"coalesce(try_cast(nullif(regexp_extract({t}, '^{rx}$', 2), '') AS INTEGER), 0)"
+        sec = f"coalesce(try_cast(nullif(regexp_extract({t}, '^{rx}$', 3), '') AS INTEGER), 0)"
+        return h, m, sec
+
+    ah, am, asec = clock(_AMPM, ":")
+    ch, cm, csec = clock(_COLON, ":")
+    dh, dm, dsec = clock(_DOT, ".")
+    pm = f"upper(regexp_extract({t}, '^{_AMPM}$', 4)) = 'PM'"
+    nh = f"CAST(substr({padded}, 1, 2) AS INTEGER)"
+    nm = f"(CASE WHEN length({padded}) >= 4 THEN CAST(substr({padded}, 3, 2) AS INTEGER) ELSE 0 END)"
+    ns = f"(CASE WHEN length({padded}) >= 6 THEN CAST(substr({padded}, 5, 2) AS INTEGER) ELSE 0 END)"
+    fmt = "printf('%02d:%02d:%02d', {h}, {m}, {s})"
+    return rf"""CASE
+      WHEN {t} IS NULL OR {t} = '' THEN '00:00:00'
+      WHEN regexp_full_match({t}, '{_AMPM}') THEN CASE WHEN {ah} BETWEEN 1 AND 12 AND {am} <= 59 AND {asec} <= 59
+        THEN {fmt.format(h=f"(CASE WHEN {ah} = 12 THEN 0 ELSE {ah} END) + (CASE WHEN {pm} THEN 12 ELSE 0 END)", m=am, s=asec)} END
+      WHEN regexp_full_match({t}, '{_COLON}') THEN CASE WHEN {ch} <= 23 AND {cm} <= 59 AND {csec} <= 59
+        THEN {fmt.format(h=ch, m=cm, s=csec)} END
+      WHEN regexp_full_match({t}, '{_DOT}') THEN CASE WHEN {dh} <= 23 AND {dm} <= 59 AND {dsec} <= 59
+        THEN {fmt.format(h=dh, m=dm, s=dsec)} END
+      WHEN regexp_full_match({t}, '\d+') AND length({padded}) <= 6 THEN CASE WHEN {nh} <= 23 AND {nm} <= 59 AND {ns} <= 59
+        THEN {fmt.format(h=nh, m=nm, s=ns)} END
+    END"""
+
+
+_MONTH_LIST = "[" + ", ".join(f"'{m}'" for m in MONTH_ABBREVIATIONS) + "]"
+
+INGEST_SQL = rf"""
+WITH spec AS (
+  SELECT file_id, decimal_separator, fmt, norm,
+    CASE WHEN fmt IN ('yyyyMMdd', 'YYYYMMDD') THEN '(\d{{4}})(\d{{2}})(\d{{2}})'
+         ELSE replace(replace(replace(replace(regexp_replace(norm, '([^A-Za-z0-9])', '\\\1', 'g'),
+              'YYYY', '(\d{{4}})'), 'MMM', '([A-Za-z]{{3}})'), 'MM', '(\d{{1,2}})'), 'DD', '(\d{{1,2}})') END AS rx,
+    1 + (instr(norm, 'MM') < instr(norm, 'YYYY'))::INT + (instr(norm, 'DD') < instr(norm, 'YYYY'))::INT AS yi,
+    1 + (instr(norm, 'YYYY') < instr(norm, 'MM'))::INT + (instr(norm, 'DD') < instr(norm, 'MM'))::INT AS mi,
+    1 + (instr(norm, 'YYYY') < instr(norm, 'DD'))::INT + (instr(norm, 'MM') < instr(norm, 'DD'))::INT AS di,
+    instr(norm, 'MMM') > 0 AS named
+  FROM (SELECT file_id, decimal_separator, coalesce(date_format, 'YYYY-MM-DD') AS fmt,
+               replace(replace(coalesce(date_format, 'YYYY-MM-DD'), 'yyyy', 'YYYY'), 'dd', 'DD') AS norm
+        FROM input_files)
+),
+l AS (SELECT DISTINCT * FROM journal_lines),
+g AS (
+  SELECT l.*, spec.decimal_separator AS dec, spec.named, trim(l.posting_date, ' ') AS s, spec.rx,
+    CASE spec.yi WHEN 1 THEN regexp_extract(trim(l.posting_date, ' '), '^' || spec.rx || '$', 1)
+                 WHEN 2 THEN regexp_extract(trim(l.posting_date, ' '), '^' || spec.rx || '$', 2)
+                 ELSE regexp_extract(trim(l.posting_date, ' '), '^' || spec.rx || '$', 3) END AS y,
+    CASE spec.mi WHEN 1 THEN regexp_extract(trim(l.posting_date, ' '), '^' || spec.rx || '$', 1)
+                 WHEN 2 THEN regexp_extract(trim(l.posting_date, ' '), '^' || spec.rx || '$', 2)
+                 ELSE regexp_extract(trim(l.posting_date, ' '), '^' || spec.rx || '$', 3) END AS m,
+    CASE spec.di WHEN 1 THEN regexp_extract(trim(l.posting_date, ' '), '^' || spec.rx || '$', 1)
+                 WHEN 2 THEN regexp_extract(trim(l.posting_date, ' '), '^' || spec.rx || '$', 2)
+                 ELSE regexp_extract(trim(l.posting_date, ' '), '^' || spec.rx || '$', 3) END AS d
+  FROM l JOIN spec ON l.file_id = spec.file_id
+),
+n AS (
+  SELECT *, nullif(trim(replace(replace(amount, CASE WHEN dec = '.' THEN ',' ELSE '.' END, ''), dec, '.'), ' '), '') AS a
+  FROM g
+)
+SELECT line_id, file_id, engagement_id, extraction_id, company_code, document_number, line_item, gl_account,
+  CASE WHEN regexp_full_match(s, rx) THEN try_strptime(
+    y || '-' || lpad(CASE WHEN named THEN CAST(list_position({_MONTH_LIST}, m) AS VARCHAR) ELSE m END, 2, '0')
+      || '-' || lpad(d, 2, '0'), '%Y-%m-%d')::DATE END AS posting_date,
+  {_time_sql("entry_time")} AS entry_time,
+  CASE WHEN regexp_full_match(a, '-?\d+(\.\d{{1,2}})?') THEN CAST(a AS DECIMAL(32,2)) END AS amount,
+  dc_indicator, currency, entered_by, description, received_at
+FROM n
+"""
+
+
 def dedupe_redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw extract with re-delivered copies removed, one row per line id."""
     return led.dedupe_lines(_lines(spark, data_dir))

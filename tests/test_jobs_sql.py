@@ -16,6 +16,7 @@ CASES = [
     (led.detect_file_date_formats, led.DETECT_DATE_FORMAT_SQL),
     (led.posting_dates_in_file_format, led.MAPPED_DATE_FORMAT_SQL),
     (led.dedupe_redelivered_lines, led.DEDUPE_SQL),
+    (led.ingest_journal_extract, led.INGEST_SQL),
     (led.empty_journal_files, led.EMPTY_TABLES_SQL),
     (led.control_total_check, led.CONTROL_TOTAL_SQL),
     (led.placeholder_journal_row, led.PLACEHOLDER_SQL),
