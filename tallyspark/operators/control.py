@@ -63,19 +63,20 @@ def expand_scope(scope: DataFrame, procedures: DataFrame) -> DataFrame:
     return scope.select("audit_procedure").union(children).distinct()
 
 
-def scope_closure(scope: DataFrame, procedures: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def scope_closure(scope: DataFrame, procedures: DataFrame) -> DataFrame:
     """Every procedure reachable from the scope, with the fewest links needed.
 
     A breadth-first search as repeated joins: each round joins the newest
     frontier to the links and keeps procedures not reached before. Cycles end
-    the search because reached procedures are never revisited. Each round's
-    result is cached so that the plan stays one join deep.
+    the search because reached procedures are never revisited, so there are
+    at most as many rounds as procedures. Each round's result is cached so
+    that no round is recomputed.
     """
     links = small_side(child_links(procedures).cache())
     reached = scope.select("audit_procedure", F.lit(0).alias("depth")).distinct().cache()
     frontier = reached
     depth = 0
-    while depth < max_depth:
+    while True:
         depth += 1
         nxt = (
             frontier.join(links, "audit_procedure")

@@ -185,7 +185,12 @@ JOIN column_dictionary d ON d.file_type = f.file_type AND d.column_name = m.targ
 
 
 def tables_from_dictionary(
-    spark: SparkSession, data_dir: str, database: str | None = None, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None = None,
+    location: str | None = None,
+    drop_existing: bool = False,
+    partition_by: dict[str, list[str]] | None = None,
 ) -> DataFrame:
     """Create an empty typed catalog table per dictionary table unless it exists.
 
@@ -193,7 +198,9 @@ def tables_from_dictionary(
     at ``location`` when given). An existing table is kept; files already at the
     table's location are adopted; otherwise the table is created from the
     dictionary's column list. A session view of the same name is registered.
-    Returns one row per column of the tables created here.
+    ``drop_existing`` drops a table first (its files stay); ``partition_by``
+    maps a table name to partition columns for tables created here. Returns
+    one row per column of the tables created here.
     """
     if database is None:
         location = location or work_path(spark, "dictionary-tables")
@@ -204,6 +211,8 @@ def tables_from_dictionary(
     for r in sorted(schema_rows, key=lambda x: (x["schema_name"], x["table_name"])):
         name = f"{r['schema_name']}_{r['table_name']}"
         qualified = f"`{database}`.`{name}`"
+        if drop_existing and spark.catalog.tableExists(f"{database}.{name}"):
+            spark.sql(f"DROP TABLE {qualified}")
         if spark.catalog.tableExists(f"{database}.{name}"):
             spark.table(qualified).createOrReplaceTempView(name)
             continue
@@ -212,7 +221,12 @@ def tables_from_dictionary(
         if path_exists(spark, table_location):
             spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{table_location}'")
         else:
-            spark.sql(f"CREATE TABLE {qualified} ({r['column_list']}) USING parquet")
+            parts = (partition_by or {}).get(name)
+            clause = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
+            # external at the table's location, so dropping it later leaves the files
+            spark.sql(
+                f"CREATE TABLE {qualified} ({r['column_list']}) USING parquet{clause} LOCATION '{table_location}'"
+            )
         spark.table(qualified).createOrReplaceTempView(name)
         for i, f in enumerate(spark.table(qualified).schema.fields, start=1):
             created.append((name, f.name, f.dataType.simpleString(), i))

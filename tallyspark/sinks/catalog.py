@@ -17,6 +17,13 @@ def report_table_name(prefix: str, layer: str) -> str:
     return f"tbl_{prefix}_{layer}".replace("-", "_").replace("/", "_")
 
 
+def default_report_database(now=None) -> str:
+    """A report database named after the current hour, e.g. ``data_comparison_09Jan2027_10_AM``."""
+    import datetime as _dt
+
+    return "data_comparison_" + (now or _dt.datetime.now()).strftime("%d%b%Y_%H_%p")
+
+
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)}{loc}")
@@ -27,15 +34,17 @@ def append_report(
     rows: DataFrame,
     prefix: str,
     layer: str,
-    database: str,
+    database: str | None = None,
     database_location: str | None = None,
 ) -> str:
     """Append report rows to ``<database>.tbl_<prefix>_<layer>``; returns the table name.
 
-    The database and table are created when absent. Rows are appended, never
+    The database (by default named after the current hour, see
+    :func:`default_report_database`) and table are created when absent. Rows are appended, never
     overwritten; report columns the stored table lacks are added to it first
     so that earlier rows read them as NULL.
     """
+    database = database or default_report_database()
     ensure_database(spark, database, database_location)
     table = f"{_q(database)}.{_q(report_table_name(prefix, layer))}"
     if spark.catalog.tableExists(f"{database}.{report_table_name(prefix, layer)}"):

@@ -50,13 +50,16 @@ def read_csv(
     null_value: str | None = CSV_NULL,
     infer_schema: bool = False,
     persist: bool = False,
+    **options: str,
 ) -> DataFrame:
     """Read CSV with a header in the library's dialect.
 
     With a declared ``schema`` nothing is inferred, so quotes, commas, line
     breaks, '' and NULL survive a round trip with :func:`tallyspark.sinks.files.write_csv`.
+    Further reader ``options`` (``encoding``, ``quote``, ``escape``,
+    ``multiLine``, ``ignoreLeadingWhiteSpace``, ...) override the dialect.
     """
-    reader = spark.read.options(**csv_options(sep, null_value))
+    reader = spark.read.options(**csv_options(sep, null_value)).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer_schema:

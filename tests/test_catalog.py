@@ -39,3 +39,18 @@ def test_append_report_adds_missing_columns(spark, scratch_dir):
     assert stored.columns[:2] == ["TableName", "CountMatch"] and set(cmp.REPORT_SCHEMA.names) <= set(stored.columns)
     assert stored.filter(F.col("TableName") == "a.parquet").first()["DataMatch"] is None
     assert stored.count() == 2
+
+
+def test_dictionary_tables_drop_first_and_partition(spark, mid_dir, scratch_dir):
+    database = "dict_" + uuid.uuid4().hex[:8]
+    location = scratch_dir + "/db2"
+    control.tables_from_dictionary(spark, mid_dir, database=database, location=location)
+    names = [r["schema_name"] + "_" + r["table_name"] for r in control.dictionary_schema(spark, mid_dir).collect()]
+    target = sorted(names)[0]
+    first_col = spark.table(f"{database}.{target}").columns[0]
+    out = control.tables_from_dictionary(
+        spark, mid_dir, database=database, location=location, drop_existing=True, partition_by={target: [first_col]}
+    )
+    # dropping keeps the (empty) location, so the table is adopted again from its files
+    assert set(out.select("table_name").distinct().toPandas().table_name) == set(names)
+    assert spark.table(f"{database}.{target}").count() == 0
