@@ -169,6 +169,30 @@ def apply_changes(current: DataFrame, changes: DataFrame, keys: list[str]) -> Da
     return kept.unionByName(added)
 
 
+def apply_change_batches(current: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Apply the changes of several versions at once, as if applied in version order.
+
+    A key's state after a run of versions is decided by its latest event
+    ('insert' or 'update_postimage' give the row, 'delete' removes it), so one
+    aggregation per key (with a partial stage, so hot keys cost nothing extra)
+    replaces a rewrite per version. Keys compare null-safely.
+    """
+    cols = current.columns
+    events = changes.filter(F.col("_change_type").isin("delete", "update_postimage", "insert"))
+    payload = F.struct(F.col("_change_type").alias("__t"), *[qcol(c) for c in cols if c not in keys])
+    last = events.groupBy(*[qcol(k) for k in keys]).agg(F.max_by(payload, F.col("_commit_version")).alias("__e"))
+    cond = None
+    for k in keys:
+        c = qcol(k).eqNullSafe(F.col("__k_" + k))
+        cond = c if cond is None else cond & c
+    touched = last.select(*[qcol(k).alias("__k_" + k) for k in keys])
+    kept = current.join(touched, cond, "left_anti")
+    added = last.filter(F.col("__e.__t") != "delete").select(
+        *[qcol(c) if c in keys else F.col("__e")[c].alias(c) for c in cols]
+    )
+    return kept.unionByName(added)
+
+
 def merge_update(target: DataFrame, source: DataFrame, keys: list[str], set_columns: list[str]) -> DataFrame:
     """Matched target rows take the source's ``set_columns``; nothing inserted or deleted.
 

@@ -98,9 +98,11 @@ def apply_balance_changes(
     """Keep a current balances table in step by applying the change feed.
 
     State lives under ``state_dir``: the feed (written once, partitioned by
-    version), one folder per applied version of the current table, and an
-    append-only bookmark of applied versions. A rerun after a stop resumes
-    after the last bookmarked version, so no version is applied twice.
+    version), one folder per applied state of the current table, and an
+    append-only bookmark of applied versions. All versions after the
+    bookmark are applied in one pass (each key takes its latest event), the
+    new table is written and then the bookmark recorded, so a rerun after a
+    stop resumes after the last bookmarked version and applies none twice.
     Returns the current table.
     """
     state_dir = state_dir or work_path(spark, "current-balances")
@@ -123,15 +125,17 @@ def apply_balance_changes(
         _mark(spark, marks, start_version)
         applied = [start_version]
     last = max(applied)
-    feed = spark.read.parquet(feed_path)
-    for v in [x for x in versions_of(snaps) if x > last]:
+    pending = [x for x in versions_of(snaps) if x > last]
+    if pending:
+        # all pending versions in one pass: each key takes its latest event
+        feed = spark.read.parquet(feed_path).filter(F.col("_commit_version") > last)
         cur = spark.read.parquet(f"{state_dir}/current/version_{last}")
-        step = feed.filter(F.col("_commit_version") == v)
-        chg.apply_changes(cur, step, KEYS).select(*cols).write.mode("overwrite").parquet(
-            f"{state_dir}/current/version_{v}"
+        target = max(pending)
+        chg.apply_change_batches(cur, feed, KEYS).select(*cols).write.mode("overwrite").parquet(
+            f"{state_dir}/current/version_{target}"
         )
-        _mark(spark, marks, v)
-        last = v
+        _mark(spark, marks, target)
+        last = target
     return spark.read.parquet(f"{state_dir}/current/version_{last}").select(*cols)
 
 

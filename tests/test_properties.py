@@ -87,3 +87,14 @@ def test_applying_the_feed_replays_the_next_version(spark, old, new):
     assert kinds["delete"] == len(set(old) - set(new))
     changed = sum(1 for k in set(old) & set(new) if old[k] != new[k])
     assert kinds["update_preimage"] == kinds["update_postimage"] == changed
+
+
+@SETTINGS
+@given(v0=VERSION_ROWS, v1=VERSION_ROWS, v2=VERSION_ROWS)
+def test_batched_apply_equals_version_by_version(spark, v0, v1, v2):
+    rows = [(0, k, v) for k, v in v0.items()] + [(1, k, v) for k, v in v1.items()] + [(2, k, v) for k, v in v2.items()]
+    snaps = spark.createDataFrame(rows, "version int, key string, amount int")
+    feed = chg.change_feed(snaps, ["key"], ["amount"], [0, 1, 2])
+    start = spark.createDataFrame([(k, v) for k, v in v0.items()], "key string, amount int")
+    batched = chg.apply_change_batches(start, feed, ["key"])
+    assert sorted(batched.collect(), key=str) == sorted([(k, v) for k, v in v2.items()], key=str)
