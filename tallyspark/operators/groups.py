@@ -40,10 +40,45 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
     return d.agg(F.concat_ws(",", quoted).alias("value_list"), F.count("v").cast("long").alias("n_values"))
 
 
-def number_rows(df: DataFrame, keys: list[str], order: list[Column], alias: str = "rn") -> DataFrame:
-    """A sequence number from 1 within each group, by the given order."""
+# Groups larger than this are numbered without a single-task window.
+HOT_GROUP_ROWS = 5_000_000
+
+
+def number_rows(
+    df: DataFrame, keys: list[str], order: list[Column], alias: str = "rn", hot_rows: int = HOT_GROUP_ROWS
+) -> DataFrame:
+    """A sequence number from 1 within each group, by the given order.
+
+    Ordinary groups are numbered with a window partitioned by the keys. Groups
+    of more than ``hot_rows`` rows (found by one count per group; there are at
+    most ``total / hot_rows`` of them, so their list is small) would put a
+    whole group into one task; they are numbered instead from their global
+    position after a range sort, which splits them over many tasks, minus the
+    position of their first row.
+    """
+    counts = df.groupBy(*[qcol(k) for k in keys]).agg(F.count(F.lit(1)).alias("__n"))
+    hot = counts.filter(F.col("__n") > hot_rows).select(*[qcol(k).alias("__h_" + k) for k in keys])
     w = Window.partitionBy(*[qcol(k) for k in keys]).orderBy(*order)
-    return df.withColumn(alias, F.row_number().over(w))
+    if hot.isEmpty():
+        return df.withColumn(alias, F.row_number().over(w))
+    hot = F.broadcast(hot)
+    on = None
+    for k in keys:
+        c = qcol(k).eqNullSafe(F.col("__h_" + k))
+        on = c if on is None else on & c
+    cold = df.join(hot, on, "left_anti").withColumn(alias, F.row_number().over(w))
+    hot_rows_df = df.join(hot, on, "left_semi")
+    pos = fresh_name("__global_pos", df.columns)
+    placed = global_row_number(hot_rows_df, [*[qcol(k) for k in keys], *order], pos)
+    firsts = placed.groupBy(*[qcol(k).alias("__f_" + k) for k in keys]).agg(F.min(pos).alias("__first"))
+    on_first = None
+    for k in keys:
+        c = qcol(k).eqNullSafe(F.col("__f_" + k))
+        on_first = c if on_first is None else on_first & c
+    numbered = placed.join(F.broadcast(firsts), on_first, "inner").withColumn(
+        alias, (F.col(pos) - F.col("__first") + 1).cast("int")
+    )
+    return cold.unionByName(numbered.select(*df.columns, alias))
 
 
 def lowest_per_group(df: DataFrame, key: str, value: str, tie: str, columns: list[str]) -> DataFrame:
@@ -120,8 +155,8 @@ def global_row_number(df: DataFrame, order: list[Column], alias: str) -> DataFra
     (one small row per partition) are added. Ties in ``order`` should be broken
     by a unique column so that recomputation gives the same numbers.
     """
-    pos = fresh_name("__pos", df.columns)
-    part = fresh_name("__part", df.columns + [pos])
+    pos = fresh_name("__pos", df.columns + [alias])
+    part = fresh_name("__part", df.columns + [pos, alias])
     sorted_df = df.orderBy(*order).withColumn(pos, F.monotonically_increasing_id())
     with_part = sorted_df.withColumn(part, F.shiftright(F.col(pos), 33)).withColumn(
         pos, F.col(pos).bitwiseAND(F.lit((1 << 33) - 1))
