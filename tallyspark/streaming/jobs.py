@@ -3,8 +3,9 @@
 Each job reads a table's folder as a file stream (new files matching the
 table's name are picked up as they land), keeps its state in a checkpoint
 folder, and writes its result through ``foreachBatch`` in an idempotent way
-(each micro-batch overwrites its own output), so a restart from the checkpoint
-neither loses nor repeats work. With ``trigger(availableNow=True)`` a run
+(each micro-batch overwrites its own output folder), so a restart from the
+checkpoint neither loses nor repeats work. Aggregating streams run in update
+mode, so a micro-batch writes only the keys it changed. With ``trigger(availableNow=True)`` a run
 processes everything that has arrived and stops; a scheduler can start it
 again later and it resumes from the checkpoint.
 
@@ -54,43 +55,56 @@ def _run(query_writer, checkpoint: str) -> None:
         raise q.exception()
 
 
-def _overwrite_sink(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _batch_sink(path: str):
+    """Write each micro-batch's updated rows to their own folder (a replay overwrites it)."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return write
 
 
+def latest_per_key(path: str, spark: SparkSession, keys: list[str], values: list[str]) -> DataFrame:
+    """The newest written row of every key across the per-batch folders of an update-mode sink."""
+    rows = spark.read.parquet(path)
+    newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch"))
+    return rows.groupBy(*keys).agg(newest.alias("__v")).select(*keys, *[F.col("__v")[v].alias(v) for v in values])
+
+
 # --------------------------------------------------------------------------
 # arrivals per engagement and day
 
 
-def arrivals_per_day(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def arrivals_per_day(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Raw lines per engagement and arrival day as the extract streams in.
 
     Two stateful queries share the stream: one counts every arriving row, the
     other first drops re-delivered line ids (exactly, across restarts) and
-    counts distinct lines. Both emit their complete, small result table per
-    micro-batch. Returns ``engagement_id, arrival_day, lines, distinct_lines``.
+    counts distinct lines. Both run in update mode: each micro-batch writes
+    only the counts it changed, and a read takes each key's newest count.
+    Returns ``engagement_id, arrival_day, lines, distinct_lines``.
     """
     state_dir = state_dir or work_path(spark, "arrivals-stream")
     day = F.to_date("received_at").alias("arrival_day")
-    lines = file_stream(spark, data_dir, "journal_lines")
+    lines = file_stream(spark, data_dir, "journal_lines", files_per_batch)
     counts = lines.groupBy("engagement_id", day).agg(F.count(F.lit(1)).alias("lines"))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(f"{state_dir}/lines")), f"{state_dir}/ck_lines")
+    _run(counts.writeStream.outputMode("update").foreachBatch(_batch_sink(f"{state_dir}/lines")), f"{state_dir}/ck_lines")
     distinct = (
-        file_stream(spark, data_dir, "journal_lines")
+        file_stream(spark, data_dir, "journal_lines", files_per_batch)
         .dropDuplicates(["line_id"])
         .groupBy("engagement_id", day)
         .agg(F.count(F.lit(1)).alias("distinct_lines"))
     )
     _run(
-        distinct.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(f"{state_dir}/distinct")),
+        distinct.writeStream.outputMode("update").foreachBatch(_batch_sink(f"{state_dir}/distinct")),
         f"{state_dir}/ck_distinct",
     )
-    a = spark.read.parquet(f"{state_dir}/lines")
-    b = spark.read.parquet(f"{state_dir}/distinct")
-    return a.join(b, ["engagement_id", "arrival_day"], "left").select(
+    keys = ["engagement_id", "arrival_day"]
+    a = latest_per_key(f"{state_dir}/lines", spark, keys, ["lines"])
+    b = latest_per_key(f"{state_dir}/distinct", spark, keys, ["distinct_lines"])
+    return a.join(b, keys, "left").select(
         "engagement_id",
         "arrival_day",
         F.col("lines").cast("long"),
@@ -102,7 +116,9 @@ def arrivals_per_day(spark: SparkSession, data_dir: str, state_dir: str | None =
 # latest run status per file and rule
 
 
-def latest_run_status(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def latest_run_status(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """The latest run of every rule on every file as run-log records stream in.
 
     The latest run is the greatest (start_time, log_id), kept as a ``max``
@@ -110,14 +126,15 @@ def latest_run_status(spark: SparkSession, data_dir: str, state_dir: str | None
     result.
     """
     state_dir = state_dir or work_path(spark, "run-status-stream")
-    runs = file_stream(spark, data_dir, "run_log")
+    runs = file_stream(spark, data_dir, "run_log", files_per_batch)
     latest = runs.groupBy("file_id", "validation_id").agg(
         F.max(F.struct("start_time", "log_id", "status", "end_time")).alias("r")
     )
-    _run(latest.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(f"{state_dir}/status")), f"{state_dir}/ck")
-    return spark.read.parquet(f"{state_dir}/status").select(
-        "file_id", "validation_id", "r.log_id", "r.status", "r.start_time", "r.end_time"
-    )
+    _run(latest.writeStream.outputMode("update").foreachBatch(_batch_sink(f"{state_dir}/status")), f"{state_dir}/ck")
+    rows = spark.read.parquet(f"{state_dir}/status")
+    # the state only moves forward, so the greatest run per key is also the latest written
+    best = rows.groupBy("file_id", "validation_id").agg(F.max("r").alias("r"))
+    return best.select("file_id", "validation_id", "r.log_id", "r.status", "r.start_time", "r.end_time")
 
 
 # --------------------------------------------------------------------------

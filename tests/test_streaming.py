@@ -34,3 +34,43 @@ def test_change_feed_stream(spark, mid_dir, scratch_dir):
 
     out = jobs.change_feed_stream(spark, mid_dir, KEYS, COMPARED, scratch_dir)
     assert_same_rows(out, mid_dir, bal.CHANGE_FEED_SQL)
+
+
+def _split_table(src_dir, dst_dir, table, parts, seed):
+    """Write a table as several files (rows shuffled, so arrivals are out of order)."""
+    import os
+
+    import pyarrow.parquet as pq
+
+    t = pq.read_table(os.path.join(src_dir, f"{table}.parquet"))
+    idx = list(range(t.num_rows))
+    import random
+
+    random.Random(seed).shuffle(idx)
+    t = t.take(idx)
+    step = (t.num_rows + parts - 1) // parts
+    for i in range(parts):
+        name = f"{table}.parquet" if i == 0 else f"{table}_{i}.parquet"
+        pq.write_table(t.slice(i * step, step), os.path.join(dst_dir, name))
+
+
+def test_streams_over_several_batches_with_restart(spark, mid_dir, scratch_dir):
+    import os
+    import shutil
+
+    data = os.path.join(scratch_dir, "data")
+    os.makedirs(data)
+    _split_table(mid_dir, data, "journal_lines", 3, 7)
+    _split_table(mid_dir, data, "run_log", 3, 11)
+    # a stop after the first files: later files land afterwards
+    later = os.path.join(scratch_dir, "later")
+    os.makedirs(later)
+    for name in ("journal_lines_2.parquet", "run_log_2.parquet"):
+        shutil.move(os.path.join(data, name), os.path.join(later, name))
+    state_a, state_b = os.path.join(scratch_dir, "a"), os.path.join(scratch_dir, "b")
+    jobs.arrivals_per_day(spark, data, state_a, files_per_batch=1)
+    jobs.latest_run_status(spark, data, state_b, files_per_batch=1)
+    for name in ("journal_lines_2.parquet", "run_log_2.parquet"):
+        shutil.move(os.path.join(later, name), os.path.join(data, name))
+    assert_same_rows(jobs.arrivals_per_day(spark, data, state_a, files_per_batch=1), mid_dir, ARRIVALS_SQL)
+    assert_same_rows(jobs.latest_run_status(spark, data, state_b, files_per_batch=1), mid_dir, RUN_STATUS_SQL)
