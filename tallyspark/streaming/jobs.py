@@ -176,6 +176,7 @@ def change_feed_stream(
     compare: list[str],
     state_dir: str | None = None,
     table: str = "balance_snapshots",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The change feed of a snapshot table, emitted as each version lands complete.
 
@@ -186,7 +187,7 @@ def change_feed_stream(
     rather than repeats a version. Returns the whole feed.
     """
     state_dir = state_dir or work_path(spark, "change-feed-stream")
-    snaps = file_stream(spark, data_dir, table)
+    snaps = file_stream(spark, data_dir, table, files_per_batch)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         versions = sorted(r[0] for r in batch.select("version").distinct().collect())

@@ -74,3 +74,29 @@ def test_streams_over_several_batches_with_restart(spark, mid_dir, scratch_dir):
         shutil.move(os.path.join(later, name), os.path.join(data, name))
     assert_same_rows(jobs.arrivals_per_day(spark, data, state_a, files_per_batch=1), mid_dir, ARRIVALS_SQL)
     assert_same_rows(jobs.latest_run_status(spark, data, state_b, files_per_batch=1), mid_dir, RUN_STATUS_SQL)
+
+
+def test_change_feed_stream_version_by_version(spark, mid_dir, scratch_dir):
+    import os
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from tallyspark.plans.balances import COMPARED, KEYS
+
+    data = os.path.join(scratch_dir, "data")
+    os.makedirs(data)
+    t = pq.read_table(os.path.join(mid_dir, "balance_snapshots.parquet"))
+    versions = sorted(set(t.column("version").to_pylist()))
+    # each version lands as its own file, in version order; the stream stops after three
+    for i, v in enumerate(versions):
+        name = "balance_snapshots.parquet" if i == 0 else f"balance_snapshots_{i:02d}.parquet"
+        path = os.path.join(data if i < 3 else scratch_dir, name)
+        pq.write_table(t.filter(pc.equal(t.column("version"), v)), path)
+    state = os.path.join(scratch_dir, "state")
+    jobs.change_feed_stream(spark, data, KEYS, COMPARED, state, files_per_batch=1)
+    for i in range(3, len(versions)):
+        name = f"balance_snapshots_{i:02d}.parquet"
+        os.replace(os.path.join(scratch_dir, name), os.path.join(data, name))
+    out = jobs.change_feed_stream(spark, data, KEYS, COMPARED, state, files_per_batch=1)
+    assert_same_rows(out, mid_dir, bal.CHANGE_FEED_SQL)
