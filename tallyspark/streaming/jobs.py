@@ -141,7 +141,9 @@ def latest_run_status(
 # continuous ingestion
 
 
-def ingest_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def ingest_stream(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Typed staged journal built continuously from arriving raw lines.
 
     Re-delivered line ids are dropped by the stream's de-duplication state;
@@ -151,7 +153,7 @@ def ingest_stream(spark: SparkSession, data_dir: str, state_dir: str | None = No
     """
     state_dir = state_dir or work_path(spark, "ingest-stream")
     files = read_table(spark, data_dir, "input_files")
-    lines = file_stream(spark, data_dir, "journal_lines").dropDuplicates(["line_id"])
+    lines = file_stream(spark, data_dir, "journal_lines", files_per_batch).dropDuplicates(["line_id"])
     columns = lines.columns
 
     def write(batch: DataFrame, batch_id: int) -> None:

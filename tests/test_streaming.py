@@ -100,3 +100,21 @@ def test_change_feed_stream_version_by_version(spark, mid_dir, scratch_dir):
         os.replace(os.path.join(scratch_dir, name), os.path.join(data, name))
     out = jobs.change_feed_stream(spark, data, KEYS, COMPARED, state, files_per_batch=1)
     assert_same_rows(out, mid_dir, bal.CHANGE_FEED_SQL)
+
+
+def test_ingest_stream_several_batches(spark, mid_dir, scratch_dir):
+    import os
+    import shutil
+
+    data = os.path.join(scratch_dir, "data")
+    os.makedirs(data)
+    _split_table(mid_dir, data, "journal_lines", 4, 3)
+    shutil.copy(os.path.join(mid_dir, "input_files.parquet"), os.path.join(data, "input_files.parquet"))
+    later = os.path.join(scratch_dir, "later")
+    os.makedirs(later)
+    shutil.move(os.path.join(data, "journal_lines_3.parquet"), os.path.join(later, "journal_lines_3.parquet"))
+    state = os.path.join(scratch_dir, "state")
+    jobs.ingest_stream(spark, data, state, files_per_batch=1)
+    shutil.move(os.path.join(later, "journal_lines_3.parquet"), os.path.join(data, "journal_lines_3.parquet"))
+    streamed = jobs.ingest_stream(spark, data, state, files_per_batch=1)
+    assert_same_rows(streamed, mid_dir, ledger.INGEST_SQL)
