@@ -120,7 +120,6 @@ def compare_journal_layers(
     """
     src, dst = _layers(spark, data_dir)
     row = cmp.compare_report(spark, src, dst, REPORT_TABLE_NAME, EXCLUDED, run_time)
-    row = spark.createDataFrame(row.collect(), cmp.REPORT_SCHEMA)
     append_report(spark, row, prefix, layer, database)
     return row
 
