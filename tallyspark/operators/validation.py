@@ -11,7 +11,7 @@ of rules. Results have the run log's columns:
 * 'Succeeded' when nothing violates,
 * 'Warning' when violations stay within the threshold,
 * 'Failed' otherwise,
-* 'Skipped' for routines whose reference data (accounts, users, balances)
+* 'Skipped' for routines whose master data (accounts, users, balances)
   is not part of the loaded files.
 
 Routine settings come from the control parameters (looked up case-blind):
@@ -187,7 +187,7 @@ def run_rules(
     )
     ids = F.create_map(*[x for k, v in STATUS_IDS.items() for x in (F.lit(k), F.lit(v))])
     comment = F.when(
-        F.col("violations").isNull(), F.concat(F.lit("no reference data for "), F.col("routine_name"))
+        F.col("violations").isNull(), F.concat(F.lit("no master data for "), F.col("routine_name"))
     ).otherwise(
         F.concat(F.col("violations").cast("string"), F.lit(" of "), F.col("rows").cast("string"), F.lit(" rows; "), F.col("note"))
     )
