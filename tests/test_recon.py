@@ -147,3 +147,23 @@ def test_awkward_names(spark):
     s, d = _pair(spark, [(1, "x")], [(1, "x ")], "`a.b` int, `c``d` string")
     r = _report(spark, s, d)
     assert r[6] == "Yes" and r[7] == "a.b,c`d"
+
+
+def test_folder_compare_continues_past_unreadable_tables(spark, scratch_dir):
+    import os
+
+    from tallyspark.operators.bulk import compare_folders
+
+    src, dst = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "dst")
+    good = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    good.write.parquet(os.path.join(src, "good.parquet"))
+    good.write.parquet(os.path.join(dst, "good.parquet"))
+    # deliberately corrupted bytes, made up for this test
+    for folder in (src, dst):
+        with open(os.path.join(folder, "broken.parquet"), "wb") as fh:
+            fh.write(b"not a parquet file")
+    rows = {r["TableName"]: r for r in compare_folders(spark, src, dst, [], "now").collect()}
+    assert rows["good.parquet"]["DataMatch"] == "Yes"
+    bad = rows["broken.parquet"]
+    assert bad["CountMatch"].startswith("Error: ") and bad["DataMatch"] == bad["CountMatch"]
+    assert bad["SourceCount"] is None and bad["DataMatchingColumns"] is None
