@@ -12,6 +12,11 @@ def qcol(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def name_key(name: str) -> str:
+    """A column name reduced for matching across naming styles: ``postingDate`` and ``posting_date`` agree."""
+    return name.replace("_", "").replace(" ", "").lower()
+
+
 def fresh_name(base: str, taken: list[str] | set[str]) -> str:
     """A helper column name that does not collide with ``taken``."""
     taken = set(taken)

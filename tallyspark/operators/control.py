@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.joins import small_side
+from tallyspark.functions.text import name_key
 
 FAILURE_RULE = "on_failure_notify"
 
@@ -207,9 +208,6 @@ def mapped_columns(files: DataFrame, mapping: DataFrame, dictionary: DataFrame)
     )
 
 
-def _squash(name: str) -> str:
-    return name.replace("_", "").lower()
-
 
 def dictionary_date_columns(dictionary: DataFrame, file_type: str, columns: list[str]) -> list[str]:
     """Extract columns that a dictionary types as 'date' for ``file_type``.
@@ -219,10 +217,10 @@ def dictionary_date_columns(dictionary: DataFrame, file_type: str, columns: list
     date column names reach the driver.
     """
     names = {
-        _squash(r["column_name"])
+        name_key(r["column_name"])
         for r in dictionary.filter((F.col("file_type") == file_type) & (F.lower("data_type") == "date"))
         .select("column_name")
         .distinct()
         .collect()
     }
-    return [c for c in columns if _squash(c) in names]
+    return [c for c in columns if name_key(c) in names]

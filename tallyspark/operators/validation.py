@@ -30,21 +30,18 @@ from pyspark.sql import functions as F
 from tallyspark.functions.dates import parse_date_spec
 from tallyspark.functions.joins import small_side
 from tallyspark.functions.numbers import standardize_number, to_amount
-from tallyspark.functions.text import qcol
+from tallyspark.functions.text import name_key, qcol
 from tallyspark.operators.control import lookup_parameters
 from tallyspark.operators.ledger import with_file_meta
 
 STATUS_IDS = {"Succeeded": 2, "Failed": 3, "Skipped": 4, "Warning": 5}
 
 
-def _squash(name: str) -> str:
-    return name.replace("_", "").lower()
-
 
 def _columns_named(names: str | None, columns: list[str]) -> list[str]:
     """Extract columns named by a comma list of dictionary names (case and '_' ignored)."""
-    wanted = [_squash(n.strip()) for n in (names or "").split(",") if n.strip()]
-    by = {_squash(c): c for c in columns}
+    wanted = [name_key(n.strip()) for n in (names or "").split(",") if n.strip()]
+    by = {name_key(c): c for c in columns}
     return [by[w] for w in wanted if w in by]
 
 

@@ -33,3 +33,8 @@ def test_group_max_reads_two_columns(spark, mid_dir):
 def test_standardize_dates_pushes_filter(spark, mid_dir):
     plan = _plan(ledger.standardize_posting_dates(spark, mid_dir))
     assert "PushedFilters: [IsNotNull(date_format), EqualTo(date_format,DD.MM.YYYY)" in plan
+
+
+def test_lowest_per_group_and_means_use_no_window(spark, mid_dir):
+    for job in (ledger.lowest_amount_per_account, ledger.company_average_amount, ledger.above_company_average):
+        assert "Window" not in _plan(job(spark, mid_dir))
