@@ -173,6 +173,23 @@ def excluded_columns(exclusions: DataFrame, table_name: str) -> list[str]:
     return list(rows[0]["cols"]) if rows else []
 
 
+def exclusion_lookup(exclusions: DataFrame):
+    """A function from table name to its sorted excluded columns, read once from an exclusion table.
+
+    The exclusion table (``tableName, columnName, isToBeExcluded``) is
+    configuration, so it is gathered in one small job and shared by every
+    table of a folder comparison. Names match exactly, extension included.
+    """
+    rows = (
+        exclusions.filter(F.col("isToBeExcluded") == 1)
+        .groupBy("tableName")
+        .agg(F.sort_array(F.collect_list("columnName")).alias("cols"))
+        .collect()
+    )
+    table = {r["tableName"]: list(r["cols"]) for r in rows}
+    return lambda name: list(table.get(name, []))
+
+
 # --------------------------------------------------------------------------
 # row and column multisets
 

@@ -167,3 +167,20 @@ def test_folder_compare_continues_past_unreadable_tables(spark, scratch_dir):
     bad = rows["broken.parquet"]
     assert bad["CountMatch"].startswith("Error: ") and bad["DataMatch"] == bad["CountMatch"]
     assert bad["SourceCount"] is None and bad["DataMatchingColumns"] is None
+
+
+def test_folder_compare_with_exclusion_table(spark, scratch_dir):
+    import os
+
+    from tallyspark.operators.bulk import compare_folders
+
+    src, dst = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "dst")
+    spark.createDataFrame([(1, "a", "t1")], "k int, v string, ts string").write.parquet(os.path.join(src, "x.parquet"))
+    spark.createDataFrame([(1, "a", "t2")], "k int, v string, ts string").write.parquet(os.path.join(dst, "x.parquet"))
+    config = spark.createDataFrame(
+        [("x.parquet", "ts", 1), ("x.parquet", "v", 0), ("y.parquet", "k", 1)], "tableName string, columnName string, isToBeExcluded int"
+    )
+    lookup = cmp.exclusion_lookup(config)
+    assert lookup("x.parquet") == ["ts"] and lookup("z.parquet") == []
+    row = compare_folders(spark, src, dst, lookup, "now").first()
+    assert row["ExcludedColumns"] == "ts" and row["DataMismatchingColumns"] == "" and row["DataMatch"] == "No"
