@@ -193,11 +193,10 @@ def table_sizes(spark: SparkSession, folder: str) -> DataFrame:
     # the first path component under the root names the table
     rel = F.regexp_extract(F.col("path"), r"^.*?" + _regex_escape(_strip_scheme(root)) + r"/([^/]+)/(.*)$", 1)
     rest = F.regexp_extract(F.col("path"), r"^.*?" + _regex_escape(_strip_scheme(root)) + r"/([^/]+)/(.*)$", 2)
-    leaf = F.element_at(F.split(F.col("path"), "/"), -1)
     parts = F.split(rest, "/")
     hidden = F.exists(parts, lambda s: s.startswith("_") | s.startswith("."))
     return (
-        files.select(rel.alias("table_name"), hidden.alias("hidden"), leaf.alias("leaf"), "length")
+        files.select(rel.alias("table_name"), hidden.alias("hidden"), "length")
         .filter((F.col("table_name") != "") & ~F.col("hidden"))
         .groupBy("table_name")
         .agg(F.count(F.lit(1)).alias("data_files"), F.sum("length").cast("long").alias("total_bytes"))
