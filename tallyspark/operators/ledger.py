@@ -254,6 +254,24 @@ def weekend_postings(staged: DataFrame, weekend_days: list[str]) -> DataFrame:
     )
 
 
+def duplicate_postings(staged: DataFrame) -> DataFrame:
+    """Possible duplicate postings: one amount on one account and day under several documents.
+
+    One row per (engagement_id, company_code, gl_account, posting_date,
+    amount) with a date and an amount that more than one document_number
+    books: ``n_lines`` (repeats included) and ``n_documents``. The distinct
+    document count is planned as an aggregation on the key and document
+    first, so a hot key is spread before its final count.
+    """
+    keys = ["engagement_id", "company_code", "gl_account", "posting_date", "amount"]
+    return (
+        staged.filter(F.col("posting_date").isNotNull() & F.col("amount").isNotNull())
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("n_lines"), F.count_distinct("document_number").alias("n_documents"))
+        .filter(F.col("n_documents") > 1)
+    )
+
+
 def material_lines(staged: DataFrame, materiality: str) -> DataFrame:
     """Lines whose absolute amount reaches the materiality threshold (compared in decimals)."""
     limit = F.lit(materiality).cast("decimal(32,2)")

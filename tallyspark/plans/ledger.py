@@ -538,6 +538,20 @@ GROUP BY engagement_id, company_code
 """
 
 
+def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged lines booking one amount on one account and day under several documents."""
+    return led.duplicate_postings(_staged(spark, data_dir))
+
+
+DUPLICATE_POSTINGS_SQL = """
+SELECT engagement_id, company_code, gl_account, posting_date, amount,
+  count(*)::BIGINT AS n_lines, count(DISTINCT document_number)::BIGINT AS n_documents
+FROM journal_staged WHERE posting_date IS NOT NULL AND amount IS NOT NULL
+GROUP BY engagement_id, company_code, gl_account, posting_date, amount
+HAVING count(DISTINCT document_number) > 1
+"""
+
+
 def material_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged lines whose absolute amount reaches the REV routine's materiality."""
     limit = parameter_value(read_table(spark, data_dir, "control_parameters"), "REV", "MATERIALITY")

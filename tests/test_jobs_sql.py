@@ -32,6 +32,7 @@ CASES = [
     (led.journal_balance_tieout, led.TIEOUT_SQL),
     (led.weekend_postings, led.WEEKEND_POSTINGS_SQL),
     (led.material_lines, led.MATERIAL_LINES_SQL),
+    (led.duplicate_postings, led.DUPLICATE_POSTINGS_SQL),
     (led.execution_log, led.EXECUTION_LOG_SQL),
     (ctl.resolve_parameters, ctl.LOOKUP_PARAMETERS_SQL),
     (ctl.expanded_scope, ctl.EXPAND_SCOPE_SQL),
