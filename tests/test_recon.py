@@ -184,3 +184,20 @@ def test_folder_compare_with_exclusion_table(spark, scratch_dir):
     assert lookup("x.parquet") == ["ts"] and lookup("z.parquet") == []
     row = compare_folders(spark, src, dst, lookup, "now").first()
     assert row["ExcludedColumns"] == "ts" and row["DataMismatchingColumns"] == "" and row["DataMatch"] == "No"
+
+
+def test_folder_compare_reads_text_tables_with_headers(spark, scratch_dir):
+    import os
+
+    from tallyspark.operators.bulk import compare_folders
+
+    src, dst = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "dst")
+    for folder in (src, dst):
+        os.makedirs(folder)
+        with open(os.path.join(folder, "rates.csv"), "w", encoding="utf-8") as fh:
+            fh.write("code,rate\nEUR,1.0\nUSD,1.1\n")
+        with open(os.path.join(folder, "users.txt"), "w", encoding="utf-8") as fh:
+            fh.write("user|name\nU1|a\nU2|b\n")
+    rows = {r["TableName"]: r for r in compare_folders(spark, src, dst, [], "now").collect()}
+    assert rows["rates.csv"]["SourceCount"] == "2" and rows["rates.csv"]["DataMatch"] == "Yes"
+    assert rows["users.txt"]["SourceCount"] == "2" and rows["users.txt"]["DataMatchingColumns"] == "user,name"
