@@ -17,14 +17,18 @@ from tallyspark.session import work_path
 from tallyspark.sources.files import CSV_NULL, _fs, csv_options, read_csv
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", sep: str = ",", null_value: str = CSV_NULL) -> None:
+def write_csv(
+    df: DataFrame, path: str, mode: str = "overwrite", sep: str = ",", null_value: str = CSV_NULL, single_part: bool = False
+) -> None:
     """A folder of CSV part files, each with a header, in the library's dialect.
 
     '' is written as ``""`` and NULL as ``\\N``; nothing is trimmed, so the
     folder reads back losslessly with :func:`tallyspark.sources.files.read_csv`
-    and the table's schema.
+    and the table's schema. ``single_part`` gathers the rows into one part
+    file (one writer task), for report-sized output.
     """
-    df.write.mode(mode).options(**csv_options(sep, null_value)).option("emptyValue", '""').csv(path)
+    out = df.repartition(1) if single_part else df
+    out.write.mode(mode).options(**csv_options(sep, null_value)).option("emptyValue", '""').csv(path)
 
 
 def _rename_overwrite(spark: SparkSession, src: str, dst: str) -> None:

@@ -46,3 +46,15 @@ def test_csv_edge_values_round_trip(spark, scratch_dir):
     write_csv(df, scratch_dir + "/csv")
     back = read_csv(spark, scratch_dir + "/csv", schema=df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_csv_single_part(spark, scratch_dir):
+    from tallyspark.sinks.files import write_csv
+    from tallyspark.sources.files import read_csv
+
+    df = spark.range(50).selectExpr("id", "cast(id % 7 as string) as v").repartition(4)
+    target = scratch_dir + "/one"
+    write_csv(df, target, single_part=True)
+    parts = [f for f in os.listdir(target) if f.startswith("part-")]
+    assert len(parts) == 1
+    assert read_csv(spark, target, schema=df.schema).count() == 50
