@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyspark.llm import exact, mixing, packing, quality, simhash
+from tallyspark.llm import exact, language, licenses, mixing, packing, pages, passages, quality, simhash
 from tallyspark.session import read_table
 
 
@@ -35,3 +36,29 @@ def quality_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which document of the same text stays."""
     return exact.deduplicate(_documents(spark, data_dir))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible text of every web page."""
+    return pages.extract_pages(read_table(spark, data_dir, "pages"))
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every web page and every document; one of ``page_id`` and ``doc_id`` is set.
+
+    The text model learns from the documents' own language labels.
+    """
+    docs = _documents(spark, data_dir)
+    model = language.train_text_model(docs)
+    found = language.identify_documents(docs, model).withColumn("page_id", F.lit(None).cast("long"))
+    return found.unionByName(language.identify_pages(read_table(spark, data_dir, "pages"), model), allowMissingColumns=True)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that a document shares with an earlier one."""
+    return passages.shared_passages(_documents(spark, data_dir))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return licenses.find_licenses(_documents(spark, data_dir))
