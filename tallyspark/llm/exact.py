@@ -62,7 +62,10 @@ def deduplicate(docs: DataFrame, index_path: str | None = None, buckets: int | N
     groups = digests.groupBy("digest").agg(F.max("doc_id").alias("doc_id"), F.count("*").alias("group_size"))
     fresh = groups.join(spark.table(index).select("digest").hint("merge"), "digest", "left_anti")
     fresh.select("digest", "doc_id").repartition(buckets, "digest").write.insertInto(index)
-    stays = groups.select("digest", "group_size").join(spark.table(index).withColumnRenamed("doc_id", "keep_id"), "digest")
+    # written first, so that nothing but the copies themselves meets in the last join and adaptive execution can split them
+    stays = written(
+        groups.select("digest", "group_size").join(spark.table(index).withColumnRenamed("doc_id", "keep_id"), "digest"), "digest-groups"
+    )
     return digests.join(stays, "digest").select(
         "doc_id",
         "keep_id",
