@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -29,30 +31,65 @@ PIECES = (
 )
 
 
+def byte_letters() -> dict[int, str]:
+    """The printable character that stands for each byte in a byte-level vocabulary."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class WordEncoder:
     """Token ids of whole texts, with the ids of recently seen words kept.
 
-    The vocabulary splits at white space and drops it, so a text's ids are the
-    ids of its space-separated words in a row.
+    The vocabulary ignores case, and splits at white space and drops it, so a
+    text's ids are the ids of its space-separated words in a row. A plain word
+    goes straight to the vocabulary's merges; one with a full stop or comma at
+    its end is that word and the mark. Everything else is encoded as it stands.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.letters = byte_letters()
+        self.marks = {mark: self._encoded([mark])[0] for mark in ".,"}
         self.ids: dict[str, bytes] = {"": b""}
 
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+
+    def _word(self, word: str) -> bytes | None:
+        """Ids of a word of lower-case letters, or None if it is anything else."""
+        if not word.isalpha() or word != word.lower() or not is_normalized("NFC", word):
+            return None
+        spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(spelled)]).tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        if len(self.ids) > CACHED_WORDS:
+            self.ids = {"": b""}
+        others = []
+        for word in dict.fromkeys(words):
+            if word not in self.ids:
+                mark = self.marks.get(word[-1], b"")
+                stem = word[:-1] if mark else word
+                ids = self._word(stem)
+                if ids is None:
+                    others.append(word)
+                else:
+                    self.ids[word] = ids + mark
+        self.ids.update(zip(others, self._encoded(others)))
+
     def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
+        """The ids as unsigned 32-bit integers."""
+        if "<|" not in text:  # special tokens alone are spelled in one case only
+            text = text.encode().lower().decode()
         words = text.replace("\n", " ").split(" ")
         try:
             return b"".join(map(self.ids.__getitem__, words))
         except KeyError:
-            if len(self.ids) > CACHED_WORDS:
-                self.ids = {"": b""}
-            new = [w for w in dict.fromkeys(words) if w not in self.ids]
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.ids[word] = np.array(found.ids, dtype="<u4").tobytes()
+            self._learn(words)
             return b"".join(map(self.ids.__getitem__, words))
 
 
