@@ -46,8 +46,8 @@ def pattern_regex(pattern: Column | str | None) -> Column:
     names = "(" + "|".join(MONTH_ABBREVIATIONS) + ")"
     for token, rx in (("YYYY", r"(\d{4})"), ("MMM", names), ("MM", r"(\d{1,2})"), ("DD", r"(\d{1,2})")):
         body = _lit_replace(body, token, rx)
-    generic = F.concat(F.lit("^"), body, F.lit("$"))
-    return F.when(p.isin(*EIGHT_DIGIT_PATTERNS), F.lit(r"^(\d{4})(\d{2})(\d{2})$")).otherwise(generic)
+    generic = F.concat(F.lit("^"), body, F.lit(r"\z"))
+    return F.when(p.isin(*EIGHT_DIGIT_PATTERNS), F.lit(r"^(\d{4})(\d{2})(\d{2})\z")).otherwise(generic)
 
 
 def _group_order(pattern: Column | str | None) -> tuple[Column, Column, Column, Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain amount: optional '-', digits, and optionally '.' with one or two digits.
-PLAIN_AMOUNT = r"^-?\d+(\.\d{1,2})?$"
+PLAIN_AMOUNT = r"^-?\d+(\.\d{1,2})?\z"
 
 
 def _as_col(x: Column | str) -> Column:
@@ -35,4 +35,4 @@ def standardize_number(text: Column, decimal_mark: Column | str = ".", thousands
 
 def to_amount(std_text: Column, precision: int = 32, scale: int = 2) -> Column:
     """Cast standardised text to a decimal when it is a plain amount, else NULL."""
-    return F.when(std_text.rlike(PLAIN_AMOUNT), std_text.cast(f"decimal({precision},{scale})"))
+    return F.when(std_text.rlike(PLAIN_AMOUNT), std_text.try_cast(f"decimal({precision},{scale})"))

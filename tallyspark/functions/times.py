@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 MIDNIGHT = "00:00:00"
 
-# Accepted forms; hour, minute and second ranges are part of the expressions.
-_AMPM = r"^(0?[1-9]|1[0-2])(?::([0-5]\d)(?::([0-5]\d))?)? ?([AaPp][Mm])$"
-_CLOCK = r"^([01]?\d|2[0-3])(?::([0-5]\d)(?::([0-5]\d))?)?$"
-_DOTTED = r"^([01]?\d|2[0-3])(?:\.([0-5]\d)(?:\.([0-5]\d))?)?$"
-_DIGITS = r"^([01]\d|2[0-3])([0-5]\d)?([0-5]\d)?$"
+# Accepted forms; hour, minute and second ranges are part of the expressions. \z is the very end: $ also matches before a
+# final line break.
+_AMPM = r"^(0?[1-9]|1[0-2])(?::([0-5]\d)(?::([0-5]\d))?)? ?([AaPp][Mm])\z"
+_CLOCK = r"^([01]?\d|2[0-3])(?::([0-5]\d)(?::([0-5]\d))?)?\z"
+_DOTTED = r"^([01]?\d|2[0-3])(?:\.([0-5]\d)(?:\.([0-5]\d))?)?\z"
+_DIGITS = r"^([01]\d|2[0-3])([0-5]\d)?([0-5]\d)?\z"
 
 
 def _canonical(clock: Column) -> Column:
@@ -57,5 +58,5 @@ def standardize_time(text: Column) -> Column:
         .when(t.rlike(_AMPM), ampm)
         .when(t.rlike(_CLOCK), _canonical(t))
         .when(t.rlike(_DOTTED), _canonical(F.translate(t, ".", ":")))
-        .when(t.rlike(r"^\d+$") & digits.rlike(_DIGITS), from_digits)
+        .when(t.rlike(r"^\d+\z") & digits.rlike(_DIGITS), from_digits)
     )

@@ -4,16 +4,20 @@ Hot groups are expected: one account, company code or engagement may hold a
 large share of all rows. Operators therefore prefer aggregations, whose
 partial (map-side) stage shrinks a hot group before any shuffle, over windows
 partitioned by a low-cardinality key, which would put a whole hot group into
-one task. Windows are kept where the groups are small by nature (lines of one
-document) or where Spark applies a per-partition limit before the shuffle.
+one task. A window is kept only where Spark applies a per-partition limit
+before the shuffle.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import fresh_name, qcol
+from tallyspark.session import work_path
 
 
 def group_collect(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
@@ -40,45 +44,19 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
     return d.agg(F.concat_ws(",", quoted).alias("value_list"), F.count("v").cast("long").alias("n_values"))
 
 
-# Groups larger than this are numbered without a single-task window.
-HOT_GROUP_ROWS = 5_000_000
-
-
-def number_rows(
-    df: DataFrame, keys: list[str], order: list[Column], alias: str = "rn", hot_rows: int = HOT_GROUP_ROWS
-) -> DataFrame:
+def number_rows(df: DataFrame, keys: list[str], order: list[Column], alias: str = "rn") -> DataFrame:
     """A sequence number from 1 within each group, by the given order.
 
-    Ordinary groups are numbered with a window partitioned by the keys. Groups
-    of more than ``hot_rows`` rows (found by one count per group; there are at
-    most ``total / hot_rows`` of them, so their list is small) would put a
-    whole group into one task; they are numbered instead from their global
-    position after a range sort, which splits them over many tasks, minus the
-    position of their first row.
+    Every row gets its position in the whole table, sorted by group and order,
+    and the position of its group's first row is taken off. The sort splits
+    large groups over many tasks, so a group's size does not matter.
     """
-    counts = df.groupBy(*[qcol(k) for k in keys]).agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.filter(F.col("__n") > hot_rows).select(*[qcol(k).alias("__h_" + k) for k in keys])
-    w = Window.partitionBy(*[qcol(k) for k in keys]).orderBy(*order)
-    if hot.isEmpty():
-        return df.withColumn(alias, F.row_number().over(w))
-    hot = F.broadcast(hot)
-    on = None
-    for k in keys:
-        c = qcol(k).eqNullSafe(F.col("__h_" + k))
-        on = c if on is None else on & c
-    cold = df.join(hot, on, "left_anti").withColumn(alias, F.row_number().over(w))
-    hot_rows_df = df.join(hot, on, "left_semi")
-    pos = fresh_name("__global_pos", df.columns)
-    placed = global_row_number(hot_rows_df, [*[qcol(k) for k in keys], *order], pos)
-    firsts = placed.groupBy(*[qcol(k).alias("__f_" + k) for k in keys]).agg(F.min(pos).alias("__first"))
-    on_first = None
-    for k in keys:
-        c = qcol(k).eqNullSafe(F.col("__f_" + k))
-        on_first = c if on_first is None else on_first & c
-    numbered = placed.join(F.broadcast(firsts), on_first, "inner").withColumn(
-        alias, (F.col(pos) - F.col("__first") + 1).cast("int")
-    )
-    return cold.unionByName(numbered.select(*df.columns, alias))
+    position = fresh_name("__position", df.columns)
+    placed = global_row_number(df, [*[qcol(k) for k in keys], *order], position)
+    firsts = placed.groupBy(*[qcol(k).alias("__first_" + k) for k in keys]).agg(F.min(position).alias("__first"))
+    same = reduce(and_, [qcol(k).eqNullSafe(F.col("__first_" + k)) for k in keys])
+    number = (F.col(position) - F.col("__first") + 1).cast("int").alias(alias)
+    return placed.join(firsts, same).select(*[qcol(c) for c in df.columns], number)
 
 
 def lowest_per_group(df: DataFrame, key: str, value: str, tie: str, columns: list[str]) -> DataFrame:
@@ -117,7 +95,7 @@ def group_stats(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.groupBy(qcol(key)).agg(
         F.sum(qcol(value)).alias("__sum"),
         F.count(qcol(value)).alias("__cnt"),
-        F.avg(qcol(value)).cast("double").alias("__avg"),
+        F.try_divide(F.sum(qcol(value)).cast("double"), F.count(qcol(value)).cast("double")).alias("__avg"),
     )
 
 
@@ -150,24 +128,24 @@ def above_group_average(df: DataFrame, key: str, value: str) -> DataFrame:
 def global_row_number(df: DataFrame, order: list[Column], alias: str) -> DataFrame:
     """Number all rows from 1 in a total order without a single-task window.
 
-    The rows are range-partitioned and sorted by ``order``; each row takes its
-    position inside its partition, and the sizes of the preceding partitions
-    (one small row per partition) are added. Ties in ``order`` should be broken
-    by a unique column so that recomputation gives the same numbers.
+    The rows are range-partitioned and sorted once, and written to the shared
+    work folder with their partition and their position in it. The sizes of
+    the partitions before (one small row each) are then added to the position.
+    Two runs of the sort may split the rows differently, so sizes and
+    positions must come from the same written rows.
     """
+    spark = df.sparkSession
     pos = fresh_name("__pos", df.columns + [alias])
     part = fresh_name("__part", df.columns + [pos, alias])
-    sorted_df = df.orderBy(*order).withColumn(pos, F.monotonically_increasing_id())
-    with_part = sorted_df.withColumn(part, F.shiftright(F.col(pos), 33)).withColumn(
-        pos, F.col(pos).bitwiseAND(F.lit((1 << 33) - 1))
-    )
-    sizes = with_part.groupBy(part).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        part,
-        (F.sum("__n").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1))).alias("__off"),
+    path = work_path(spark, "numbered")
+    df.orderBy(*order).withColumn(pos, F.monotonically_increasing_id()).withColumn(part, F.shiftright(F.col(pos), 33)).write.parquet(path)
+    placed = spark.read.parquet(path)
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(part).agg(F.count(F.lit(1)).alias("__n")).select(
+        part, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off")
     )
     # one row per partition: a proven bound, so always broadcast
-    j = with_part.join(F.broadcast(offsets), part, "inner")
-    return j.withColumn(alias, (F.coalesce(F.col("__off"), F.lit(0)) + F.col(pos) + 1).cast("long")).drop(
-        part, pos, "__off"
+    within = F.col(pos).bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(F.broadcast(offsets), part).select(
+        *[qcol(c) for c in df.columns], (F.col("__off") + within + 1).cast("long").alias(alias)
     )

@@ -8,6 +8,8 @@ caller swaps the new location in (see
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,12 +50,13 @@ def compact(
         *keys, F.greatest(F.lit(1), F.ceil(F.col("__rows") * F.lit(bytes_per_row) / F.lit(target_file_bytes))).cast("int").alias("__files")
     )
     n_parts = max(1, int(files.agg(F.sum("__files")).first()[0] or 1))
-    salted = df.join(small_side(files), partition_by, "inner").withColumn(
+    named = files.select("__files", *[qcol(c).alias("__of_" + c) for c in partition_by])
+    same = reduce(and_, [qcol(c).eqNullSafe(F.col("__of_" + c)) for c in partition_by])
+    salted = df.join(small_side(named), same).withColumn(
         "__bucket", F.pmod(F.xxhash64(*[qcol(c) for c in df.columns]), F.col("__files"))
     )
     (
         salted.repartition(n_parts, *keys, F.col("__bucket"))
-        .drop("__files", "__bucket")
         .select(*[qcol(c) for c in df.columns])
         .write.mode("overwrite")
         .partitionBy(*partition_by)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.session import work_path
-from tallyspark.sinks.catalog import swap_location
+from tallyspark.sinks.catalog import partition_columns, swap_location
+from tallyspark.sinks.files import write_parquet
 
 
 def purge_engagement(
@@ -41,8 +42,9 @@ def purge_engagement(
             continue
         before = table.count()
         target = work_path(spark, f"purged-{name}")
-        table.filter(~F.col(column).eqNullSafe(F.lit(engagement_id))).write.mode("overwrite").parquet(target)
-        swap_location(spark, qualified, target)
+        partition_by = partition_columns(spark, qualified)
+        write_parquet(table.filter(~F.col(column).eqNullSafe(F.lit(engagement_id))), target, partition_by=partition_by)
+        swap_location(spark, qualified, target, partition_by)
         after = spark.table(qualified).count()
         out.append((name, it["hierarchy_id"], "purged", before, after))
     return spark.createDataFrame(

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tallyspark.operators import changes as chg
 from tallyspark.operators import layout
 from tallyspark.session import read_table, table_path, work_path
-from tallyspark.sinks.catalog import ensure_database, register_table, swap_location
+from tallyspark.sinks.catalog import ensure_database, partition_columns, register_table, swap_location
+from tallyspark.sinks.files import write_parquet
 from tallyspark.sources.files import list_entries, path_exists
 
 TABLE = "balance_snapshots"
@@ -97,10 +98,11 @@ def apply_balance_changes(
 ) -> DataFrame:
     """Keep a current balances table in step by applying the change feed.
 
-    State lives under ``state_dir``: the feed (written once, partitioned by
-    version), one folder per applied state of the current table, and an
-    append-only bookmark of applied versions. All versions after the
-    bookmark are applied in one pass (each key takes its latest event), the
+    State lives under ``state_dir``: one folder per applied state of the
+    current table, and an append-only bookmark of applied versions. The
+    changes of all versions after the bookmark, also those that landed since
+    the last run, are derived and applied in one pass (each key takes its
+    latest event), the
     new table is written and then the bookmark recorded, so a rerun after a
     stop resumes after the last bookmarked version and applies none twice.
     Returns the current table.
@@ -109,11 +111,6 @@ def apply_balance_changes(
     snaps = _snapshots(spark, data_dir)
     cols = [c for c in snaps.columns if c != "version"]
     marks = f"{state_dir}/bookmark"
-    feed_path = f"{state_dir}/feed"
-    if not path_exists(spark, f"{feed_path}/_SUCCESS"):
-        chg.change_feed(snaps, KEYS, COMPARED, versions_of(snaps)).write.mode("overwrite").partitionBy(
-            "_commit_version"
-        ).parquet(feed_path)
     applied = (
         [r[0] for r in spark.read.parquet(marks).select("version").collect()] if path_exists(spark, marks) else []
     )
@@ -128,7 +125,7 @@ def apply_balance_changes(
     pending = [x for x in versions_of(snaps) if x > last]
     if pending:
         # all pending versions in one pass: each key takes its latest event
-        feed = spark.read.parquet(feed_path).filter(F.col("_commit_version") > last)
+        feed = chg.change_feed(snaps.filter(F.col("version") >= last), KEYS, COMPARED, [last, *pending])
         cur = spark.read.parquet(f"{state_dir}/current/version_{last}")
         target = max(pending)
         chg.apply_change_batches(cur, feed, KEYS).select(*cols).write.mode("overwrite").parquet(
@@ -214,12 +211,7 @@ def compact_table(spark: SparkSession, table: str, partition_by: list[str] | Non
     location = _table_location(spark, table)
     target = target or work_path(spark, "compacted")
     layout.compact(spark.table(table), target, layout.stored_bytes(spark, location), partition_by)
-    if partition_by:
-        spark.sql(f"DROP TABLE {table}")
-        spark.catalog.createTable(table, path=target, source="parquet")
-        spark.catalog.recoverPartitions(table)
-    else:
-        swap_location(spark, table, target)
+    swap_location(spark, table, target, partition_by)
     return target
 
 
@@ -240,8 +232,9 @@ def replace_in_table(spark: SparkSession, table: str, new_rows: DataFrame, predi
     the write, so nothing is swapped.
     """
     target = target or work_path(spark, "replaced")
-    chg.replace_where(spark.table(table), new_rows, predicate).write.mode("overwrite").parquet(target)
-    swap_location(spark, table, target)
+    layout_columns = partition_columns(spark, table)
+    write_parquet(chg.replace_where(spark.table(table), new_rows, predicate), target, partition_by=layout_columns)
+    swap_location(spark, table, target, layout_columns)
     return target
 
 

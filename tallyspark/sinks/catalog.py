@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,16 +89,40 @@ def register_folder(spark: SparkSession, folder: str, database: str) -> list[str
     return names
 
 
-def swap_location(spark: SparkSession, table: str, new_location: str) -> None:
-    """Point a catalog table at a newly written location.
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """Names of the columns that a catalog table is partitioned by."""
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def swap_location(spark: SparkSession, table: str, new_location: str, partition_by: list[str] | None = None) -> None:
+    """Point a catalog table at a newly written location, partitioned there by ``partition_by``.
 
     Rewrites (compaction, clustering, selective replacement) write a complete
     new copy first and swap it in afterwards, so readers never see a half
     written table. The previous files are left for the owner to retire.
+
+    The partitions of a partitioned table are registered one by one and would
+    go on pointing at the old files. Such a table is therefore registered anew,
+    with its declared column types, under another name, and the two trade names
+    once the new one is complete. The former entry goes if its files are its
+    owner's; that of a managed table stays, since its files would go with it.
     """
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
-    _recover(spark, table)
-    spark.catalog.refreshTable(table)
+    partition_by = partition_by or []
+    if not partition_by and not partition_columns(spark, table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
+        spark.catalog.refreshTable(table)
+        return
+    suffix = uuid.uuid4().hex[:8]
+    fresh, former = f"{table}_next_{suffix}", f"{table}_former_{suffix}"
+    columns = ", ".join(f"{_q(f.name)} {f.dataType.simpleString()}" for f in spark.table(table).schema)
+    partitioned = f"PARTITIONED BY ({', '.join(map(_q, partition_by))})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {fresh} ({columns}) USING parquet {partitioned} LOCATION '{new_location}'")
+    _recover(spark, fresh)
+    managed = spark.catalog.getTable(table).tableType == "MANAGED"
+    spark.sql(f"ALTER TABLE {table} RENAME TO {former}")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
+    if not managed:
+        spark.sql(f"DROP TABLE {former}")
 
 
 def _recover(spark: SparkSession, table: str) -> None:
@@ -110,6 +136,7 @@ __all__ = [
     "Entry",
     "append_report",
     "ensure_database",
+    "partition_columns",
     "register_folder",
     "register_table",
     "report_table_name",

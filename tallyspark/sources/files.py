@@ -239,12 +239,15 @@ def load_succeeded(
     """Rows of every extraction recorded with status exactly ``status``, read in one scan.
 
     The paths ``<root>/<engagement_id>/<file_name>`` of engagements with such
-    an extraction are built with Spark, the existing ones read together, and
-    rows kept whose (engagement_id, extraction_id) qualifies, repeats kept.
+    an extraction are built with Spark and read together; a missing file is an
+    error. Rows stay whose (engagement_id, extraction_id) qualifies, repeats
+    kept.
     Only the path list reaches the driver.
     """
     paths = [r["path"] for r in succeeded_paths(manifest, root, file_name, status).collect()]
-    paths = sorted(p for p in paths if path_exists(spark, p))
+    missing = [p for p in paths if not path_exists(spark, p)]
+    if missing:
+        raise FileNotFoundError(f"{len(missing)} extraction files are recorded as {status} but missing, such as {missing[0]}")
     good = manifest.filter(F.col("status") == status).select("engagement_id", "extraction_id").distinct()
     if not paths:
         raise FileNotFoundError(f"no extraction files under {root}")

@@ -58,15 +58,14 @@ def test_job_matches_sql_on_odd_tables(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
 
 
-def test_number_rows_splits_hot_groups(spark, mid_dir):
+def test_number_rows_with_chosen_order(spark, mid_dir):
     from pyspark.sql import functions as F
 
     from tallyspark.operators import groups
     from tallyspark.session import read_table
 
     df = read_table(spark, mid_dir, "journal_staged")
-    # a threshold of one row sends every repeated group through the hot-group path
     out = groups.number_rows(
-        df, ["engagement_id", "document_number"], [F.col("line_item"), F.col("line_id"), F.col("loaded_at")], "rn", hot_rows=1
+        df, ["engagement_id", "document_number"], [F.col("line_item"), F.col("line_id"), F.col("loaded_at")], "rn"
     ).select("line_id", "engagement_id", "document_number", "line_item", "rn")
     assert_same_rows(out, mid_dir, led.NUMBER_ROWS_SQL)
