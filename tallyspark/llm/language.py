@@ -31,12 +31,18 @@ PRIOR_ROWS = 10.0
 _UNSEEN = re.compile(r"<!--.*?-->|<(script|style|head)\b.*?</\1\s*>|<[^>]*>", re.DOTALL | re.IGNORECASE)
 
 
+# Digits, signs and white space belong to no language; they only mark where words end.
+_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 0x20 for b in range(256))
+_BLANK = 0x202020
+
+
 def trigrams(text: str) -> np.ndarray:
-    """Bucket of every byte triplet of the lower-case text."""
-    data = np.frombuffer(text.lower().encode(), dtype=np.uint8).astype(np.uint32)
+    """Bucket of every byte triplet of the lower-case text that holds a letter."""
+    data = np.frombuffer(text.lower().encode().translate(_LETTERS), dtype=np.uint8).astype(np.uint32)
     if len(data) < 3:
         return np.empty(0, dtype=np.uint32)
-    return (data[:-2] | data[1:-1] << np.uint32(8) | data[2:] << np.uint32(16)) * np.uint32(2654435761) >> np.uint32(18)
+    triplets = data[:-2] | data[1:-1] << np.uint32(8) | data[2:] << np.uint32(16)
+    return triplets[triplets != _BLANK] * np.uint32(2654435761) >> np.uint32(18)
 
 
 @dataclass
