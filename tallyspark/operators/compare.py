@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -311,6 +311,12 @@ def _unpivot(df: DataFrame, ids: list[str], columns: list[str]) -> DataFrame:
     )
 
 
+def _uneven_values(g: DataFrame, ns: str, nd: str, columns: list[str], raw: set[str]) -> DataFrame:
+    """Column values, as text, of the grouped rows that one side holds more often than the other."""
+    uneven = g.filter(F.col(ns) != F.col(nd))
+    return _unpivot(uneven.select(ns, nd, *as_text(g, columns, raw)), [ns, nd], columns)
+
+
 def _finish_columns(spark: SparkSession, summary: DataFrame, columns: list[str]) -> DataFrame:
     """Left-join the per-column sums to the full column list (in order)."""
     order = spark.createDataFrame(
@@ -333,20 +339,69 @@ def compare_columns(spark: SparkSession, src: DataFrame, dst: DataFrame, exclude
 
     One row per non-excluded destination column: ``column_name``,
     ``only_in_source``, ``only_in_dest``, ``column_match``. Values swapped
-    between rows still match. One scan per side and one shuffle on
-    ``(column, value)`` whatever the number of columns; two empty tables give
-    every column as matching with zero counts.
+    between rows still match. Rows that both sides hold equally often add the
+    same to both counts of each value, so they are cancelled as whole rows and
+    only the others are taken apart into values. Two empty tables give every
+    column as matching with zero counts.
     """
     cols = _compared_columns(src, dst, exclude)
     if not cols:
         return spark.createDataFrame(
             [], "column_name string, only_in_source bigint, only_in_dest bigint, column_match boolean"
         )
-    u, ns, nd, _ = signed_union(src, dst, cols, raw_ok=False)
-    summary = _value_summary(_unpivot(u, [ns, nd], cols), ns, nd)
+    g, ns, nd, raw = row_counts(src, dst, cols)
+    summary = _value_summary(_uneven_values(g, ns, nd, cols, raw), ns, nd)
     return _finish_columns(spark, summary, cols).orderBy("column_pos").drop("column_pos")
 
 
+def keyed_differences(src: DataFrame, dst: DataFrame, key: str, exclude: Iterable[str] = ()) -> DataFrame:
+    """Which columns changed for each key, and the values on both sides.
+
+    Columns: the key, ``column_name``, ``change``, ``source_values``,
+    ``destination_values``, ``source_rows`` and ``destination_rows``. A key may
+    have several rows on a side; its values of a column are then the distinct
+    ones, sorted, NULL first. ``change`` is 'changed' for each column whose
+    values differ. Keys on one side only give one row 'source_only' or
+    'destination_only', and keys that differ only in their number of rows one
+    row 'copies'. Both sides are grouped together in one shuffle on the key.
+    """
+    cols = [c for c in _compared_columns(src, dst, exclude) if c != key]
+    u, ns, nd, _ = signed_union(src, dst, [key, *cols], raw_ok=False)
+
+    def values(column: str, side: str) -> Column:
+        found = F.collect_set(F.when(F.col(side) == 1, F.struct(qcol(column).alias("v"))))
+        return F.transform(F.sort_array(found), lambda x: x["v"])
+
+    sides = [F.struct(F.lit(c).alias("name"), values(c, ns).alias("source"), values(c, nd).alias("dest")) for c in cols]
+    g = u.groupBy(qcol(key)).agg(
+        F.sum(ns).alias("source_rows"), F.sum(nd).alias("destination_rows"), F.array(*sides).alias("columns")
+    )
+    changed = F.transform(
+        F.filter("columns", lambda c: ~c["source"].eqNullSafe(c["dest"])),
+        lambda c: F.struct(
+            c["name"].alias("column_name"), F.lit("changed").alias("change"),
+            c["source"].alias("source_values"), c["dest"].alias("destination_values"),
+        ),
+    )
+    nothing = F.lit(None)
+
+    def whole(change: str) -> Column:
+        row = [nothing.cast("string").alias("column_name"), F.lit(change).alias("change")]
+        lists = [nothing.cast("array<string>").alias(c) for c in ("source_values", "destination_values")]
+        return F.array(F.struct(*row, *lists))
+
+    events = (
+        F.when(F.col("destination_rows") == 0, whole("source_only"))
+        .when(F.col("source_rows") == 0, whole("destination_only"))
+        .when((F.size(changed) == 0) & (F.col("source_rows") != F.col("destination_rows")), whole("copies"))
+        .otherwise(changed)
+    )
+    key_type = src.schema[key].dataType
+    return g.select(qcol(key).cast(key_type).alias(key), F.explode(events).alias("e"), "source_rows", "destination_rows").select(
+        qcol(key), "e.*", "source_rows", "destination_rows"
+    )
+
+
 # --------------------------------------------------------------------------
 # the report row
 
@@ -444,8 +499,11 @@ def _data_verdicts(spark, src, dst, exclusions, strict, exclude_from_rows) -> tu
     )
     parts = rows
     if col_cols:
-        texts = g.select(F.col(ns), F.col(nd), *as_text(g, col_cols, raw))
-        cols = _value_summary(_unpivot(texts, [ns, nd], col_cols), ns, nd).select(
+        rest = g
+        if col_cols != row_cols:
+            # a column left out of the comparison may differ in every row; without it most rows are equal again
+            rest = g.groupBy([qcol(c) for c in col_cols]).agg(F.sum(ns).alias(ns), F.sum(nd).alias(nd))
+        cols = _value_summary(_uneven_values(rest, ns, nd, col_cols, raw), ns, nd).select(
             "column_name", "only_in_source", "only_in_dest", F.lit(None).cast("long").alias("distinct_source_missing")
         )
         parts = rows.unionByName(cols)

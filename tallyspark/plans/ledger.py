@@ -257,7 +257,7 @@ def ingest_journal_extract(spark: SparkSession, data_dir: str, target: str | Non
     staged, quarantine = led.ingest_lines(read_delivered_lines(spark, data_dir), _files(spark, data_dir))
     led.write_staged(staged, f"{target}/journal")
     quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
-    out = spark.read.parquet(f"{target}/journal")
+    out = spark.read.schema(staged.schema).parquet(f"{target}/journal")
     return out.select(*staged.columns)
 
 

@@ -225,3 +225,40 @@ SELECT '{REPORT_TABLE_NAME}' AS table_name, column_name,
   (SELECT string_agg(column_name, ',' ORDER BY column_name) FROM c WHERE column_name <> '') AS columns
 FROM c WHERE column_name <> ''
 """
+
+
+def journal_line_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per journal line, the columns that the migration changed and their values in both layers."""
+    return cmp.keyed_differences(*_layers(spark, data_dir), "line_id", exclude=EXCLUDED)
+
+
+_LINE_COLUMNS = [
+    "engagement_id", "extraction_id", "company_code", "document_number", "line_item", "gl_account", "posting_date",
+    "entry_time", "amount", "dc_indicator", "currency", "entered_by", "description",
+]
+_LINE_VALUES = " UNION ALL ".join(
+    f"SELECT line_id, '{c}' AS column_name, {side} AS side, trim({c}::VARCHAR, ' ') AS v FROM {table}"
+    for side, table in ((0, SOURCE_TABLE), (1, DEST_TABLE))
+    for c in _LINE_COLUMNS
+)
+LINE_DIFFERENCES_SQL = f"""
+WITH n AS (
+  SELECT line_id, count(*) FILTER (side = 0) AS source_rows, count(*) FILTER (side = 1) AS destination_rows
+  FROM (SELECT line_id, 0 AS side FROM {SOURCE_TABLE} UNION ALL SELECT line_id, 1 FROM {DEST_TABLE}) GROUP BY line_id
+), v AS (
+  SELECT line_id, column_name,
+    list_sort(list(DISTINCT [v]) FILTER (side = 0), 'ASC', 'NULLS FIRST') AS s,
+    list_sort(list(DISTINCT [v]) FILTER (side = 1), 'ASC', 'NULLS FIRST') AS d
+  FROM ({_LINE_VALUES}) GROUP BY line_id, column_name
+), changed AS (
+  SELECT line_id, column_name, flatten(s) AS source_values, flatten(d) AS destination_values
+  FROM v JOIN n USING (line_id) WHERE s IS DISTINCT FROM d AND source_rows > 0 AND destination_rows > 0
+)
+SELECT line_id, column_name, 'changed' AS change, list_sort(source_values, 'ASC', 'NULLS FIRST') AS source_values,
+  list_sort(destination_values, 'ASC', 'NULLS FIRST') AS destination_values, source_rows, destination_rows
+FROM changed JOIN n USING (line_id)
+UNION ALL
+SELECT line_id, NULL, CASE WHEN destination_rows = 0 THEN 'source_only' WHEN source_rows = 0 THEN 'destination_only' ELSE 'copies' END,
+  NULL, NULL, source_rows, destination_rows
+FROM n WHERE source_rows <> destination_rows AND line_id NOT IN (SELECT line_id FROM changed)
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallyspark.operators import compare as cmp
+from tallyspark.operators import compare
 from tallyspark.plans import recon
 from tests.helpers import assert_same_rows
 
@@ -14,6 +15,7 @@ CASES = [
     (recon.compare_journal_types, recon.COMPARE_TYPES_SQL),
     (recon.compare_journal_rows, recon.COMPARE_ROWS_SQL),
     (recon.journal_row_differences, recon.ROW_DIFFERENCES_SQL),
+    (recon.journal_line_differences, recon.LINE_DIFFERENCES_SQL),
     (recon.compare_journal_columns, recon.COMPARE_COLUMNS_SQL),
     (recon.normalized_journal, recon.NORMALIZED_JOURNAL_SQL),
     (recon.journal_exclusions, recon.JOURNAL_EXCLUSIONS_SQL),
@@ -201,3 +203,10 @@ def test_folder_compare_reads_text_tables_with_headers(spark, scratch_dir):
     rows = {r["TableName"]: r for r in compare_folders(spark, src, dst, [], "now").collect()}
     assert rows["rates.csv"]["SourceCount"] == "2" and rows["rates.csv"]["DataMatch"] == "Yes"
     assert rows["users.txt"]["SourceCount"] == "2" and rows["users.txt"]["DataMatchingColumns"] == "user,name"
+
+
+def test_equal_layers_send_no_rows_to_the_value_comparison(spark, mid_dir):
+    layer = spark.read.parquet(f"{mid_dir}/journal_staged.parquet")
+    columns = [c for c in layer.columns if c != "loaded_at"]
+    g, ns, nd, raw = compare.row_counts(layer, layer, columns)
+    assert compare._uneven_values(g, ns, nd, columns, raw).isEmpty()
