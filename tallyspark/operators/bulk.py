@@ -21,6 +21,7 @@ from tallyspark.operators.compare import (
     report_values,
     table_pairs,
 )
+from tallyspark.sinks.catalog import append_report
 from tallyspark.sources.files import list_entries, read_table
 
 
@@ -60,6 +61,18 @@ def compare_folders(
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def record_folder_comparison(
+    spark: SparkSession, source_root: str, dest_root: str, prefix: str, layer: str, database: str | None = None, **options
+) -> DataFrame:
+    """Compare two folders and append all report rows to the layer's report table in one write.
+
+    ``options`` are those of :func:`compare_folders`. Returns the appended rows.
+    """
+    rows = compare_folders(spark, source_root, dest_root, **options)
+    append_report(spark, rows, prefix, layer, database)
+    return rows
+
+
 def folder_pairs(spark: SparkSession, source_root: str, dest_root: str) -> DataFrame:
     """Entries of two folders paired by name, with the side(s) holding each."""
     return table_pairs(

@@ -14,6 +14,9 @@ with ``raise_error``, so the check costs no extra pass over the data.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,32 +77,41 @@ def change_feed(
     cols = [c for c in snapshots.columns if c != version_col]
     if len(versions) < 2:
         return _empty_feed(snapshots, cols)
-    succ = {versions[i]: versions[i + 1] for i in range(len(versions) - 1)}
     carried = [c for c in cols if c not in keys and c not in compare]
-    rows = unique_rows(snapshots, keys, group_by=[version_col], what="key in one version", ignore=carried)
-    spark = snapshots.sparkSession
-    nxt = spark.createDataFrame(list(succ.items()), f"__v int, __next int")
-    old = rows.join(small_side(nxt), rows[version_col] == nxt["__v"], "inner").select(
-        *[qcol(c) for c in cols], F.col("__next").alias("__cv")
-    )
-    new = rows.filter(qcol(version_col).isin(list(succ.values()))).select(
-        *[qcol(c) for c in cols], qcol(version_col).alias("__cv")
+    values = [c for c in cols if c not in keys and c not in carried]
+    # every row is the new one of its own version and the old one of the next, so one scan and one shuffle see both
+    following = F.create_map(*[F.lit(v) for pair in zip(versions, versions[1:]) for v in pair])
+    v = qcol(version_col)
+    roles = F.array_compact(
+        F.array(
+            F.when(v.isin(versions[1:]), F.struct(v.cast("int").alias("version"), F.lit(True).alias("is_new"))),
+            F.when(v.isin(versions[:-1]), F.struct(F.element_at(following, v).cast("int").alias("version"), F.lit(False).alias("is_new"))),
+        )
     )
-    o = old.select(*[qcol(c).alias("o_" + c) for c in cols], F.col("__cv").alias("o_cv"))
-    n = new.select(*[qcol(c).alias("n_" + c) for c in cols], F.col("__cv").alias("n_cv"))
-    cond = (o["o_cv"] == n["n_cv"])
-    for k in keys:
-        cond = cond & o["o_" + k].eqNullSafe(n["n_" + k])
-    j = o.join(n, cond, "full")
-    old_row = F.struct(*[F.col("o_" + c).alias(c) for c in cols])
-    new_row = F.struct(*[F.col("n_" + c).alias(c) for c in cols])
-    has_old = F.col("o_cv").isNotNull()
-    has_new = F.col("n_cv").isNotNull()
-    changed = None
-    for c in compare:
-        d = ~F.col("o_" + c).eqNullSafe(F.col("n_" + c))
-        changed = d if changed is None else changed | d
-    cv = F.coalesce(F.col("n_cv"), F.col("o_cv"))
+    rows = snapshots.select(*[qcol(c) for c in cols], F.explode(roles).alias("__role"))
+    row = F.struct(*[qcol(c) for c in values])
+
+    def side(name: str, is_new: bool) -> list[Column]:
+        mine = F.col("__role.is_new") == is_new
+        return [
+            F.min(F.when(mine, row)).alias(f"__{name}"),
+            F.max(F.when(mine, row)).alias(f"__{name}_other"),
+            F.struct(*[F.max(F.when(mine, qcol(c))).alias(c) for c in carried], F.lit(0).alias("__")).alias(f"__{name}_carried"),
+        ]
+
+    j = rows.groupBy(F.col("__role.version").alias("__cv"), *[qcol(k) for k in keys]).agg(*side("old", False), *side("new", True))
+    one_row = F.col("__old").eqNullSafe(F.col("__old_other")) & F.col("__new").eqNullSafe(F.col("__new_other"))
+    j = j.filter(F.when(one_row, F.lit(True)).otherwise(F.raise_error(F.lit("two different rows for one key in one version")).cast("boolean")))
+
+    def whole(name: str) -> Column:
+        parts = {c: qcol(c) for c in keys} | {c: F.col(f"__{name}")[c] for c in values}
+        parts |= {c: F.col(f"__{name}_carried")[c] for c in carried}
+        return F.struct(*[parts[c].alias(c) for c in cols])
+
+    old_row, new_row = whole("old"), whole("new")
+    has_old, has_new = F.col("__old").isNotNull(), F.col("__new").isNotNull()
+    changed = reduce(or_, [~F.col("__old")[c].eqNullSafe(F.col("__new")[c]) for c in compare])
+    cv = F.col("__cv")
 
     def entry(kind: str, row: Column) -> Column:
         return F.struct(F.lit(kind).alias("t"), row.alias("r"))

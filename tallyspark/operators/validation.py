@@ -38,11 +38,11 @@ STATUS_IDS = {"Succeeded": 2, "Failed": 3, "Skipped": 4, "Warning": 5}
 
 
 
-def _columns_named(names: str | None, columns: list[str]) -> list[str]:
-    """Extract columns named by a comma list of dictionary names (case and '_' ignored)."""
-    wanted = [name_key(n.strip()) for n in (names or "").split(",") if n.strip()]
+def _columns_named(names: str | None, columns: list[str]) -> tuple[list[str], list[str]]:
+    """Extract columns named by a comma list of dictionary names (case and '_' ignored), and the names without one."""
+    wanted = [n.strip() for n in (names or "").split(",") if n.strip()]
     by = {name_key(c): c for c in columns}
-    return [by[w] for w in wanted if w in by]
+    return [by[name_key(n)] for n in wanted if name_key(n) in by], [n for n in wanted if name_key(n) not in by]
 
 
 def routine_settings(params: DataFrame) -> dict[str, str | None]:
@@ -54,11 +54,14 @@ def routine_settings(params: DataFrame) -> dict[str, str | None]:
 def file_measures(lines: DataFrame, files: DataFrame, settings: dict[str, str | None]) -> DataFrame:
     """Violations of every measured routine per file, in long form.
 
-    Columns: ``file_id, routine_name, rows, violations, note``.
+    Columns: ``file_id, routine_name, rows, violations, note``. A routine
+    whose settings are absent has no violations count, since nothing was checked.
     """
     cols = lines.columns
-    mandatory = _columns_named(settings.get("CHECK_MANDATORY.COLUMNS"), cols)
-    key = _columns_named(settings.get("CHECK_DUPLICATES.KEY"), cols)
+    mandatory, absent = _columns_named(settings.get("CHECK_MANDATORY.COLUMNS"), cols)
+    key, no_key = _columns_named(settings.get("CHECK_DUPLICATES.KEY"), cols)
+    if no_key:
+        raise ValueError(f"the duplicate check's key names columns that the lines lack: {', '.join(no_key)}")
     lower = settings.get("CHECK_DATE_RANGE.LOWER_BOUND")
     upper = settings.get("CHECK_DATE_RANGE.UPPER_BOUND")
     allowed = [c.strip() for c in (settings.get("CHECK_CURRENCY.ALLOWED") or "").split(",") if c.strip()]
@@ -71,7 +74,7 @@ def file_measures(lines: DataFrame, files: DataFrame, settings: dict[str, str |
     def blank(c: str) -> Column:
         return qcol(c).isNull() | (F.trim(qcol(c).cast("string")) == "")
 
-    missing = F.lit(False)
+    missing = F.lit(bool(absent))  # a column that the extract lacks is missing in every row
     for c in mandatory:
         missing = missing | blank(c)
     typed = typed.withColumn("__posted", posted)
@@ -126,7 +129,7 @@ def file_measures(lines: DataFrame, files: DataFrame, settings: dict[str, str |
     gaps = F.coalesce(span - F.col("__months"), F.lit(0))
     count_off = F.abs(F.col("__declared") - F.col("distinct_lines"))
     measures = [
-        ("check_mandatory", F.col("check_mandatory"), F.lit(f"columns {','.join(mandatory)}")),
+        ("check_mandatory", F.col("check_mandatory"), F.lit(f"columns {','.join([*mandatory, *absent])}")),
         ("check_duplicates", F.coalesce(F.col("check_duplicates"), F.lit(0)), F.lit(f"key {','.join(key)}")),
         ("check_date_range", F.col("check_date_range"), F.lit(f"posting dates {lower} to {upper}")),
         ("check_numeric", F.col("check_numeric"), F.lit("amounts")),
@@ -140,9 +143,19 @@ def file_measures(lines: DataFrame, files: DataFrame, settings: dict[str, str |
         ),
         ("check_period_gaps", gaps, F.lit("months without lines")),
     ]
+    unset = {
+        "check_mandatory": not (mandatory or absent),
+        "check_duplicates": not key,
+        "check_date_range": not (lower or upper),
+        "check_currency": not allowed,
+    }
     long = F.array(
         *[
-            F.struct(F.lit(n).alias("routine_name"), v.cast("long").alias("violations"), note.alias("note"))
+            F.struct(
+                F.lit(n).alias("routine_name"),
+                (F.lit(None) if unset.get(n) else v).cast("long").alias("violations"),
+                (F.lit("no settings") if unset.get(n) else note).alias("note"),
+            )
             for n, v, note in measures
         ]
     )
@@ -167,8 +180,7 @@ def run_rules(
     """
     settings = routine_settings(params)
     measures = file_measures(lines, files, settings)
-    # files with at least one line are exactly those measured
-    loaded = files.join(measures.select("file_id").distinct(), "file_id", "left_semi").select(
+    loaded = files.join(lines.select("file_id").distinct(), "file_id", "left_semi").select(
         "file_id", "file_name", "file_type"
     )
     pairs = small_side(rules).join(loaded, "file_type", "inner")
@@ -184,14 +196,12 @@ def run_rules(
     )
     ids = F.create_map(*[x for k, v in STATUS_IDS.items() for x in (F.lit(k), F.lit(v))])
     comment = F.when(
-        F.col("violations").isNull(), F.concat(F.lit("no master data for "), F.col("routine_name"))
+        F.col("violations").isNull(), F.concat(F.lit("not checked: "), F.coalesce("note", F.lit("no data for this routine")))
     ).otherwise(
         F.concat(F.col("violations").cast("string"), F.lit(" of "), F.col("rows").cast("string"), F.lit(" rows; "), F.col("note"))
     )
     stamp = F.lit(run_time).cast("timestamp_ntz")
-    log_id = F.concat(
-        F.lit(f"{run_id}-"), F.substring(F.sha2(F.concat_ws("|", F.col("file_id"), F.col("validation_id")), 256), 1, 16)
-    )
+    log_id = F.concat(F.lit(f"{run_id}-"), F.sha2(F.concat_ws("|", F.col("file_id"), F.col("validation_id")), 256))
     return j.select(
         log_id.alias("log_id"),
         "file_id",

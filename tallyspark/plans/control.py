@@ -7,6 +7,8 @@ plain SQL over the same tables, for the tests.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -259,7 +261,8 @@ def run_validation_rules(
 
     now = _dt.datetime.now()
     run_time = run_time or now.strftime("%Y-%m-%d %H:%M:%S")
-    run_id = "RUN" + run_time.replace("-", "").replace(":", "").replace(" ", "")
+    # two runs may share a time, so the id has a part of its own
+    run_id = "RUN" + run_time.replace("-", "").replace(":", "").replace(" ", "") + "-" + uuid.uuid4().hex[:12]
     rules = ctl.select_rules(read_table(spark, data_dir, "validation_rules"), PROCESS_ID, ERP_SYSTEM_ID, LOADED_TYPES, FORCED_IDS)
     runs = read_table(spark, data_dir, "run_log")
     names = runs.groupBy("file_type").agg(F.min("table_name").alias("table_name"))

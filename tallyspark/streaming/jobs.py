@@ -11,7 +11,9 @@ again later and it resumes from the checkpoint.
 
 Late data is never dropped: no watermark discards rows, and exact
 de-duplication keeps the seen keys in the state store, which is partitioned
-by key across executors.
+by key across executors. Seen keys are never forgotten, so long-running
+streams should set ``spark.sql.streaming.stateStore.providerClass`` to the
+RocksDB provider, which keeps them on disk instead of in executor memory.
 """
 
 from __future__ import annotations
@@ -40,12 +42,17 @@ SELECT file_id, validation_id, log_id, status, start_time, end_time FROM (
 
 
 def file_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the rows of every file named ``<table>*.parquet`` landing in ``data_dir``."""
+    """A stream of the rows of one table, as its files land in ``data_dir``.
+
+    The table is ``<table>.parquet``, a file or a folder of part files, and
+    any numbered deliveries beside it, such as ``<table>_0007.parquet``. Other
+    tables whose names begin alike are not read.
+    """
     schema = spark.read.parquet(table_path(data_dir, table)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{table}{{,[-_.][0-9]*}}.parquet")
 
 
 def _run(query_writer, checkpoint: str) -> None:

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from tallyspark.functions.numbers import to_amount
 from tallyspark.functions.times import standardize_time
 from tallyspark.operators import groups, layout
+from tallyspark.operators.bulk import record_folder_comparison
 from tallyspark.operators.purge import purge_engagement
+from tallyspark.operators.validation import file_measures
 from tallyspark.plans import balances
+from tallyspark.plans.control import run_validation_rules
 from tallyspark.sinks import catalog
 from tallyspark.sources.files import load_succeeded
+from tallyspark.streaming.jobs import latest_run_status
 
 
 @pytest.mark.parametrize("adaptive", ["true", "false"])
@@ -98,3 +102,33 @@ def test_a_recorded_extraction_without_its_file_is_an_error(spark, scratch_dir):
     manifest = spark.createDataFrame([("E1", 1, "Succeeded")], "engagement_id string, extraction_id long, status string")
     with pytest.raises(FileNotFoundError):
         load_succeeded(spark, manifest, scratch_dir, "journal.parquet")
+
+
+def test_streams_read_their_own_table_as_file_or_folder(spark, small_dir, scratch_dir):
+    runs = spark.read.parquet(f"{small_dir}/run_log.parquet")
+    runs.repartition(3).write.parquet(f"{scratch_dir}/run_log.parquet")
+    runs.withColumn("log_id", F.lit("other table")).withColumn("start_time", F.lit("2099-01-01").cast("timestamp_ntz")).write.parquet(
+        f"{scratch_dir}/run_log_archive.parquet"
+    )
+    folder, single = (sorted(map(str, latest_run_status(spark, d).collect())) for d in (scratch_dir, small_dir))
+    assert folder == single
+
+
+def test_checks_without_settings_are_skipped_and_absent_columns_fail(spark, mid_dir):
+    lines, files = (spark.read.parquet(f"{mid_dir}/{t}.parquet") for t in ("journal_lines", "input_files"))
+    found = file_measures(lines, files, {"CHECK_MANDATORY.COLUMNS": "amount,cost_center"}).collect()
+    unset = {r.routine_name for r in found if r.violations is None}
+    assert unset == {"check_duplicates", "check_date_range", "check_currency"}
+    assert all(r.violations == r.rows for r in found if r.routine_name == "check_mandatory")
+
+
+def test_runs_at_one_time_keep_their_results_apart(spark, small_dir, scratch_dir):
+    sizes = {run_validation_rules(spark, small_dir, "2027-01-09 10:00:00", f"{scratch_dir}/log").count() for _ in range(2)}
+    assert len(sizes) == 1
+
+
+def test_folder_report_is_stored(spark, small_dir, scratch_dir):
+    for side in ("a", "b"):
+        spark.range(3).write.parquet(f"{scratch_dir}/{side}/t.parquet")
+    rows = record_folder_comparison(spark, f"{scratch_dir}/a", f"{scratch_dir}/b", "x", "y", "stored_reports")
+    assert rows.count() == spark.table("stored_reports.tbl_x_y").count() == 1
