@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyspark.functions.text import qcol
 from tallyspark.session import work_path
-from tallyspark.sources.files import CSV_NULL, _fs, csv_options, read_csv
+from tallyspark.sources.files import CSV_NULL, _fs, csv_options, extension, read_csv
 
 
 def write_csv(
@@ -179,3 +179,19 @@ def materialize(df: DataFrame, schema_name: str, table_name: str, target_path: s
     out = spark.read.parquet(target)
     out.createOrReplaceTempView(f"{schema_name}_{table_name}")
     return out
+
+
+def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a table in the format that the target's extension names, in any case.
+
+    ``.parquet`` is Parquet; ``.csv`` and ``.txt`` are text in the library's
+    lossless CSV dialect; ``.orc`` and ``.json`` are what they say. A missing
+    or unknown extension is an error, and nothing is written.
+    """
+    ext = extension(path)
+    if ext in ("csv", "txt"):
+        write_csv(df, path, mode=mode)
+    elif ext in ("parquet", "orc", "json"):
+        df.write.mode(mode).format(ext).save(path)
+    else:
+        raise ValueError(f"unsupported file extension: {path}")

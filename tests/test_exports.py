@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tallyspark.plans import exports as ex
+from tallyspark.sinks.files import write_table
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -15,6 +16,7 @@ CASES = [
     (ex.export_rules_text, ex.RULES_TEXT_SQL),
     (ex.materialize_hot_engagement, ex.HOT_ENGAGEMENT_SQL),
     (ex.export_staged_parquet, ex.STAGED_SQL),
+    (ex.export_run_log_by_extension, ex.RUN_LOG_BY_EXTENSION_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -58,3 +60,10 @@ def test_csv_single_part(spark, scratch_dir):
     parts = [f for f in os.listdir(target) if f.startswith("part-")]
     assert len(parts) == 1
     assert read_csv(spark, target, schema=df.schema).count() == 50
+
+
+def test_unknown_extension_is_refused(spark, scratch_dir):
+    for name in ("runs", "runs.docx"):
+        with pytest.raises(ValueError):
+            write_table(spark.range(1), f"{scratch_dir}/{name}")
+        assert not os.path.exists(f"{scratch_dir}/{name}")
