@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from tallyspark.operators import compare as cmp
-from tallyspark.operators import compare
 from tallyspark.plans import recon
 from tests.helpers import assert_same_rows
 
@@ -208,5 +207,5 @@ def test_folder_compare_reads_text_tables_with_headers(spark, scratch_dir):
 def test_equal_layers_send_no_rows_to_the_value_comparison(spark, mid_dir):
     layer = spark.read.parquet(f"{mid_dir}/journal_staged.parquet")
     columns = [c for c in layer.columns if c != "loaded_at"]
-    g, ns, nd, raw = compare.row_counts(layer, layer, columns)
-    assert compare._uneven_values(g, ns, nd, columns, raw).isEmpty()
+    g, ns, nd, raw = cmp.row_counts(layer, layer, columns)
+    assert cmp._uneven_values(g, ns, nd, columns, raw).isEmpty()
