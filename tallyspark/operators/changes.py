@@ -17,12 +17,13 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.joins import small_side
 from tallyspark.functions.text import qcol
 
+
 def unique_rows(
     df: DataFrame,
     keys: list[str],
@@ -135,6 +136,38 @@ def _empty_feed(snapshots: DataFrame, cols: list[str]) -> DataFrame:
     ).limit(0)
 
 
+def state_spans(snapshots: DataFrame, keys: list[str], state: list[str], versions: list[int], version_col: str = "version") -> DataFrame:
+    """The history of every key: one row per longest run of versions that hold it in one state.
+
+    ``versions`` lists the versions present. Columns: the keys, the ``state``
+    columns, ``valid_from`` and ``valid_to``, which is NULL for a run that
+    reaches the latest version. Two states of one key in one version are an
+    error. The rows are shuffled once, on the key; a key brings at most one row
+    per version to its window.
+    """
+    versions = sorted(set(versions))
+    if not versions:
+        spans = snapshots.select(*map(qcol, keys + state), qcol(version_col).alias("valid_from"), qcol(version_col).alias("valid_to"))
+        return spans.limit(0)
+    rows = snapshots.select(*map(qcol, keys + state), qcol(version_col)).repartition(*map(qcol, keys))
+    rows = unique_rows(rows, keys, [version_col], what="key in one version")
+    place = F.array_position(F.array(*map(F.lit, versions)), qcol(version_col))
+    row = F.struct(*map(qcol, state))
+    in_order = Window.partitionBy(*map(qcol, keys)).orderBy(qcol(version_col))
+    goes_on = (F.lag("__place").over(in_order) == F.col("__place") - 1) & F.lag("__state").over(in_order).eqNullSafe(F.col("__state"))
+    begins = F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1)
+    runs = rows.withColumns({"__place": place, "__state": row}).withColumn("__begins", begins)
+    spans = (
+        runs.withColumn("__run", F.sum("__begins").over(in_order))
+        .groupBy(*map(qcol, keys), "__run")
+        .agg(F.first("__state").alias("__state"), F.min(qcol(version_col)).alias("valid_from"), F.max(qcol(version_col)).alias("__last"))
+    )
+    return spans.select(
+        *map(qcol, keys), *[F.col("__state")[c].alias(c) for c in state], "valid_from",
+        F.when(F.col("__last") < versions[-1], F.col("__last")).alias("valid_to"),
+    )
+
+
 def incremental_changes(
     feed: DataFrame,
     bookmarks: DataFrame,
@@ -210,20 +243,21 @@ def merge_update(target: DataFrame, source: DataFrame, keys: list[str], set_colu
 
     Keys match by plain equality (a NULL key never matches). A matched row
     takes the source values even when they are NULL. A target key matching two
-    different source rows raises inside the plan.
+    source rows that differ in any column raises inside the plan; source keys
+    that no target row has may repeat.
     """
-    src_rows = unique_rows(source.select(*[qcol(c) for c in keys + set_columns]).distinct(), keys, what="key in the merge source")
-    s = src_rows.select(*[qcol(k).alias("__s_" + k) for k in keys], *[qcol(c).alias("__s_" + c) for c in set_columns], F.lit(True).alias("__matched"))
+    row = F.struct(*[qcol(c) for c in source.columns])
+    s = source.groupBy(*[qcol(k).alias("__s_" + k) for k in keys]).agg(F.min(row).alias("__row"), F.max(row).alias("__other"))
     cond = None
     for k in keys:
         c = qcol(k) == F.col("__s_" + k)
         cond = c if cond is None else cond & c
-    j = target.join(s, cond, "left")
-    out = [
-        F.when(F.col("__matched").isNotNull(), F.col("__s_" + c)).otherwise(qcol(c)).alias(c) if c in set_columns else qcol(c)
-        for c in target.columns
-    ]
-    return j.select(*out)
+    matched = F.col("__row").isNotNull()
+    conflict = F.raise_error(F.lit("two different rows for one key in the merge source")).cast("boolean")
+    j = target.join(s, cond, "left").filter(F.when(F.col("__row").eqNullSafe(F.col("__other")), F.lit(True)).otherwise(conflict))
+    return j.select(
+        *[F.when(matched, F.col("__row")[c]).otherwise(qcol(c)).alias(c) if c in set_columns else qcol(c) for c in target.columns]
+    )
 
 
 def replace_where(old: DataFrame, new: DataFrame, predicate: Column) -> DataFrame:

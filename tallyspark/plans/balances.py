@@ -69,6 +69,22 @@ SELECT {", ".join("n." + c for c in _FEED_COLS.split(", "))}, 'update_postimage'
   FROM o JOIN n ON o.cv = n.cv AND {_KEY_JOIN} WHERE {_CHANGED}
 """
 
+
+def balance_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots as a history: one row per span of versions in which a balance stood unchanged."""
+    snaps = _snapshots(spark, data_dir)
+    return chg.state_spans(snaps, KEYS, COMPARED, versions_of(snaps))
+
+
+BALANCE_SPANS_SQL = f"""
+WITH places AS (SELECT version, row_number() OVER (ORDER BY version) AS place FROM (SELECT DISTINCT version FROM {TABLE})),
+states AS (SELECT DISTINCT version, place, {", ".join(KEYS + COMPARED)} FROM {TABLE} JOIN places USING (version)),
+runs AS (SELECT *, place - row_number() OVER (PARTITION BY {", ".join(KEYS + COMPARED)} ORDER BY version) AS run FROM states)
+SELECT {", ".join(KEYS + COMPARED)}, min(version) AS valid_from,
+  nullif(max(version), (SELECT max(version) FROM {TABLE})) AS valid_to
+FROM runs GROUP BY {", ".join(KEYS + COMPARED)}, run
+"""
+
 BOOKMARK_MIN = 2
 BOOKMARK_MAX = 5
 ENGAGEMENT = "ENG-FF00A7"
@@ -76,7 +92,8 @@ ENGAGEMENT = "ENG-FF00A7"
 
 def balance_incremental_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance changes after bookmark version 2 up to 5 for one engagement's extractions."""
-    feed = balance_change_feed(spark, data_dir)
+    snaps = _snapshots(spark, data_dir).filter(F.col("version").between(BOOKMARK_MIN, BOOKMARK_MAX))
+    feed = chg.change_feed(snaps, KEYS, COMPARED, versions_of(snaps))
     bookmarks = spark.createDataFrame(
         [(TABLE, BOOKMARK_MIN, BOOKMARK_MAX)], "table_name string, min_version_id bigint, max_version_id bigint"
     )

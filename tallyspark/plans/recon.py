@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import compare as cmp
+from tallyspark.operators import layers
 from tallyspark.session import read_table
 from tallyspark.sinks.catalog import append_report
 
@@ -262,3 +263,62 @@ SELECT line_id, NULL, CASE WHEN destination_rows = 0 THEN 'source_only' WHEN sou
   NULL, NULL, source_rows, destination_rows
 FROM n WHERE source_rows <> destination_rows AND line_id NOT IN (SELECT line_id FROM changed)
 """
+
+
+BALANCE_KEYS = ["version", "engagement_id", "company_code", "gl_account", "fiscal_year", "fiscal_period", "currency"]
+BALANCE_AMOUNTS = {
+    "debit_total": "debit_difference",
+    "credit_total": "credit_difference",
+    "closing_balance": "closing_difference",
+}
+
+
+def balance_layer_tieout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tie the migrated balances out against their source, with a tolerance of one cent."""
+    src, dst = (read_table(spark, data_dir, t) for t in ("balance_snapshots", "balance_migrated"))
+    return layers.amount_tieout(src, dst, BALANCE_KEYS, BALANCE_AMOUNTS)
+
+
+_TRIMMED = ", ".join(f"trim({k}, ' ') AS {k}" if k.endswith(("_id", "code", "account", "currency")) else k for k in BALANCE_KEYS)
+_SAME_BALANCE = " AND ".join(f"s.{k} IS NOT DISTINCT FROM d.{k}" for k in BALANCE_KEYS)
+_DIFFERENCES = {a: f"(d.{a}::DECIMAL(38,4) - s.{a}::DECIMAL(38,4))" for a in BALANCE_AMOUNTS}
+
+
+def _balance_side_sql(table: str) -> str:
+    values = ", ".join(f"min({a}) AS {a}" for a in BALANCE_AMOUNTS)
+    return f"""SELECT {", ".join(BALANCE_KEYS)}, {values}, count(*) AS n
+      FROM (SELECT DISTINCT {_TRIMMED}, {", ".join(BALANCE_AMOUNTS)} FROM {table}) GROUP BY {", ".join(BALANCE_KEYS)}"""
+
+
+BALANCE_LAYER_TIEOUT_SQL = f"""
+WITH s AS ({_balance_side_sql("balance_snapshots")}), d AS ({_balance_side_sql("balance_migrated")})
+SELECT {", ".join(f"CASE WHEN s.n IS NULL THEN d.{k} ELSE s.{k} END AS {k}" for k in BALANCE_KEYS)},
+  {", ".join(f"CASE WHEN s.n = 1 AND d.n = 1 THEN {x} END AS {BALANCE_AMOUNTS[a]}" for a, x in _DIFFERENCES.items())},
+  CASE WHEN d.n IS NULL THEN 'source_only' WHEN s.n IS NULL THEN 'destination_only'
+       WHEN s.n > 1 OR d.n > 1 THEN 'ambiguous'
+       WHEN {" AND ".join(f"{x} = 0" for x in _DIFFERENCES.values())} THEN 'equal'
+       WHEN {" AND ".join(f"abs({x}) <= 0.01" for x in _DIFFERENCES.values())} THEN 'within_tolerance'
+       ELSE 'changed' END AS status
+FROM s FULL OUTER JOIN d ON {_SAME_BALANCE}
+"""
+
+
+def renamed_journal_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each column of the source journal, the migrated column that holds its values."""
+    return layers.match_columns(*_layers(spark, data_dir))
+
+
+def _value_counts_sql(table: str) -> str:
+    columns = [*JOURNAL_COMPARED, "loaded_at"]
+    values = " UNION ALL ".join(f"SELECT '{c}' AS c, trim({c}::VARCHAR, ' ') AS v FROM {table}" for c in columns)
+    return f"SELECT c, v, count(*) AS n FROM ({values}) WHERE v IS NOT NULL GROUP BY c, v"
+
+
+RENAMED_COLUMNS_SQL = f"""
+WITH s AS ({_value_counts_sql(SOURCE_TABLE)}), d AS ({_value_counts_sql(DEST_TABLE)}),
+shared AS (SELECT s.c AS source_column, d.c AS destination_column, sum(least(s.n, d.n)) AS n FROM s JOIN d USING (v) GROUP BY ALL),
+best AS (SELECT * FROM shared QUALIFY row_number() OVER (PARTITION BY source_column ORDER BY n DESC, destination_column) = 1)
+SELECT names.c AS source_column, best.destination_column, coalesce(best.n, 0)::BIGINT AS shared_values,
+  coalesce((SELECT sum(n) FROM s WHERE s.c = names.c), 0)::BIGINT AS source_values
+FROM (SELECT unnest({[*JOURNAL_COMPARED, "loaded_at"]}) AS c) names LEFT JOIN best ON best.source_column = names.c
+"""

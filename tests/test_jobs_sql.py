@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from tallyspark.plans import balances as bal
 from tallyspark.plans import control as ctl
+from tallyspark.plans import deliveries as dlv
 from tallyspark.plans import ledger as led
+from tallyspark.plans import recon
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -44,6 +47,11 @@ CASES = [
     (ctl.purge_worklist, ctl.PURGE_WORKLIST_SQL),
     (ctl.dictionary_schema, ctl.DICTIONARY_SCHEMA_SQL),
     (ctl.file_column_mapping, ctl.MAPPED_COLUMNS_SQL),
+    (dlv.extraction_readiness, dlv.EXTRACTION_READINESS_SQL),
+    (dlv.master_data_exceptions, dlv.MASTER_DATA_EXCEPTIONS_SQL),
+    (bal.balance_spans, bal.BALANCE_SPANS_SQL),
+    (recon.balance_layer_tieout, recon.BALANCE_LAYER_TIEOUT_SQL),
+    (recon.renamed_journal_columns, recon.RENAMED_COLUMNS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
