@@ -21,3 +21,11 @@ def small_side(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataF
     join (and adaptive execution may still broadcast it from measured sizes).
     """
     return F.broadcast(df) if estimated_bytes(df) <= limit_bytes else df
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Estimated size of all tables that a frame reads (no job is run); sources of unknown size count as empty."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    unknown = int(df.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes())
+    return sum(size for size in sizes if size < unknown)

@@ -28,11 +28,25 @@ def fresh_name(base: str, taken: list[str] | set[str]) -> str:
     return name
 
 
-def _nested_text(c: Column, dtype: DataType) -> Column:
+def _holds_map(dtype: DataType) -> bool:
+    if isinstance(dtype, StructType):
+        return any(_holds_map(f.dataType) for f in dtype.fields)
+    return isinstance(dtype, MapType) or (isinstance(dtype, ArrayType) and _holds_map(dtype.elementType))
+
+
+def _sorted_maps(c: Column, dtype: DataType) -> Column:
+    """The value with every map in it, at any depth, as a sorted list of entries, so that equal maps render equally."""
     if isinstance(dtype, MapType):
-        # map entries are sorted so that equal maps render equally
-        return F.to_json(F.array_sort(F.map_entries(c)))
-    return F.to_json(c)
+        entries = F.transform(
+            F.map_entries(c),
+            lambda e: F.struct(_sorted_maps(e["key"], dtype.keyType).alias("key"), _sorted_maps(e["value"], dtype.valueType).alias("value")),
+        )
+        return F.array_sort(entries)
+    if not _holds_map(dtype):
+        return c
+    if isinstance(dtype, ArrayType):
+        return F.transform(c, lambda x: _sorted_maps(x, dtype.elementType))
+    return F.when(c.isNotNull(), F.struct(*[_sorted_maps(c.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields]))
 
 
 def compare_text(c: Column, dtype: DataType) -> Column:
@@ -43,7 +57,7 @@ def compare_text(c: Column, dtype: DataType) -> Column:
     NULL, so it differs from ''. Nested values render as JSON and binary as hex.
     """
     if isinstance(dtype, (ArrayType, MapType, StructType)):
-        text = _nested_text(c, dtype)
+        text = F.to_json(_sorted_maps(c, dtype))
     elif isinstance(dtype, BinaryType):
         text = F.hex(c)
     elif isinstance(dtype, StringType):

@@ -52,9 +52,9 @@ def compare_folders(
         try:
             src = read_table(spark, src_entries[name].path) if name in src_entries else None
             dst = read_table(spark, dst_entries[name].path) if name in dst_entries else None
-            return report_values(spark, src, dst, name, excl, run_time, strict, exclude_from_rows)
-        except Exception as e:  # the run continues past tables that fail to open
+        except Exception as e:  # the run continues past tables that fail to open; a failed comparison ends it
             return error_report_row(name, e, excl, run_time)
+        return report_values(spark, src, dst, name, excl, run_time, strict, exclude_from_rows)
 
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
         rows = list(pool.map(one, names))

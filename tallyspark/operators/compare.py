@@ -29,6 +29,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 from tallyspark.functions.joins import small_side
@@ -208,12 +209,13 @@ def keeps_raw(a: DataType, b: DataType) -> bool:
 
     True for equal types whose text form is one-to-one with the value: numbers
     other than floating point (where -0.0 and 0.0 group together but render
-    differently), decimals, dates, timestamps, booleans, binary. Text needs
-    trimming and nested values render as JSON, so those are compared as text.
+    differently), decimals, dates, timestamps without time zone, booleans,
+    binary. Text needs trimming, nested values render as JSON, and two instants
+    share one text in the hour when clocks go back, so those are compared as text.
     """
     if a != b:
         return False
-    return not isinstance(a, (StringType, FloatType, DoubleType, ArrayType, MapType, StructType))
+    return not isinstance(a, (StringType, FloatType, DoubleType, TimestampType, ArrayType, MapType, StructType))
 
 
 def _side_exprs(df: DataFrame, columns: list[str], raw: set[str]) -> list:

@@ -18,6 +18,7 @@ from tallyspark.functions.dates import CANDIDATE_PATTERNS, parse_date, parse_dat
 from tallyspark.functions.numbers import standardize_number, to_amount
 from tallyspark.functions.text import fresh_name, qcol
 from tallyspark.functions.times import standardize_time
+from tallyspark.sinks.files import write_tasks
 
 FILE_META = ["file_id", "date_format", "decimal_separator"]
 
@@ -95,7 +96,7 @@ def write_staged(staged: DataFrame, path: str, partitions: int | None = None) ->
     spans several tasks, while small engagements share one, so each task
     writes few partition folders and files stay large.
     """
-    n = partitions or int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or write_tasks(staged)
     (
         staged.repartitionByRange(n, "engagement_id", "line_id")
         .write.mode("overwrite")

@@ -11,8 +11,8 @@ of rules. Results have the run log's columns:
 * 'Succeeded' when nothing violates,
 * 'Warning' when violations stay within the threshold,
 * 'Failed' otherwise,
-* 'Skipped' for routines whose master data (accounts, users, balances)
-  is not part of the loaded files.
+* 'Skipped' for routines without settings, or without the master data or
+  balances that they need.
 
 Routine settings come from the control parameters (looked up case-blind):
 ``check_mandatory.COLUMNS`` and ``check_duplicates.KEY`` name dictionary
@@ -32,12 +32,11 @@ from tallyspark.functions.joins import small_side
 from tallyspark.functions.numbers import standardize_number, to_amount
 from tallyspark.functions.text import name_key, qcol
 from tallyspark.operators.control import lookup_parameters
-from tallyspark.operators.ledger import with_file_meta
+from tallyspark.operators.ledger import ingest_lines, journal_balance_tieout, with_file_meta
 
 STATUS_IDS = {"Succeeded": 2, "Failed": 3, "Skipped": 4, "Warning": 5}
 
 
-
 def _columns_named(names: str | None, columns: list[str]) -> tuple[list[str], list[str]]:
     """Extract columns named by a comma list of dictionary names (case and '_' ignored), and the names without one."""
     wanted = [n.strip() for n in (names or "").split(",") if n.strip()]
@@ -162,6 +161,53 @@ def file_measures(lines: DataFrame, files: DataFrame, settings: dict[str, str |
     return m.select("file_id", F.col("rows").cast("long").alias("rows"), F.inline(long))
 
 
+def reference_measures(
+    lines: DataFrame, files: DataFrame, accounts: DataFrame, users: DataFrame, balances: DataFrame, latest_version: int
+) -> DataFrame:
+    """Violations per file of the routines that need other tables, in the form of :func:`file_measures`.
+
+    A line violates ``check_account_exists`` or ``check_user_exists`` if the
+    master data of its extraction lacks its account or user, and
+    ``check_balance_tieout`` if the journal total of its account and period
+    differs from the latest balance. Without master data for the extraction
+    there is no count.
+    """
+    staged, _ = ingest_lines(lines, files)
+    # extracts may drop an account's leading zeros
+    staged = staged.withColumns({"gl_account": F.lpad(F.trim("gl_account"), 10, "0"), "entered_by": F.trim("entered_by")})
+
+    def listed(master: DataFrame, columns: list[str], flag: str) -> DataFrame:
+        return master.select("extraction_id", *columns).distinct().withColumn(flag, F.lit(True))
+
+    off = journal_balance_tieout(staged, balances, latest_version).where("status <> 'match'")
+    period = ["engagement_id", "company_code", "gl_account", "fiscal_year", "fiscal_period"]
+    account, user = ["company_code", "gl_account"], ["entered_by"]
+    checked = (
+        staged.withColumns({"fiscal_year": F.year("posting_date"), "fiscal_period": F.month("posting_date")})
+        .join(off.select(*period).withColumn("__off", F.lit(True)), period, "left")
+        .join(listed(accounts, [], "__accounts"), "extraction_id", "left")
+        .join(listed(accounts, account, "__account"), ["extraction_id", *account], "left")
+        .join(listed(users, [], "__users"), "extraction_id", "left")
+        .join(listed(users.withColumnRenamed("user_name", "entered_by"), user, "__user"), ["extraction_id", *user], "left")
+    )
+    per_file = checked.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.when(F.max("__accounts"), F.count_if(F.col("__account").isNull())).alias("accounts"),
+        F.when(F.max("__users"), F.count_if(F.col("__user").isNull())).alias("users"),
+        F.count("__off").alias("balances"),
+    )
+    routines = {
+        "check_account_exists": ("accounts", "accounts in the master data"),
+        "check_user_exists": ("users", "users in the master data"),
+        "check_balance_tieout": ("balances", "journal totals against the latest balances"),
+    }
+    long = [
+        F.struct(F.lit(name).alias("routine_name"), F.col(count).cast("long").alias("violations"), F.lit(note).alias("note"))
+        for name, (count, note) in routines.items()
+    ]
+    return per_file.select("file_id", "rows", F.inline(F.array(*long)))
+
+
 def run_rules(
     rules: DataFrame,
     lines: DataFrame,
@@ -170,16 +216,21 @@ def run_rules(
     table_names: DataFrame,
     run_id: str,
     run_time: str,
+    references: DataFrame | None = None,
 ) -> DataFrame:
     """Run-log rows for every selected rule on every loaded file of its file type.
 
     ``rules`` are the selected validation rules; ``table_names`` maps
     ``file_type`` to the ``table_name`` the run log records. Loaded files are
     those with at least one line. ``run_id`` makes the log ids of one run
-    distinct from another's; ``run_time`` stamps start and end.
+    distinct from another's; ``run_time`` stamps start and end. Routines that
+    need other tables are skipped unless ``references`` brings their measures
+    (see :func:`reference_measures`).
     """
     settings = routine_settings(params)
     measures = file_measures(lines, files, settings)
+    if references is not None:
+        measures = measures.unionByName(references)
     loaded = files.join(lines.select("file_id").distinct(), "file_id", "left_semi").select(
         "file_id", "file_name", "file_type"
     )

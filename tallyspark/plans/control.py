@@ -257,7 +257,7 @@ def run_validation_rules(
 
     from pyspark.sql import functions as F
 
-    from tallyspark.operators.validation import run_rules
+    from tallyspark.operators.validation import reference_measures, run_rules
 
     now = _dt.datetime.now()
     run_time = run_time or now.strftime("%Y-%m-%d %H:%M:%S")
@@ -266,14 +266,19 @@ def run_validation_rules(
     rules = ctl.select_rules(read_table(spark, data_dir, "validation_rules"), PROCESS_ID, ERP_SYSTEM_ID, LOADED_TYPES, FORCED_IDS)
     runs = read_table(spark, data_dir, "run_log")
     names = runs.groupBy("file_type").agg(F.min("table_name").alias("table_name"))
+    lines, files, accounts, users, balances = (
+        read_table(spark, data_dir, t) for t in ("journal_lines", "input_files", "account_master", "user_master", "balance_snapshots")
+    )
+    latest = balances.agg(F.max("version")).first()[0]
     out = run_rules(
         rules,
-        read_table(spark, data_dir, "journal_lines"),
-        read_table(spark, data_dir, "input_files"),
+        lines,
+        files,
         read_table(spark, data_dir, "control_parameters"),
         names,
         run_id,
         run_time,
+        reference_measures(lines, files, accounts, users, balances, latest),
     ).select(*runs.columns)
     target = run_log_path or work_path(spark, "run-log")
     out.write.mode("append").parquet(target)

@@ -8,14 +8,20 @@ data should be exported as folders of part files.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyspark.functions.joins import input_bytes
 from tallyspark.functions.text import qcol
 from tallyspark.session import work_path
 from tallyspark.sources.files import CSV_NULL, _fs, csv_options, extension, read_csv
 
+# Input that one task of a partitioned write takes on.
+WRITE_TASK_BYTES = 512 * 1024 * 1024
+
 
 def write_csv(
     df: DataFrame, path: str, mode: str = "overwrite", sep: str = ",", null_value: str = CSV_NULL, single_part: bool = False
@@ -132,6 +138,12 @@ def write_single_text(df: DataFrame, target_file: str, sep: str = "#|#") -> None
         _remove_own(spark, stage)
 
 
+def write_tasks(df: DataFrame) -> int:
+    """Tasks for a write that follow the size of what ``df`` reads, and at least the session's shuffle partitions."""
+    by_size = math.ceil(input_bytes(df) / WRITE_TASK_BYTES)
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), by_size)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Parquet with a save mode and optional partition columns.
 
@@ -142,7 +154,7 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
         # range partitioning on the partition columns and a row hash keeps
         # each task to a few partition folders, and splits a partition value
         # holding a large share of the rows over several tasks
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n = write_tasks(df)
         tie = F.xxhash64(*[qcol(c) for c in df.columns])
         w = df.repartitionByRange(n, *[qcol(c) for c in partition_by], tie)
         w.write.mode(mode).partitionBy(*partition_by).parquet(path)

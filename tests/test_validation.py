@@ -28,3 +28,13 @@ def test_rows_per_rule_and_file(spark, mid_dir):
         cols = ["company_code", "gl_account", "posting_date", "amount"]
         bad = fl[cols].apply(lambda s: s.isna() | (s.astype(str).str.strip(" ") == "")).any(axis=1).sum()
         assert r.comments.startswith(f"{bad} of {len(fl)} rows")
+
+
+def test_master_data_and_balances_are_checked(spark, mid_dir):
+    got = control.run_validation_rules(spark, mid_dir).toPandas()
+    known = set(pd.read_parquet(f"{mid_dir}/account_master.parquet").extraction_id)
+    files = pd.read_parquet(f"{mid_dir}/input_files.parquet").set_index("file_id")
+    accounts = got[got.routine_name == "check_account_exists"]
+    for r in accounts.itertuples():
+        assert (r.status == "Skipped") == (files.extraction_id[r.file_id] not in known)
+    assert "Skipped" not in set(got[got.routine_name == "check_balance_tieout"].status)
