@@ -157,12 +157,18 @@ def _mark(spark: SparkSession, marks: str, version: int) -> None:
     spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(marks)
 
 
-# The change feed ignores ``written_at`` (each version rewrites it on every
-# row), so the applied table equals the latest version on every other column.
-APPLY_CHANGE_FEED_SQL = (
-    f"SELECT DISTINCT {_FEED_COLS.replace(', written_at', '')} FROM {TABLE} "
-    f"WHERE version = (SELECT max(version) FROM {TABLE})"
-)
+_LATEST_BY_KEY = " AND ".join(f"{{0}}.{k} IS NOT DISTINCT FROM r.{k}" for k in KEYS)
+
+# The feed leaves unchanged keys out, so a row keeps the write time of its last insert or update.
+APPLY_CHANGE_FEED_SQL = f"""
+WITH feed AS ({CHANGE_FEED_SQL}),
+r AS (SELECT DISTINCT {_FEED_COLS.replace(", written_at", "")} FROM {TABLE} WHERE version = (SELECT max(version) FROM {TABLE})),
+e AS (SELECT {", ".join(KEYS)}, arg_max(written_at, _commit_version) AS written_at FROM feed
+      WHERE _commit_version > 2 AND _change_type IN ('insert', 'update_postimage') GROUP BY ALL),
+f AS (SELECT {", ".join(KEYS)}, max(written_at) AS written_at FROM {TABLE} WHERE version = 2 GROUP BY ALL)
+SELECT r.*, coalesce(e.written_at, f.written_at) AS written_at
+FROM r LEFT JOIN e ON {_LATEST_BY_KEY.format("e")} LEFT JOIN f ON {_LATEST_BY_KEY.format("f")}
+"""
 
 
 def merge_next_version(spark: SparkSession, data_dir: str, target_version: int = 4) -> DataFrame:

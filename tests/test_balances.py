@@ -32,7 +32,7 @@ def test_balance_job_on_odd_tables(spark, odd_dir, job, sql):
 
 def test_apply_matches_latest_version(spark, mid_dir, odd_dir):
     for d in (mid_dir, odd_dir):
-        assert_same_rows(bal.apply_balance_changes(spark, d).drop("written_at"), d, bal.APPLY_CHANGE_FEED_SQL)
+        assert_same_rows(bal.apply_balance_changes(spark, d), d, bal.APPLY_CHANGE_FEED_SQL)
 
 
 def test_apply_resumes_without_reapplying(spark, mid_dir, scratch_dir):
