@@ -1,9 +1,9 @@
 """Scan for licence notices in documents, in DataFrame functions only.
 
-A notice is found by its five-word shingles. Overlapping windows over a text
-are compared with the templates by MinHash bands, and every template that a
-window may hold is then checked exactly: the window must contain at least 80%
-of the template's shingles.
+A notice is found by its five-word shingles; a shorter one is a single shingle
+of its own length. Overlapping windows over a text are compared with the
+templates by MinHash bands, and every template that a window may hold is then
+checked exactly: the window must contain at least 80% of the template's shingles.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ CONTAINMENT = 0.8
 # is missed with probability 0.81 ** 64, about one in 700,000.
 BANDS = 64
 
-# Wording of common notices, by SPDX identifier.
+# Wording of common notices, by SPDX identifier. SPDX lists none for reserved rights, so that one is a reference of our own.
 NOTICES = {
     "MIT": [
         "Released under the MIT License.",
@@ -60,6 +60,7 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
 }
 
 
@@ -68,13 +69,15 @@ def notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(name, text) for name, texts in NOTICES.items() for text in texts], "license string, text string")
 
 
-def shingles(text: Column) -> Column:
-    """Hashes of the text's runs of five lower-case words, in order; empty for shorter and missing texts."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-    hashes = lambda w: F.transform(F.sequence(F.lit(1), F.size(w) - (SHINGLE - 1)), lambda i: F.xxhash64(F.slice(w, i, F.lit(SHINGLE))))
-    # bound to a variable so that the text is split once and not for every shingle
-    bound = F.transform(F.array(words), lambda w: F.when(F.size(w) >= SHINGLE, hashes(w)).otherwise(F.array().cast("array<long>")))
-    return bound[0]
+def split_words(text: Column) -> Column:
+    """The text's lower-case words, in order; empty for a missing text."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+
+
+def shingles(words: Column, run: Column) -> Column:
+    """Hashes of all runs of ``run`` words, in order; empty for fewer words."""
+    hashes = F.transform(F.sequence(F.lit(1), F.size(words) - run + 1), lambda i: F.xxhash64(F.slice(words, i, run)))
+    return F.when(F.size(words) >= run, hashes).otherwise(F.array().cast("array<long>"))
 
 
 def bands(values: Column) -> Column:
@@ -90,45 +93,51 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None) -> DataFr
     ``first_word`` (where the window that holds them best begins, counted in words).
 
     Shingles that occur in no template say nothing about any and are left out
-    before windows are formed, so most documents end there. Templates with
-    fewer than five words cannot be found. Rows that share a doc_id count as
-    one document, a missing doc_id is reported as such, and missing or empty
-    texts and an empty table give no rows. Other columns are ignored.
+    before windows are formed, so most documents end there. Templates without
+    any word are ignored. Rows that share a doc_id count as one document, a
+    missing doc_id is reported as such, and missing or empty texts and an empty
+    table give no rows. Other columns are ignored.
     """
     spark = docs.sparkSession
     known = (
         (notices(spark) if templates is None else templates)
-        .select("license", F.array_distinct(shingles(F.col("text"))).alias("notice"))
-        .where(F.size("notice") > 0)
+        .select("license", split_words(F.col("text")).alias("words"))
+        .where(F.size("words") > 0)
+        .withColumn("run", F.least(F.size("words"), F.lit(SHINGLE)))
+        .select("license", "run", F.array_distinct(shingles(F.col("words"), F.col("run"))).alias("notice"))
         .distinct()
         # a template belongs to the windows of the next power of two, so those windows are not much longer than it
         .withColumn("reach", F.pow(F.lit(2), F.ceil(F.log2(F.size("notice")))).cast("int"))
     )
     # the templates' shingles: a few hundred numbers, fixed by the templates alone
     reaches: dict[int, list[int]] = {}
-    for row in known.select("reach", F.explode("notice").alias("shingle")).distinct().collect():
+    runs: dict[int, set[int]] = {}
+    for row in known.select("run", "reach", F.explode("notice").alias("shingle")).distinct().collect():
         reaches.setdefault(row["reach"], []).append(row["shingle"])
+        runs.setdefault(row["run"], set()).add(row["shingle"])
     if not reaches:
         return docs.sparkSession.createDataFrame([], "doc_id long, license string, containment double, first_word int")
-    any_reach = sorted({s for found in reaches.values() for s in found})
-    hits = F.filter(
-        F.transform(shingles(F.col("text")), lambda s, i: F.when(s.isin(any_reach), F.struct(i.alias("at"), s.alias("shingle")))),
-        lambda hit: hit.isNotNull(),
-    )
-    found = docs.select("doc_id", F.explode(hits).alias("hit")).select("doc_id", "hit.*")
+
+    def hits(words: Column, run: int) -> Column:
+        hit = lambda s, i: F.when(s.isin(sorted(runs[run])), F.struct(F.lit(run).alias("run"), i.alias("at"), s.alias("shingle")))
+        return F.array_compact(F.transform(shingles(words, F.lit(run)), hit))
+
+    # bound to a variable so that the text is split once and not for every shingle
+    all_hits = F.transform(F.array(split_words(F.col("text"))), lambda words: F.concat(*(hits(words, run) for run in sorted(runs))))[0]
+    found = docs.select("doc_id", F.explode(all_hits).alias("hit")).select("doc_id", "hit.*")
     fitting = F.array_compact(F.array(*(F.when(F.col("shingle").isin(s), F.lit(reach)) for reach, s in sorted(reaches.items()))))
     slot = F.floor(F.col("at") / F.col("reach")).cast("int")
     windows = (
         found.withColumn("reach", F.explode(fitting))
         .withColumn("slot", F.explode(F.array(slot - 1, slot)))  # windows of twice the reach, each overlapping the next by half
-        .groupBy("doc_id", "reach", "slot")
+        .groupBy("doc_id", "run", "reach", "slot")
         .agg(F.collect_set("shingle").alias("held"))
     )
-    banded = known.select("license", "notice", "reach", F.posexplode(bands(F.col("notice"))).alias("band", "lowest"))
+    banded = known.select("license", "notice", "run", "reach", F.posexplode(bands(F.col("notice"))).alias("band", "lowest"))
     candidates = (
         windows.select("*", F.posexplode(bands(F.col("held"))).alias("band", "lowest"))
-        .join(F.broadcast(banded), ["reach", "band", "lowest"])
-        .dropDuplicates(["doc_id", "reach", "slot", "license", "notice"])
+        .join(F.broadcast(banded), ["run", "reach", "band", "lowest"])
+        .dropDuplicates(["doc_id", "run", "reach", "slot", "license", "notice"])
     )
     containment = F.size(F.array_intersect("held", "notice")) / F.size("notice")
     return (

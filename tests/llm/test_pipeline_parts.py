@@ -221,6 +221,14 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "CC-BY-NC-4.0"), (2, "MIT"), (2, "ISC"), (None, "MIT")}
 
 
+def test_license_notices_of_few_words(spark):
+    rows = [(1, _prose(1, 300) + " All rights reserved. " + _prose(2, 9)), (2, "all RIGHTS reserved"), (3, "all rights are reserved"), (4, "Copyleft!")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()} == {(i, "LicenseRef-All-Rights-Reserved") for i in (1, 2)}
+    own = spark.createDataFrame([("one", "copyleft"), ("four", "all rights are reserved"), ("none", "--")], "license string, text string")
+    assert {(r.doc_id, r.license) for r in licenses.find_licenses(docs, own).collect()} == {(3, "four"), (4, "one")}
+
+
 def test_page_layout():
     html = (
         "<head><title>x</title><style>.no{display:none}</style></head>Hi <b>you</b>, all<p>one<p>two<ul><li>a<li>b<ol><li>c</ol></ul>"
