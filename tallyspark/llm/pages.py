@@ -16,12 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("head title script style template noscript iframe object audio video canvas datalist svg math".split())
+UNSEEN = set("head title script style template noscript iframe object audio video canvas datalist".split())
+# Parts of drawings and formulas that only describe or define something.
+UNDRAWN = set("desc metadata defs symbol clippath mask pattern marker annotation annotation-xml".split())
+# What may stand in a page's head; anything else begins the body.
+IN_HEAD = set("base basefont bgsound link meta title script style template noscript noframes".split())
 # Blocks set apart by an empty line, and those that only start a line of their own.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = SPACED | set(
     "html body div section article aside nav header footer main address form fieldset details summary li dt dd tr caption "
-    "thead tbody tfoot figcaption legend option optgroup select".split()
+    "thead tbody tfoot figcaption legend option optgroup select text".split()
 )
 # What an opening tag ends if it is still open, and the elements beyond which it does not look.
 IMPLIED_ENDS = {
@@ -37,7 +41,7 @@ IMPLIED_ENDS = {
     "option": ({"option"}, {"select", "datalist"}),
     "body": ({"head"}, set()),
 }
-ENDS_PARAGRAPH = BLOCKS - {"html", "body", "li", "dt", "dd", "tr", "caption", "thead", "tbody", "tfoot", "option", "optgroup", "select"}
+ENDS_PARAGRAPH = BLOCKS - {"html", "body", "li", "dt", "dd", "tr", "caption", "thead", "tbody", "tfoot", "option", "optgroup", "select", "text"}
 # Table cells that are longer than this do not widen their column for the other rows.
 WIDEST = 60
 # Deeper elements are read as siblings of the one at this depth.
@@ -73,18 +77,29 @@ class TreeBuilder(HTMLParser):
             if tag in scope:
                 return
 
+    def _in_drawing(self) -> bool:
+        """Whether the innermost open element belongs to SVG or MathML and not to HTML."""
+        return next((e.tag for e in reversed(self.open) if e.tag in {"svg", "math", "foreignobject"}), None) in {"svg", "math"}
+
     def handle_starttag(self, tag, attrs):
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in ENDS_PARAGRAPH:
             self._close({"p"}, {"td", "th", "li", "div", "table", "button"})
         if tag in IMPLIED_ENDS:
             self._close(*IMPLIED_ENDS[tag])
         element = Element(tag, dict(attrs))
+        if tag in UNDRAWN and self._in_drawing():
+            element.attrs["hidden"] = None
         self.open[-1].children.append(element)
         if tag not in VOID and len(self.open) < MAX_DEPTH:
             self.open.append(element)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        # only SVG and MathML have self-closed elements; HTML ignores the slash
+        if self.open[-1].tag == tag and self._in_drawing():
+            self.open.pop()
 
     def handle_endtag(self, tag):
         if tag == "p" and all(e.tag != "p" for e in self.open):
@@ -98,6 +113,8 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data):
         if self.open[-1].tag == "style":
             self.styles.append(data)
+        elif self.open[-1].tag == "head" and data.strip():
+            self.open.pop()
         self.open[-1].children.append(data)
 
 

@@ -239,6 +239,17 @@ def test_page_layout():
     assert [pages.page_text(h) for h in (None, "", "<script>x", "<![x <!a <", "<div>" * 3000 + "deep")][-1] == "deep"
 
 
+def test_pages_without_the_tags_around_their_body():
+    assert pages.page_text("<html><head><title>T</title><meta name=a><p>Hello") == "Hello"
+    assert pages.page_text("<head>\n<style>p{}</style>\nHello <b>you</b>") == "Hello you"
+
+
+def test_drawings_and_formulas_show_their_text():
+    assert pages.page_text("<p>a <svg/>b</p>") == "a b"
+    assert pages.page_text("<svg><title>t</title><defs/><desc>d</desc><path/><text>Sales</text><text>Costs</text></svg>") == "Sales\nCosts"
+    assert pages.page_text("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>.") == "So x=2."
+
+
 def test_host_and_markup_decide_where_the_text_is_silent(spark, mid_dir):
     model = language.train_text_model(spark.read.parquet(f"{mid_dir}/documents.parquet"))
     german = [r.text for r in spark.read.parquet(f"{mid_dir}/documents.parquet").where("lang = 'de' and n_chars > 300").limit(12).collect()]
