@@ -42,6 +42,14 @@ IMPLIED_ENDS = {
     "body": ({"head"}, set()),
 }
 ENDS_PARAGRAPH = BLOCKS - {"html", "body", "li", "dt", "dd", "tr", "caption", "thead", "tbody", "tfoot", "option", "optgroup", "select", "text"}
+# Where the parts of a table belong; whatever else is still open there ends before them.
+ROW_GROUPS = {"thead", "tbody", "tfoot"}
+TABLE_PLACES = {
+    "td": {"tr", "table"} | ROW_GROUPS,
+    "th": {"tr", "table"} | ROW_GROUPS,
+    "tr": {"table"} | ROW_GROUPS,
+    **dict.fromkeys(ROW_GROUPS, {"table"}),
+}
 # Table cells that are longer than this do not widen their column for the other rows.
 WIDEST = 60
 # Deeper elements are read as siblings of the one at this depth.
@@ -77,6 +85,17 @@ class TreeBuilder(HTMLParser):
             if tag in scope:
                 return
 
+    def _enter_table(self, tag: str) -> None:
+        """Go back to where a part of the innermost table belongs, and open the row that a cell implies."""
+        place = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag in TABLE_PLACES[tag]), None)
+        if place is None:
+            return
+        del self.open[place + 1 :]
+        if tag in {"td", "th"} and self.open[-1].tag != "tr" and len(self.open) < MAX_DEPTH:
+            row = Element("tr")
+            self.open[-1].children.append(row)
+            self.open.append(row)
+
     def _in_drawing(self) -> bool:
         """Whether the innermost open element belongs to SVG or MathML and not to HTML."""
         return next((e.tag for e in reversed(self.open) if e.tag in {"svg", "math", "foreignobject"}), None) in {"svg", "math"}
@@ -88,6 +107,8 @@ class TreeBuilder(HTMLParser):
             self._close({"p"}, {"td", "th", "li", "div", "table", "button"})
         if tag in IMPLIED_ENDS:
             self._close(*IMPLIED_ENDS[tag])
+        if tag in TABLE_PLACES:
+            self._enter_table(tag)
         element = Element(tag, dict(attrs))
         if tag in UNDRAWN and self._in_drawing():
             element.attrs["hidden"] = None
@@ -181,20 +202,27 @@ def _rows(element: Element, selectors: set[str]) -> list[list[Element]]:
         if isinstance(child, Element) and not is_hidden(child, selectors):
             if child.tag == "tr":
                 rows.append([c for c in child.children if isinstance(c, Element) and c.tag in {"td", "th"} and not is_hidden(c, selectors)])
-            elif child.tag in {"thead", "tbody", "tfoot"}:
+            elif child.tag in ROW_GROUPS:
                 rows += _rows(child, selectors)
     return rows
 
 
-def _table(element: Element, selectors: set[str], out: Layout) -> None:
-    cells = [[" ".join(filter(None, render(c, selectors))) for c in row] for row in _rows(element, selectors)]
-    widths = [max((len(row[i]) for row in cells if i < len(row) and len(row[i]) <= WIDEST), default=0) for i in range(max(map(len, cells), default=0))]
-    in_rows = {"tr", "thead", "tbody", "tfoot"}
-    for child in element.children:  # captions, and text that was put between the rows
+def _write_loose(element: Element, selectors: set[str], out: Layout) -> None:
+    """Write captions, and whatever else was put between the rows and cells of a table."""
+    for child in element.children:
         if isinstance(child, str):
             out.text(child)
-        elif child.tag not in in_rows:
+        elif child.tag == "tr" or child.tag in ROW_GROUPS:
+            if not is_hidden(child, selectors):
+                _write_loose(child, selectors, out)
+        elif element.tag != "tr" or child.tag not in {"td", "th"}:
             _write(child, selectors, out)
+
+
+def _table(element: Element, selectors: set[str], out: Layout) -> None:
+    cells = [[" ".join(filter(None, render(c, selectors))) for c in row] for row in _rows(element, selectors)]
+    widths = [max((len(row[i]) for row in cells if i < len(row) and len(row[i]) <= WIDEST), default=0) for i in range(max(map(len, cells), default=0))]
+    _write_loose(element, selectors, out)
     out.add(["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in cells])
 
 

@@ -239,6 +239,16 @@ def test_page_layout():
     assert [pages.page_text(h) for h in (None, "", "<script>x", "<![x <!a <", "<div>" * 3000 + "deep")][-1] == "deep"
 
 
+def test_tables_keep_all_their_text():
+    want = "Name  Qty\npear  3"
+    assert pages.page_text("<table><thead><th>Name<th>Qty</thead><tbody><td>pear<td>3</table>") == want
+    assert pages.page_text("<table><td>Name<td>Qty<tr><form><td>pear</td><td>3</td></form></tr></table>") == want
+    assert pages.page_text("<table><tr>loose<b> text</b><td>Name<td>Qty</tr><tbody><p>more</p><tr><div><td>pear<td>3</table>end") == (
+        f"loose text\n\nmore\n\n{want}\n\nend"
+    )
+    assert pages.page_text("<table><tr><td>a<table><td>b</table>c<td>d</table>") == "a b c  d"
+
+
 def test_pages_without_the_tags_around_their_body():
     assert pages.page_text("<html><head><title>T</title><meta name=a><p>Hello") == "Hello"
     assert pages.page_text("<head>\n<style>p{}</style>\nHello <b>you</b>") == "Hello you"
