@@ -56,9 +56,19 @@ WIDEST = 60
 MAX_DEPTH = 200
 
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+_COMMENT = re.compile(r"/\*.*?(?:\*/|$)", re.DOTALL)
+_UP_TO_BRACE = re.compile(r"([^{}]*)([{}])")
+_SHOWING = re.compile(r"(?<![\w-])(display|visibility)\s*:\s*([\w-]+)", re.IGNORECASE)
 _SIMPLE_SELECTOR = re.compile(r"[.#]?[\w-]+")
 
+# An ordinary screen, in CSS pixels, and what else style rules may ask of it.
+SCREEN = {"width": 1280.0, "height": 800.0}
+TRAITS = {
+    "orientation": "landscape", "hover": "hover", "any-hover": "hover", "pointer": "fine", "any-pointer": "fine",
+    "prefers-color-scheme": "light", "prefers-reduced-motion": "no-preference",
+}
+_LENGTH = re.compile(r"(\d*\.?\d+)(px|r?em)?")
+
 
 @dataclass
 class Element:
@@ -133,17 +143,73 @@ class TreeBuilder(HTMLParser):
 
     def handle_data(self, data):
         if self.open[-1].tag == "style":
-            self.styles.append(data)
+            if fits_screen(self.open[-1].attrs.get("media") or "all"):
+                self.styles.append(data)
         elif self.open[-1].tag == "head" and data.strip():
             self.open.pop()
         self.open[-1].children.append(data)
 
 
+def _pixels(size: str) -> float | None:
+    length = _LENGTH.fullmatch(size)
+    return SCREEN.get(size) if length is None else float(length[1]) * (16 if (length[2] or "px") != "px" else 1)
+
+
+def _has_feature(feature: str) -> bool | None:
+    """Whether an ordinary screen has a media feature; None for an unknown one."""
+    name, colon, value = (part.strip() for part in feature.partition(":"))
+    if colon and name in TRAITS:
+        return TRAITS[name] == value
+    if colon:
+        bound, _, name = name.rpartition("-")
+        feature = f"{name} {dict(min='>=', max='<=').get(bound, '=')} {value}"
+    sizes = re.split(r"([<>]=?|=)", feature)
+    pixels = [_pixels(size.strip()) for size in sizes[::2]]
+    if len(pixels) < 2 or None in pixels:
+        return None
+    compare = {"<": float.__lt__, "<=": float.__le__, ">": float.__gt__, ">=": float.__ge__, "=": float.__eq__}
+    return all(compare[sign](a, b) for a, sign, b in zip(pixels, sizes[1::2], pixels[1:]))
+
+
+def fits_screen(media: str) -> bool:
+    """Whether a list of media queries holds for an ordinary screen; a query that is not understood does not."""
+    for query in media.lower().split(","):
+        negated, query = re.fullmatch(r"\s*(?:(not)\s|only\s)?\s*(.*?)\s*", query, re.DOTALL).groups()
+        parts = [part.strip() for part in re.split(r"\band\b", query)]
+        found = [_has_feature(p[1:-1]) if p[:1] == "(" and p[-1:] == ")" else p in {"all", "screen"} for p in parts]
+        if None not in found and all(found) != bool(negated):
+            return True
+    return False
+
+
+def _applies(block: str) -> bool:
+    """Whether the rules inside a block hold as they stand."""
+    name, _, condition = block.replace("(", " (", 1).partition(" ")
+    if name.lower() == "@media":
+        return fits_screen(condition)
+    return name.lower() == "@layer" or name.lower() == "@supports" and not condition.strip().lower().startswith("not")
+
+
+def style_rules(sheet: str) -> list[tuple[str, str]]:
+    """Selectors and declarations of the rules that hold for an ordinary screen, in order."""
+    rules, blocks = [], []
+    for text, brace in _UP_TO_BRACE.findall(_COMMENT.sub(" ", sheet)):
+        if brace == "{":
+            blocks.append(" ".join(text.rpartition(";")[2].split()))
+        elif blocks:
+            selectors = blocks.pop()
+            if not selectors.startswith("@") and all(map(_applies, blocks)):
+                rules.append((selectors, text))
+    return rules
+
+
 def hidden_selectors(styles: list[str]) -> set[str]:
-    """Tags, classes and ids that the page's own style rules hide."""
-    rules = (rule for sheet in styles for rule in _RULE.findall(sheet))
-    names = (name.strip() for selectors, body in rules if _HIDING.search(body) for name in selectors.split(","))
-    return {name for name in names if _SIMPLE_SELECTOR.fullmatch(name)}
+    """Tags, classes and ids that the page's own style rules hide; of several rules for one, the last counts."""
+    values: dict[tuple[str, str], str] = {}
+    for selectors, body in (rule for sheet in styles for rule in style_rules(sheet)):
+        for name in filter(_SIMPLE_SELECTOR.fullmatch, map(str.strip, selectors.split(","))):
+            values |= {(name, key.lower()): value.lower() for key, value in _SHOWING.findall(body)}
+    return {name for (name, _), value in values.items() if value in {"none", "hidden"}}
 
 
 def is_hidden(element: Element, selectors: set[str]) -> bool:

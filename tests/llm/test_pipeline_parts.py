@@ -249,6 +249,17 @@ def test_tables_keep_all_their_text():
     assert pages.page_text("<table><tr><td>a<table><td>b</table>c<td>d</table>") == "a b c  d"
 
 
+def test_style_rules_count_only_where_they_hold():
+    page = lambda css, attrs="": pages.page_text(f"<style{attrs}>{css}</style><p class=x>text")
+    hide = ".x{display:none}"
+    shown = ["print", "(max-width:600px)", "screen and (max-width: 40em)", "not all", "(width < 600px)", "(400px <= width <= 700px)", "(unheard-of: 1)"]
+    assert [page(f"@media {media}{{{hide}}}") for media in shown] == ["text"] * len(shown)
+    hidden = ["screen", "print, screen", "only screen and (min-width:600px)", "not print", "(width >= 600px)", "(orientation: landscape)"]
+    assert [page(f"p{{color:red}}@media {media}{{.y{{top:0}}{hide}}}") for media in hidden] == [""] * len(hidden)
+    assert page(hide, " media=print") == page(hide + "@media(min-width:600px){.x{display:block}}") == "text"
+    assert page("@import 'a.css';/* { */" + hide) == page("@media print{.y{top:0}}" + hide) == ""
+
+
 def test_pages_without_the_tags_around_their_body():
     assert pages.page_text("<html><head><title>T</title><meta name=a><p>Hello") == "Hello"
     assert pages.page_text("<head>\n<style>p{}</style>\nHello <b>you</b>") == "Hello you"
