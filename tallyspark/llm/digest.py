@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 BUCKETS = 256
 # Distances of a triplet's bytes. Bytes further apart say more about this text and less about its language.
 SECOND, THIRD = 4, 9
+# Texts too short for such a triplet are counted by triplets of neighbours, with this on both sides.
+MARGIN = b"\0\0"
 # One step of the length code is a tenth more bytes; beyond so many steps, lengths count as wholly different.
 LENGTH_STEP, LENGTH_STEPS = 1.1, 24
 # Weight of the length beside the buckets' total of one.
@@ -25,18 +27,22 @@ BLOCK = 1 << 20
 
 def fingerprint_text(text: bytes | None) -> str:
     """Fingerprint of one UTF-8 text: two hex digits for the length, then two bits per bucket."""
-    data = np.frombuffer(text or b"", dtype=np.uint8).astype(np.uint32)
+    text = text or b""
+    second, third = SECOND, THIRD
+    if 0 < len(text) <= THIRD:
+        second, third = 1, 2
+    data = np.frombuffer(text if third == THIRD else MARGIN + text + MARGIN, dtype=np.uint8).astype(np.uint32)
     counts = np.zeros(BUCKETS, dtype=np.int64)
-    for start in range(0, max(0, len(data) - THIRD), BLOCK):
-        part = data[start : start + BLOCK + THIRD]
-        n = len(part) - THIRD
-        triplets = part[:n] | part[SECOND : SECOND + n] << np.uint32(8) | part[THIRD:] << np.uint32(16)
+    for start in range(0, max(0, len(data) - third), BLOCK):
+        part = data[start : start + BLOCK + third]
+        n = len(part) - third
+        triplets = part[:n] | part[second : second + n] << np.uint32(8) | part[third:] << np.uint32(16)
         hashes = triplets * np.uint32(2654435761)
         hashes = (hashes ^ hashes >> np.uint32(15)) * np.uint32(2246822519)
         counts += np.bincount(hashes >> np.uint32(24), minlength=BUCKETS)
     limits = np.sort(counts)[[BUCKETS // 4 - 1, BUCKETS // 2 - 1, 3 * BUCKETS // 4 - 1]]
     quarters = (counts[:, None] > limits).sum(axis=1).astype(np.uint8).reshape(-1, 4)
-    length = min(255, round(np.log1p(len(data)) / np.log(LENGTH_STEP)))
+    length = min(255, round(np.log1p(len(text)) / np.log(LENGTH_STEP)))
     return bytes([length]).hex() + (quarters << np.array([6, 4, 2, 0], dtype=np.uint8)).sum(axis=1, dtype=np.uint8).tobytes().hex()
 
 

@@ -211,6 +211,11 @@ def test_digest_likeness(spark):
     assert same == blank == 1 and 1 > edited > other > 0
 
 
+def test_short_texts_have_fingerprints_of_their_own():
+    short = ["", "a", "b", "ab", "ba", "abc", "cab", "one", "two", "four", "five", "nine byte", "nice byte"]
+    assert len({digest.fingerprint_text(t.encode()) for t in short}) == len(short)
+
+
 def test_license_notices(spark):
     rows = [
         (1, _prose(1, 900) + "\nLicensed under CC BY-NC 4.0. " + _prose(2, 50)),
