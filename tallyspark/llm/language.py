@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyspark.llm.store import written
 
 GRAMS = 1 << 14
-# About so many labelled documents, picked by hash, fit the text model.
+# About so many labelled documents of each language, picked by hash, fit the text model; all of a language that has no more.
 TRAINING_ROWS = 20_000
 # A text's trigrams depend on each other, so it never weighs more than this many independent ones.
 MOST_EVIDENCE = 40
@@ -65,11 +65,15 @@ class TextModel:
 
 
 def train_text_model(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> TextModel:
-    """Count the trigrams of each language in about ``training_rows`` rows of ``(doc_id, text, lang)``."""
-    share = min(1.0, training_rows / max(1, labelled.count()))
-    sample = labelled.where("lang is not null and text is not null").where(
-        F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
-    )
+    """Count the trigrams of each language in about ``training_rows`` of its rows of ``(doc_id, text, lang)``.
+
+    A language with no more rows than that is used whole, so a rare one is
+    known however many documents the others have.
+    """
+    known = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(1 << 53))  # from 0 to 1
+    sample = known.join(F.broadcast(sizes), "lang").where(draw * F.col("size") < training_rows)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}

@@ -283,3 +283,9 @@ def test_host_and_markup_decide_where_the_text_is_silent(spark, mid_dir):
     rows += [(50, "http://a.example.de/y", "<html><body>12"), (51, None, None), (52, "not a url", "<p>7")]
     found = {r.page_id: r.language for r in language.identify_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), model).collect()}
     assert found[50] == "de" and set(found) == {r[0] for r in rows}
+
+
+def test_rare_languages_stay_in_the_model(spark):
+    rows = [(i, _prose(i, 5), "rare" if i % 100 == 0 else "common") for i in range(400)]
+    model = language.train_text_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), training_rows=4)
+    assert model.languages == ["common", "rare"]
