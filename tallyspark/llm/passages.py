@@ -3,12 +3,13 @@
 A rolling gear hash over the last 16 bytes cuts texts where their content says
 so. An insertion therefore moves no cut but those next to it, and a passage is
 cut alike wherever it stands. Chunks with equal digests are copies; runs of
-copied chunks are repeated passages.
+copied chunks, extended to where the texts begin to differ, are repeated passages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -22,8 +23,10 @@ from tallyspark.llm.store import written
 CUT_BITS = 5
 # One random 16-bit value per byte.
 GEAR = np.random.default_rng(16).integers(0, 1 << 16, 256, dtype=np.uint16)
-# Shortest run of copied chunks that counts as a passage, in bytes.
+# Shortest passage, in bytes.
 MIN_BYTES = 128
+# A cut depends on so many bytes up to it, so cuts this close to the beginning of a copy can differ from the original's.
+CUT_REACH = 17
 
 
 def chunk_ends(text: np.ndarray) -> np.ndarray:
@@ -46,14 +49,18 @@ def chunk_ends(text: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut) + 1
 
 
+def _digests(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Digest of each chunk with the 16 bytes that made the cut before it, since a few bytes alone recur by accident."""
+    view = memoryview(text)
+    return np.fromiter((xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(np.maximum(starts - 16, 0).tolist(), ends.tolist())), "<u8", len(ends)).view("<i8")
+
+
 def _chunks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for doc_id, text in zip(frame["doc_id"], frame["text"]):
             ends = chunk_ends(np.frombuffer(text, dtype=np.uint8))
             starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-            view = memoryview(text)
-            digests = np.fromiter((xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())), "<u8", len(ends))
-            yield pd.DataFrame({"doc_id": doc_id, "start": starts, "length": ends - starts, "digest": digests.view("<i8")})
+            yield pd.DataFrame({"doc_id": doc_id, "start": starts, "length": ends - starts, "digest": _digests(text, starts, ends)})
 
 
 def shared_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -61,10 +68,11 @@ def shared_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
     Returns ``doc_id``, ``start`` and ``length`` (in bytes of the UTF-8 text)
     and ``first_doc_id``, the document that keeps the passage. A passage is a
-    run of chunks that each occur in an earlier document, at least
-    ``min_bytes`` long. The cuts at its two ends fall inside the copied text,
-    about 30 bytes from its edges. One 64-bit digest can match by accident;
-    a run of several cannot.
+    run of chunks that each occur in an earlier document. It is extended at
+    both ends for as long as the text agrees with the document that holds the
+    run's outermost chunk first, up to whole characters, and must then be at
+    least ``min_bytes`` long. Neighbouring passages can overlap. A copy
+    without two cuts has no chunk of its own to be found by.
 
     Repeats within one document do not count. Rows without text or doc_id take
     no part, rows that repeat a document are listed once, and an empty table
@@ -77,18 +85,89 @@ def shared_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
         .where("first_doc_id < last_doc_id")
     )
-    copied = chunks.join(firsts, "digest").where("doc_id > first_doc_id").select("doc_id", "start", "length", "first_doc_id").distinct()
+    copied = chunks.join(firsts, "digest").where("doc_id > first_doc_id").select("doc_id", "start", "length", "digest", "first_doc_id").distinct()
     in_order = Window.partitionBy("doc_id").orderBy("start", "length")
     begins = F.coalesce(F.lag(F.col("start") + F.col("length")).over(in_order) != F.col("start"), F.lit(True))
     runs = copied.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(in_order))
+    outermost = lambda pick, column: pick(column, "start").alias(f"{pick.__name__}_{column}")
+    found = runs.groupBy("doc_id", "run").agg(
+        F.min("start").alias("start"), F.sum("length").alias("length"), F.mode("first_doc_id", True).alias("first_doc_id"),
+        *(outermost(pick, column) for pick in (F.min_by, F.max_by) for column in ("first_doc_id", "digest")),
+    )
+    run = F.array(*(F.col(c).cast("long") for c in found.columns[2:]))
+    # each run is looked up in its own text, and its outermost chunks in the texts that hold them first
+    lookups = F.array(
+        F.struct("doc_id", run.alias("run"), F.lit(None).cast("long").alias("digest")),
+        *(F.struct(F.col(f"{pick}_first_doc_id").alias("doc_id"), F.lit(None).cast("array<long>").alias("run"), F.col(f"{pick}_digest").alias("digest"))
+          for pick in ("min_by", "max_by")),
+    )
+    wanted = found.select(F.explode(lookups).alias("x")).groupBy("x.doc_id").agg(
+        F.collect_list("x.run").alias("runs"), F.collect_set("x.digest").alias("digests")
+    )
+    around = written(
+        texts.join(wanted, "doc_id").mapInPandas(lambda frames: _surroundings(frames, min_bytes), SURROUNDINGS), "passage-surroundings"
+    )
+    held = around.where("start is null").select("holder", "digest", "side", F.col("text").alias("held_text")).distinct()
+    agreeing = F.pandas_udf(lambda *sides: pd.Series(list(map(_agreeing, *sides)), dtype="int32"), "int")
+    more = (
+        around.where("start is not null")
+        .join(held, ["holder", "digest", "side"])
+        .withColumn("more", agreeing("text", "held_text", "side"))
+    )
+    side = lambda n: F.coalesce(F.max(F.when(F.col("side") == n, F.col("more"))), F.lit(0))
     return (
-        runs.groupBy("doc_id", "run")
-        .agg(F.min("start").alias("start"), F.sum("length").alias("length"), F.mode("first_doc_id", True).alias("first_doc_id"))
+        more.groupBy("doc_id", "start", "length", "first_doc_id")
+        .agg(side(0).alias("before"), side(1).alias("after"))
+        .select(
+            "doc_id", (F.col("start") - F.col("before")).alias("start"),
+            (F.col("length") + F.col("before") + F.col("after")).alias("length"), "first_doc_id",
+        )
         .where(F.col("length") >= min_bytes)
-        .select("doc_id", "start", "length", "first_doc_id")
     )
 
 
+SURROUNDINGS = "doc_id long, start int, length long, first_doc_id long, holder long, digest long, side int, text binary"
+
+
+def _surroundings(frames: Iterator[pd.DataFrame], min_bytes: int) -> Iterator[pd.DataFrame]:
+    """Text before (side 0, backwards) and after (side 1) the runs and chunks looked up in each document.
+
+    It reaches as far as a copy can go without containing another common chunk.
+    Runs that cannot become long enough are left out.
+    """
+    columns = [column.split()[0] for column in SURROUNDINGS.split(", ")]
+    for frame in frames:
+        rows = []
+        for doc_id, text, runs, digests in zip(frame["doc_id"], frame["text"], frame["runs"], frame["digests"]):
+            ends = chunk_ends(np.frombuffer(text, dtype=np.uint8))
+            starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+
+            def around(start: int, end: int) -> tuple[bytes, bytes]:
+                before = starts[max(0, np.searchsorted(starts, start) - 1)]
+                after = ends[min(len(ends) - 1, np.searchsorted(ends, end, "right"))]
+                return text[max(0, before - CUT_REACH) : start][::-1], text[end:after]
+
+            for start, length, first_doc_id, *outermost in (map(int, run) for run in runs):
+                sides = around(start, start + length)
+                if length + len(sides[0]) + len(sides[1]) >= min_bytes:
+                    rows += [(doc_id, start, length, first_doc_id, *outermost[2 * i : 2 * i + 2], i, sides[i]) for i in (0, 1)]
+            if len(digests):
+                own_digests = _digests(text, starts, ends)
+                for i in np.flatnonzero(np.isin(own_digests, digests)):  # a chunk may occur several times; the longest agreement counts
+                    sides = around(starts[i], ends[i])
+                    rows += [(None, None, None, None, doc_id, own_digests[i], side, sides[side]) for side in (0, 1)]
+        yield pd.DataFrame(rows, columns=columns).astype({c: "Int64" for c in columns[:-1]})
+
+
+def _agreeing(own: bytes, held: bytes, side: int) -> int:
+    """Length of the common beginning of two surroundings, without a character that it would cut."""
+    n = len(commonprefix([own, held]))
+    # the byte at which the text after the copy, or the copy itself, begins must not continue a character
+    while 0 < n < len(own) + (side == 0) and own[n - (side == 0)] & 0xC0 == 0x80:
+        n -= 1
+    return n
+
+
 def _batched(frames: Iterator[pd.DataFrame], rows: int = 200_000) -> Iterator[pd.DataFrame]:
     """Chunks of many documents in one frame each, since small frames are slow to pass on."""
     waiting, size = [], 0

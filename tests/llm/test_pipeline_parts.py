@@ -197,6 +197,24 @@ def test_shared_passages_are_found_and_cut(spark):
     assert all(len(rest[i]) < len(rows[i][1]) - 300 and rest[i].startswith(_prose(20 + i, 50 + i)) for i in range(1, 6))
 
 
+def test_passages_reach_to_the_edges_of_the_copy(spark):
+    rows, with_chunks = [], set()
+    for i in range(40):
+        shared = f"<{_prose(500 + i, 60)[:198]}>"
+        rows += [(2 * i, f"{_prose(i, 40)}A{shared}B{_prose(100 + i, 40)}"), (2 * i + 1, f"{_prose(200 + i, 30)}É{shared}é{_prose(300 + i, 30)}")]
+        cuts = passages.chunk_ends(np.frombuffer(shared.encode(), np.uint8))[:-1]
+        if (cuts >= passages.CUT_REACH).sum() > 1:
+            with_chunks.add(2 * i + 1)
+    found = {r.doc_id: r for r in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    texts = {i: t.encode() for i, t in rows}
+    got = {i: texts[i][r.start : r.start + r.length] for i, r in found.items()}
+    assert all(t[:1] == b"<" and t[-1:] == b">" and len(t) == 200 and found[i].first_doc_id == i - 1 for i, t in got.items())
+    assert len(with_chunks) > 30 and with_chunks <= set(got)
+    for own, held, side, n in [("é<", "è<", 1, 0), ("xé", "xè", 1, 1), ("xé", "xéa", 1, 3)]:
+        assert passages._agreeing(own.encode(), held.encode(), side) == n
+    assert passages._agreeing("éx".encode()[::-1], "©x".encode()[::-1], 0) == 1  # their last bytes are alike
+
+
 def test_chunks_resist_insertions():
     text = _prose(5, 500).encode()
     cut = lambda t: {t[a:b] for a, b in zip([0, *passages.chunk_ends(np.frombuffer(t, np.uint8))], passages.chunk_ends(np.frombuffer(t, np.uint8)))}
