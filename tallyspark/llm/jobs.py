@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import exact, language, licenses, mixing, packing, pages, passages, quality, simhash
+from tallyspark.llm import exact, language, licenses, mixing, packing, pages, passages, phrases, quality, simhash, whitening
 from tallyspark.session import read_table
 
 
@@ -62,3 +62,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in all documents."""
     return licenses.find_licenses(_documents(spark, data_dir))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of two to five words, seen 100 times or more, that attract each other most in each language."""
+    return phrases.collocations(_documents(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four leading principal components, each scaled to variance one."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
