@@ -19,7 +19,7 @@ GAPS = b" \t"
 STOPS = b".,;:!?\n\v\f\r"
 BLANKS = b" \t\n\v\f\r"
 # Bytes of text taken apart at once; a longer text is taken alone.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[list(ascii_uppercase.encode())] = list(ascii_lowercase.encode())
