@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import exact, language, licenses, mixing, packing, pages, passages, phrases, quality, simhash, whitening
+from tallyspark.llm import exact, language, licenses, mixing, packing, pages, passages, phrases, quality, scoring, simhash, whitening
 from tallyspark.session import read_table
 
 
@@ -72,3 +72,8 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding on the four leading principal components, each scaled to variance one."""
     return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, by a model that nine of ten documents train."""
+    return scoring.score_texts(_documents(spark, data_dir))
