@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions.text import qcol
 from tallyspark.session import work_path
-from tallyspark.sinks.catalog import partition_columns, swap_location
+from tallyspark.sinks.catalog import partition_columns
 from tallyspark.sinks.files import write_parquet
 
 
@@ -17,8 +18,10 @@ def purge_engagement(
 
     ``worklist`` has ``schema_name, table_name, hierarchy_id`` (as built by
     :func:`tallyspark.operators.control.purge_worklist`); the catalog table
-    ``<database>.<schema>_<table>`` is rewritten without the engagement's rows
-    to a new location, which is then swapped in. Tables the catalog lacks are
+    ``<database>.<schema>_<table>`` is overwritten in place with its other rows,
+    so that no file of the table holds the engagement any more. These rows are
+    first written to the shared work folder; a table whose overwrite was
+    interrupted can be restored from there. Tables the catalog lacks are
     reported and skipped. The worklist is a small control list; the rewrites
     are ordinary distributed jobs. Returns one row per table: ``table_name``,
     ``hierarchy_id``, ``status``, ``rows_before``, ``rows_after``.
@@ -44,7 +47,9 @@ def purge_engagement(
         target = work_path(spark, f"purged-{name}")
         partition_by = partition_columns(spark, qualified)
         write_parquet(table.filter(~F.col(column).eqNullSafe(F.lit(engagement_id))), target, partition_by=partition_by)
-        swap_location(spark, qualified, target, partition_by)
+        kept = spark.read.schema(table.schema).parquet(target).select(*map(qcol, table.columns))
+        kept.write.option("partitionOverwriteMode", "static").insertInto(qualified, overwrite=True)
+        spark.catalog.refreshTable(qualified)
         after = spark.table(qualified).count()
         out.append((name, it["hierarchy_id"], "purged", before, after))
     return spark.createDataFrame(

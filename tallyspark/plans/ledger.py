@@ -637,13 +637,12 @@ def execution_log(spark: SparkSession, data_dir: str, export_dir: str | None = N
         [F.col("process_id"), F.col("start_time"), F.col("end_time").asc_nulls_last(), F.col("log_id")],
         "seq",
     ).select(*runs.columns, "seq")
-    summary = runs.withColumnRenamed("routine_name", "objectName").orderBy(
-        F.col("start_time"), F.col("end_time").asc_nulls_last(), F.col("log_id")
-    )
+    summary = runs.withColumnRenamed("routine_name", "objectName")
     export = runs.drop("log_id")
     out = export_dir or work_path(spark, "execution-log")
-    write_single_csv(detail.orderBy("seq"), f"{out}/execution_log_detail.csv")
-    write_single_csv(summary, f"{out}/execution_log_summary.csv")
+    write_single_csv(detail, f"{out}/execution_log_detail.csv", order=["seq"])
+    by_time = [F.col("start_time"), F.col("end_time").asc_nulls_last(), F.col("log_id")]
+    write_single_csv(summary, f"{out}/execution_log_summary.csv", order=by_time)
     write_single_csv(export, f"{out}/execution_log.csv")
     return detail
 

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.sources.files import Entry, list_entries
+from tallyspark.sources.files import Entry, list_entries, path_exists
 
 
 def _q(name: str) -> str:
@@ -49,7 +49,7 @@ def append_report(
     database = database or default_report_database()
     ensure_database(spark, database, database_location)
     table = f"{_q(database)}.{_q(report_table_name(prefix, layer))}"
-    if spark.catalog.tableExists(f"{database}.{report_table_name(prefix, layer)}"):
+    if _known_or_found(spark, database, report_table_name(prefix, layer)):
         have = set(spark.table(table).columns)
         new = [f for f in rows.schema.fields if f.name not in have]
         if new:
@@ -65,6 +65,23 @@ def append_report(
     return table
 
 
+def _known_or_found(spark: SparkSession, database: str, name: str) -> bool:
+    """Whether the catalog has the table, or can take up its files.
+
+    A catalog that lives no longer than its session forgets the table, but the
+    files stay in the database's folder. They are registered again with all
+    columns that any of them has.
+    """
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        return True
+    path = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name.lower()}"
+    if not path_exists(spark, path) or not any(e.name.startswith("part-") for e in list_entries(spark, path)):
+        return False
+    schema = spark.read.option("mergeSchema", "true").parquet(path).schema
+    spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet", schema=schema)
+    return True
+
+
 def register_table(spark: SparkSession, name: str, path: str, source: str = "parquet") -> DataFrame:
     """Register files at ``path`` as an external catalog table and recover its partitions."""
     spark.catalog.createTable(name, path=path, source=source)

@@ -73,8 +73,8 @@ def _remove_own(spark: SparkSession, folder: str) -> None:
     fs.delete(p, True)
 
 
-def write_single_csv(df: DataFrame, target_file: str, sep: str = ",", null_value: str = CSV_NULL) -> None:
-    """Exactly one CSV file, header once, at ``target_file``.
+def write_single_csv(df: DataFrame, target_file: str, sep: str = ",", null_value: str = CSV_NULL, order: list | None = None) -> None:
+    """Exactly one CSV file, header once, at ``target_file``, with its rows sorted by ``order`` if given.
 
     The rows are gathered into one partition (one writer task), staged under
     the shared work folder, then renamed over the target; no folder is left
@@ -83,8 +83,9 @@ def write_single_csv(df: DataFrame, target_file: str, sep: str = ",", null_value
     spark = df.sparkSession
     stage = work_path(spark, "single-csv")
     try:
+        rows = df.repartition(1)
         (
-            df.repartition(1)
+            (rows.sortWithinPartitions(*order) if order else rows)
             .write.mode("overwrite")
             .options(**csv_options(sep, null_value))
             .option("emptyValue", '""')

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import csv
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators import compare as cmp
+from tallyspark.operators.purge import purge_engagement
 from tallyspark.plans import control
-from tallyspark.sinks.catalog import append_report
+from tallyspark.plans.ledger import execution_log
+from tallyspark.sinks.catalog import append_report, ensure_database, register_table
 
 
 def test_tables_from_dictionary(spark, mid_dir, scratch_dir):
@@ -54,3 +58,34 @@ def test_dictionary_tables_drop_first_and_partition(spark, mid_dir, scratch_dir)
     # dropping keeps the (empty) location, so the table is adopted again from its files
     assert set(out.select("table_name").distinct().toPandas().table_name) == set(names)
     assert spark.table(f"{database}.{target}").count() == 0
+
+
+def test_a_new_catalog_takes_up_the_report_it_finds(spark, scratch_dir):
+    # two databases over one folder: the second knows none of the tables that the first has written there
+    row = lambda name: spark.createDataFrame([(name,) + ("x",) * 10], cmp.REPORT_SCHEMA)
+    for name in ("a.parquet", "b.parquet"):
+        append_report(spark, row(name).drop("BatchRunTime") if name == "a.parquet" else row(name), "Recon", "x", "rep_" + uuid.uuid4().hex[:8], scratch_dir + "/shared")
+    table = append_report(spark, row("c.parquet"), "Recon", "x", "rep_" + uuid.uuid4().hex[:8], scratch_dir + "/shared")
+    assert sorted(r.TableName for r in spark.table(table).collect()) == ["a.parquet", "b.parquet", "c.parquet"]
+
+
+@pytest.mark.parametrize("partition_by", [[], ["period"], ["engagement_id"]])
+def test_purged_rows_leave_no_file(spark, scratch_dir, partition_by):
+    database, path = "purge_" + uuid.uuid4().hex[:8], scratch_dir + "/old"
+    rows = spark.createDataFrame([("E1", 1, "a"), ("E2", 1, "b"), (None, 2, "c"), ("E1", 3, "d")], "engagement_id string, period int, note string")
+    rows.repartition(3).write.partitionBy(*partition_by).parquet(path)
+    ensure_database(spark, database, scratch_dir + "/db")
+    register_table(spark, f"{database}.s_t", path)
+    worklist = spark.createDataFrame([("s", "t", 1)], "schema_name string, table_name string, hierarchy_id int")
+    done = purge_engagement(spark, worklist, "E1", database).first()
+    assert (done.status, done.rows_before, done.rows_after) == ("purged", 4, 2)
+    assert sorted(r.note for r in spark.table(f"{database}.s_t").collect()) == ["b", "c"]
+    assert sorted(r.note for r in spark.read.parquet(path).collect()) == ["b", "c"]
+
+
+def test_exported_run_summary_is_sorted(spark, mid_dir, scratch_dir):
+    execution_log(spark, mid_dir, scratch_dir)
+    with open(f"{scratch_dir}/execution_log_summary.csv", newline="", encoding="utf-8") as file:
+        rows = list(csv.DictReader(file, escapechar="\\"))
+    times = [r["start_time"] for r in rows]
+    assert times == sorted(times) and len(times) == spark.read.parquet(f"{mid_dir}/run_log.parquet").count()
