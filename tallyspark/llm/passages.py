@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.llm.filters import KeyFilter
 from tallyspark.llm.store import written
 
 # A cut falls after one byte in 2 ** CUT_BITS on average.
@@ -25,6 +26,8 @@ CUT_BITS = 5
 GEAR = np.random.default_rng(16).integers(0, 1 << 16, 256, dtype=np.uint16)
 # Shortest passage, in bytes.
 MIN_BYTES = 128
+# Bits of the filter of repeated chunks, 32 MB. It keeps out most others up to about 100 million repeated ones.
+FILTER_BITS = 1 << 28
 # A cut depends on so many bytes up to it, so cuts this close to the beginning of a copy can differ from the original's.
 CUT_REACH = 17
 
@@ -80,12 +83,16 @@ def shared_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """
     texts = docs.where("doc_id is not null and text <> ''").select("doc_id", F.col("text").cast("binary").alias("text"))
     chunks = written(texts.mapInPandas(_batched, "doc_id long, start int, length int, digest long"), "chunks")
-    firsts = (
+    firsts = written(
         chunks.groupBy("digest")
         .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-        .where("first_doc_id < last_doc_id")
+        .where("first_doc_id < last_doc_id"),
+        "repeated-chunks",
     )
-    copied = chunks.join(firsts, "digest").where("doc_id > first_doc_id").select("doc_id", "start", "length", "digest", "first_doc_id").distinct()
+    # most chunks occur once; they are left out before the join shuffles the rest
+    repeated = docs.sparkSession.sparkContext.broadcast(KeyFilter(firsts.select(F.col("digest").alias("key")), FILTER_BITS))
+    may_repeat = F.pandas_udf(lambda digests: pd.Series(repeated.value.has(digests.to_numpy().view(np.uint64))), "boolean")
+    copied = chunks.where(may_repeat("digest")).join(firsts, "digest").where("doc_id > first_doc_id").select("doc_id", "start", "length", "digest", "first_doc_id").distinct()
     in_order = Window.partitionBy("doc_id").orderBy("start", "length")
     begins = F.coalesce(F.lag(F.col("start") + F.col("length")).over(in_order) != F.col("start"), F.lit(True))
     runs = copied.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(in_order))
