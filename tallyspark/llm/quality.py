@@ -162,10 +162,11 @@ def train(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> Scorer:
     # at most three votes to the power of the number of heuristics
     beliefs = posteriors({r["votes"]: r["n"] for r in votes.groupBy("votes").agg(F.count("*").alias("n")).collect()})
     chosen = votes.orderBy(F.xxhash64("doc_id", "text_key"), "doc_id").limit(training_rows)
-    keys = chosen.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "votes").distinct()
+    keys = chosen.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("votes").alias("_votes")).distinct()
+    docs = docs.select("doc_id", "text")
     match = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key"))
     packed = F.pandas_udf(lambda texts: texts.fillna("").map(lambda t: features(t).tobytes()), "binary")
-    sample = docs.join(F.broadcast(keys), match).select("votes", packed(docs["text"]).alias("x")).toPandas()
+    sample = docs.join(F.broadcast(keys), match).select(F.col("_votes").alias("votes"), packed(docs["text"]).alias("x")).toPandas()
     x = np.frombuffer(b"".join(sample["x"]), dtype=np.float32).reshape(-1, FEATURES)
     return fit(x, sample["votes"].map(beliefs).to_numpy(dtype=np.float32))
 
