@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.store import text_key, without_rows, written
 from tallyspark.session import work_path
+from tallyspark.sources.files import list_entries
 
 
 def normalised(text: Column) -> Column:
@@ -27,9 +28,12 @@ def normalised(text: Column) -> Column:
 def open_index(spark: SparkSession, path: str, buckets: int) -> str:
     """Register the digest index kept at ``path``, new or existing, and return its table name.
 
-    ``buckets`` is fixed when the index is first written: pass the same number
-    ever after.
+    The number of ``buckets`` is fixed when the index is first opened. It is
+    part of the data folder's name, from which later calls take it.
     """
+    stored = [e.name for e in list_entries(spark, path) if e.name.startswith("buckets-")]
+    buckets = int(stored[0].split("-")[1]) if stored else buckets
+    path = f"{path.rstrip('/')}/buckets-{buckets}"
     name = f"digest_index_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
     location = path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
@@ -61,7 +65,8 @@ def deduplicate(docs: DataFrame, index_path: str | None = None, buckets: int | N
     )
     groups = digests.groupBy("digest").agg(F.max("doc_id").alias("doc_id"), F.count("*").alias("group_size"))
     fresh = groups.join(spark.table(index).select("digest").hint("merge"), "digest", "left_anti")
-    fresh.select("digest", "doc_id").repartition(buckets, "digest").write.insertInto(index)
+    stored = int(spark.sql(f"DESCRIBE TABLE EXTENDED {index}").where("col_name = 'Num Buckets'").first()["data_type"])
+    fresh.select("digest", "doc_id").repartition(stored, "digest").write.insertInto(index)
     # written first, so that nothing but the copies themselves meets in the last join and adaptive execution can split them
     stays = written(
         groups.select("digest", "group_size").join(spark.table(index).withColumnRenamed("doc_id", "keep_id"), "digest"), "digest-groups"
