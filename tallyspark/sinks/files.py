@@ -8,16 +8,30 @@ data should be exported as folders of part files.
 
 from __future__ import annotations
 
+import json
 import math
+import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tallyspark.functions.joins import input_bytes
 from tallyspark.functions.text import qcol
 from tallyspark.session import work_path
-from tallyspark.sources.files import CSV_NULL, _fs, csv_options, extension, read_csv
+from tallyspark.sources.files import (
+    CSV_NULL,
+    TABLE_NOTE,
+    TEXT_SEPARATORS,
+    _fs,
+    csv_options,
+    extension,
+    path_exists,
+    read_csv,
+    table_note,
+)
 
 # Input that one task of a partitioned write takes on.
 WRITE_TASK_BYTES = 512 * 1024 * 1024
@@ -194,17 +208,110 @@ def materialize(df: DataFrame, schema_name: str, table_name: str, target_path: s
     return out
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def _write_note(spark: SparkSession, path: str, schema: StructType, partition_by: list[str]) -> None:
+    fs, note = _fs(spark, f"{path.rstrip('/')}/{TABLE_NOTE}")
+    stream = fs.create(note, True)
+    try:
+        stream.write(bytearray(json.dumps({"schema": schema.jsonValue(), "partition_by": partition_by}).encode()))
+    finally:
+        stream.close()
+
+
+def _with_new_columns(known: StructType, added: StructType) -> StructType:
+    """The columns of a table once rows with the columns ``added`` join it."""
+    types = {f.name: f.dataType for f in known}
+    changed = [f.name for f in added if types.get(f.name, f.dataType) != f.dataType]
+    if changed:
+        raise ValueError(f"columns have other types than in the table: {changed}")
+    return StructType([*known, *(f for f in added if f.name not in types)])
+
+
+def write_table(
+    df: DataFrame,
+    path: str,
+    mode: str = "overwrite",
+    partition_by: list[str] | None = None,
+    single_file: bool = False,
+) -> None:
     """Write a table in the format that the target's extension names, in any case.
 
-    ``.parquet`` is Parquet; ``.csv`` and ``.txt`` are text in the library's
-    lossless CSV dialect; ``.orc`` and ``.json`` are what they say. A missing
-    or unknown extension is an error, and nothing is written.
+    ``.parquet`` and ``.delta`` (needs the Delta Lake package) are what they
+    say, as are ``.orc`` and ``.json``; ``.csv`` and ``.txt`` are text in the
+    library's lossless dialect, separated by commas and pipes. A missing or
+    unknown extension is an error, and nothing is written.
+    :func:`tallyspark.sources.files.read_table` needs only the path to read the
+    table back.
+
+    ``mode`` is ``overwrite``, ``append``, ``ignore`` or ``error``. Rows appended
+    to a Parquet table may bring new columns, which earlier rows read as NULL;
+    no existing file is touched. ``partition_by`` is for Parquet and Delta; a
+    partition column can't hold '', which a folder name can't tell from NULL.
+    ``single_file`` writes one ``.csv`` file at exactly ``path``.
+    :func:`replace_partition` overwrites part of a table.
     """
-    ext = extension(path)
-    if ext in ("csv", "txt"):
-        write_csv(df, path, mode=mode)
-    elif ext in ("parquet", "orc", "json"):
-        df.write.mode(mode).format(ext).save(path)
-    else:
+    spark, ext, partition_by = df.sparkSession, extension(path), list(partition_by or [])
+    if ext not in ("parquet", "delta", "orc", "json", "csv", "txt"):
         raise ValueError(f"unsupported file extension: {path}")
+    if single_file:
+        if ext != "csv" or mode != "overwrite" or partition_by:
+            raise ValueError("a single file is a .csv that is written whole")
+        write_single_csv(df, path)
+        return
+    if partition_by and ext not in ("parquet", "delta"):
+        raise ValueError(f"a .{ext} table has no partitions")
+    if ext in ("delta", "orc", "json"):
+        merge = {"mergeSchema": "true"} if ext == "delta" and mode == "append" else {}
+        df.write.mode(mode).format(ext).options(**merge).partitionBy(*partition_by).save(path)
+        return
+    exists = path_exists(spark, path)
+    if exists and mode == "ignore":
+        return
+    schema = df.schema
+    if exists and mode == "append":
+        note = table_note(spark, path)
+        if note is None:
+            raise ValueError(f"not a table of this writer: {path}")
+        if partition_by and partition_by != note[1]:
+            raise ValueError(f"the table is partitioned by {note[1]}")
+        schema, partition_by = _with_new_columns(note[0], schema), note[1]
+        if ext != "parquet" and set(df.columns) != set(note[0].names):
+            raise ValueError("rows appended to a text table must have its columns")
+        df = df.select(*[qcol(c) for c in schema.names if c in df.columns])
+    texts = [c for c in partition_by if isinstance(df.schema[c].dataType, StringType)]
+    if texts and not df.where(reduce(or_, [qcol(c) == "" for c in texts])).isEmpty():
+        raise ValueError(f"a partition column holds an empty text: {texts}")
+    if exists and mode == "append":
+        _write_note(spark, path, schema, partition_by)
+    if ext == "parquet":
+        write_parquet(df, path, mode, partition_by)
+    else:
+        write_csv(df, path, mode, TEXT_SEPARATORS[ext])
+    if not exists or mode != "append":
+        _write_note(spark, path, schema, partition_by)
+
+
+def replace_partition(df: DataFrame, path: str, column: str, value: int | str) -> None:
+    """Replace the rows of a Parquet table in which ``column`` is ``value`` with those of ``df``.
+
+    The table must be partitioned by ``column`` alone, so the other partitions
+    are neither read nor written. If any new row has another value, or the
+    columns differ, that is an error and the table stays as it is. Without new
+    rows the partition becomes empty. ``df`` may read from the table itself.
+    """
+    spark = df.sparkSession
+    schema, partition_by = table_note(spark, path) or (None, None)
+    if partition_by != [column]:
+        raise ValueError(f"not partitioned by {column} alone: {path}")
+    if not re.fullmatch(r"[\w.-]+", str(value)):
+        raise ValueError(f"not a plain partition value: {value!r}")
+    if set(df.columns) != set(schema.names) or _with_new_columns(schema, df.schema) != schema:
+        raise ValueError("the new rows must have the table's columns")
+    stage = work_path(spark, "replacement")
+    try:
+        df.write.parquet(stage)
+        rows = spark.read.schema(df.schema).parquet(stage)
+        if not rows.where(~qcol(column).eqNullSafe(F.lit(value))).isEmpty():
+            raise ValueError(f"new rows lie outside {column} = {value}")
+        rows.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+    finally:
+        _remove_own(spark, stage)

@@ -9,17 +9,22 @@ distributed ``binaryFile`` source instead.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyspark.functions.text import qcol
+
 # The CSV dialect used for lossless exports and reads: a header row, ',' as
 # separator, '"' as quote and as escape (doubled quotes), NULL written as \N,
 # '' written as "", no trimming, fields may span lines, microsecond timestamps.
 CSV_NULL = "\\N"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Separators of the text tables that the library writes, by extension.
+TEXT_SEPARATORS = {"csv": ",", "txt": "|"}
 
 
 def csv_options(sep: str = ",", null_value: str | None = CSV_NULL) -> dict[str, str]:
@@ -101,25 +106,50 @@ def extension(path: str) -> str:
     return name.rsplit(".", 1)[-1].lower() if "." in name else ""
 
 
+# What the table writer notes down in a table's folder: all columns with their types, and the partition columns.
+TABLE_NOTE = "_table.json"
+
+
+def table_note(spark: SparkSession, path: str) -> tuple[StructType, list[str]] | None:
+    """Columns and partition columns that the table writer noted in the table's folder, or None without a note."""
+    fs, note = _fs(spark, f"{path.rstrip('/')}/{TABLE_NOTE}")
+    if not fs.exists(note):
+        return None
+    stream = fs.open(note)
+    try:
+        found = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+    return StructType.fromJson(found["schema"]), found["partition_by"]
+
+
 def read_table(spark: SparkSession, path: str, **options) -> DataFrame:
     """Read a table, choosing the format from the lower-cased extension.
 
-    ``.parquet``, ``.csv``, ``.txt`` (pipe-delimited unless ``sep`` is given),
-    ``.delta`` (needs the Delta Lake package), ``.orc`` and ``.json``. Any other
-    extension raises ``ValueError``.
+    ``.parquet``, ``.csv``, ``.txt``, ``.delta`` (needs the Delta Lake package),
+    ``.orc`` and ``.json``. Any other extension raises ``ValueError``.
+
+    A folder that :func:`tallyspark.sinks.files.write_table` wrote comes back
+    with the columns and types it had, those added later included, and no file
+    is opened to find them out. Text from elsewhere is read as delivered:
+    ``.txt`` is pipe-delimited unless ``sep`` is given, and has no quoting.
     """
     ext = extension(path)
+    if ext not in ("parquet", "csv", "txt", "delta", "orc", "json"):
+        raise ValueError(f"unsupported file extension: {path}")
+    if ext in ("delta", "orc", "json"):
+        return spark.read.format(ext).load(path)
+    note = table_note(spark, path)
     if ext == "parquet":
-        return spark.read.parquet(path)
-    if ext == "csv":
-        return read_csv(spark, path, **options)
-    if ext == "txt":
+        if note is None:
+            return spark.read.parquet(path)
+        schema = note[0]
+        return spark.read.schema(schema).parquet(path).select(*map(qcol, schema.names))
+    if note is not None:
+        options = {"schema": note[0], "sep": TEXT_SEPARATORS[ext]} | options
+    elif ext == "txt":
         return read_delimited_text(spark, path, **options)
-    if ext == "delta":
-        return spark.read.format("delta").load(path)
-    if ext in ("orc", "json"):
-        return spark.read.format(ext).load(path)
-    raise ValueError(f"unsupported file extension: {path}")
+    return read_csv(spark, path, **options)
 
 
 # --------------------------------------------------------------------------

@@ -7,7 +7,8 @@ import os
 import pytest
 
 from tallyspark.plans import exports as ex
-from tallyspark.sinks.files import write_table
+from tallyspark.sinks.files import replace_partition, write_table
+from tallyspark.sources.files import read_table
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -17,6 +18,7 @@ CASES = [
     (ex.materialize_hot_engagement, ex.HOT_ENGAGEMENT_SQL),
     (ex.export_staged_parquet, ex.STAGED_SQL),
     (ex.export_run_log_by_extension, ex.RUN_LOG_BY_EXTENSION_SQL),
+    (ex.publish_run, ex.PUBLISH_RUN_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -67,3 +69,58 @@ def test_unknown_extension_is_refused(spark, scratch_dir):
         with pytest.raises(ValueError):
             write_table(spark.range(1), f"{scratch_dir}/{name}")
         assert not os.path.exists(f"{scratch_dir}/{name}")
+
+
+ODD_TEXTS = ["", None, " p ", "007", "a|b", "a,b", 'say "hi"', '"', "two\nlines", "two\r\nlines", "\\", "é"]
+
+
+@pytest.mark.parametrize("name", ["t.parquet", "t.csv", "t.txt", "t.TXT"])
+def test_tables_survive_writer_and_reader(spark, scratch_dir, name):
+    df = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "x int, y string")
+    for mode, times in (("overwrite", 1), ("append", 2), ("ignore", 2), ("overwrite", 1)):
+        write_table(df, f"{scratch_dir}/{name}", mode=mode)
+        back = read_table(spark, f"{scratch_dir}/{name}")
+        assert back.dtypes == df.dtypes
+        assert sorted(back.collect(), key=lambda r: r.x) == [r for r in df.collect() for _ in range(times)]
+
+
+def test_single_file_keeps_every_text(spark, scratch_dir):
+    df = spark.createDataFrame([(str(i), t) for i, t in enumerate(ODD_TEXTS)], "x string, y string")
+    write_table(df, f"{scratch_dir}/one.csv", single_file=True)
+    assert os.path.isfile(f"{scratch_dir}/one.csv")
+    assert sorted(read_table(spark, f"{scratch_dir}/one.csv").collect(), key=lambda r: int(r.x)) == df.collect()
+
+
+def test_partition_values_keep_their_text(spark, scratch_dir):
+    df = spark.createDataFrame([("007", 1), (" a/b ", 2), (None, 3), ("7", 4)], "p string, v int")
+    write_table(df, f"{scratch_dir}/t.parquet", partition_by=["p"])
+    back = read_table(spark, f"{scratch_dir}/t.parquet")
+    assert back.columns == ["p", "v"] and sorted(back.collect(), key=lambda r: r.v) == df.collect()
+    with pytest.raises(ValueError):
+        write_table(df.fillna(""), f"{scratch_dir}/t.parquet", partition_by=["p"])
+    assert read_table(spark, f"{scratch_dir}/t.parquet").count() == 4
+
+
+def test_new_columns_leave_old_files_alone(spark, scratch_dir):
+    path = f"{scratch_dir}/t.parquet"
+    write_table(spark.range(3), path)
+    before = {f: os.stat(f"{path}/{f}").st_mtime_ns for f in os.listdir(path) if f.startswith("part-")}
+    write_table(spark.range(3, 5).selectExpr("id", "'x' as note"), path, mode="append")
+    assert before.items() <= {f: os.stat(f"{path}/{f}").st_mtime_ns for f in os.listdir(path)}.items()
+    assert sorted((r.id, r.note) for r in read_table(spark, path).collect()) == [(0, None), (1, None), (2, None), (3, "x"), (4, "x")]
+    with pytest.raises(ValueError):
+        write_table(spark.createDataFrame([("5",)], "id string"), path, mode="append")
+
+
+def test_partition_is_replaced_alone(spark, scratch_dir):
+    path = f"{scratch_dir}/t.parquet"
+    df = spark.createDataFrame([(2023, 1), (2024, 2), (2024, 3)], "y int, v int")
+    rows = lambda: sorted(tuple(r) for r in read_table(spark, path).collect())
+    write_table(df, path, partition_by=["y"])
+    with pytest.raises(ValueError):
+        replace_partition(df, path, "y", 2024)
+    assert rows() == [(2023, 1), (2024, 2), (2024, 3)]
+    replace_partition(read_table(spark, path).where("y = 2024").selectExpr("y", "v * 10 as v"), path, "y", 2024)
+    assert rows() == [(2023, 1), (2024, 20), (2024, 30)]
+    replace_partition(df.where("false"), path, "y", 2024)
+    assert rows() == [(2023, 1)]
