@@ -356,6 +356,66 @@ def compare_columns(spark: SparkSession, src: DataFrame, dst: DataFrame, exclude
     return _finish_columns(spark, summary, cols).orderBy("column_pos").drop("column_pos")
 
 
+def uneven_keys(src: DataFrame, dst: DataFrame, key: str, exclude: Iterable[str] = ()) -> tuple[DataFrame, DataFrame, set[str]]:
+    """Keys whose rows are not the same multiset on both sides, and all distinct rows with their counts.
+
+    Returns the keys with ``source_rows`` and ``destination_rows``, then the
+    distinct rows (``source_rows`` and ``destination_rows`` of each) and their
+    columns that are not comparison text yet. Copies are counted before the
+    rows meet, so a frequent row costs no more than a rare one.
+    """
+    cols = [key, *(c for c in _compared_columns(src, dst, exclude) if c != key)]
+    g, ns, nd, raw = row_counts(src, dst, cols)
+    rows = g.withColumnsRenamed({ns: "source_rows", nd: "destination_rows"})
+    keys = (
+        rows.groupBy(qcol(key))
+        .agg(
+            F.sum("source_rows").alias("source_rows"),
+            F.sum("destination_rows").alias("destination_rows"),
+            F.bool_or(F.col("source_rows") != F.col("destination_rows")).alias("__uneven"),
+        )
+        .where("__uneven")
+        .drop("__uneven")
+    )
+    return keys, rows, raw
+
+
+def judged_keys(src: DataFrame, dst: DataFrame, key: str, exclude: Iterable[str] = ()) -> DataFrame:
+    """Every key whose rows differ between the sides, with the values of each column.
+
+    Columns: the key as compared, ``source_rows``, ``destination_rows``,
+    ``columns`` (for each compared column its ``name`` and the sorted distinct
+    values of either side, ``source`` and ``dest``) and ``change``:
+    'source_only', 'destination_only', 'changed' (a column's values differ),
+    'copies' (only the numbers of rows do) or NULL (the same values in other
+    combinations). Only rows of such keys reach the lists of values.
+    """
+    keys, rows, raw = uneven_keys(src, dst, key, exclude)
+    cols = [c for c in rows.columns if c not in (key, "source_rows", "destination_rows")]
+    wanted = keys.select(qcol(key).alias("__key"))
+    uneven = rows.join(wanted, qcol(key).eqNullSafe(F.col("__key")), "left_semi")
+    text = uneven.select(qcol(key), *as_text(uneven, cols, raw), "source_rows", "destination_rows")
+
+    def values(column: str, side: str) -> Column:
+        found = F.collect_set(F.when(F.col(side) > 0, F.struct(qcol(column).alias("v"))))
+        return F.transform(F.sort_array(found), lambda x: x["v"])
+
+    sides = [
+        F.struct(F.lit(c).alias("name"), values(c, "source_rows").alias("source"), values(c, "destination_rows").alias("dest"))
+        for c in cols
+    ]
+    g = text.groupBy(qcol(key)).agg(
+        F.array(*sides).alias("columns"), F.sum("source_rows").alias("source_rows"), F.sum("destination_rows").alias("destination_rows")
+    )
+    change = (
+        F.when(F.col("destination_rows") == 0, "source_only")
+        .when(F.col("source_rows") == 0, "destination_only")
+        .when(F.exists("columns", lambda c: ~c["source"].eqNullSafe(c["dest"])), "changed")
+        .when(F.col("source_rows") != F.col("destination_rows"), "copies")
+    )
+    return g.withColumn("change", change)
+
+
 def keyed_differences(src: DataFrame, dst: DataFrame, key: str, exclude: Iterable[str] = ()) -> DataFrame:
     """Which columns changed for each key, and the values on both sides.
 
@@ -365,42 +425,26 @@ def keyed_differences(src: DataFrame, dst: DataFrame, key: str, exclude: Iterabl
     ones, sorted, NULL first. ``change`` is 'changed' for each column whose
     values differ. Keys on one side only give one row 'source_only' or
     'destination_only', and keys that differ only in their number of rows one
-    row 'copies'. Both sides are grouped together in one shuffle on the key.
+    row 'copies'.
     """
-    cols = [c for c in _compared_columns(src, dst, exclude) if c != key]
-    u, ns, nd, _ = signed_union(src, dst, [key, *cols], raw_ok=False)
-
-    def values(column: str, side: str) -> Column:
-        found = F.collect_set(F.when(F.col(side) == 1, F.struct(qcol(column).alias("v"))))
-        return F.transform(F.sort_array(found), lambda x: x["v"])
-
-    sides = [F.struct(F.lit(c).alias("name"), values(c, ns).alias("source"), values(c, nd).alias("dest")) for c in cols]
-    g = u.groupBy(qcol(key)).agg(
-        F.sum(ns).alias("source_rows"), F.sum(nd).alias("destination_rows"), F.array(*sides).alias("columns")
-    )
     changed = F.transform(
         F.filter("columns", lambda c: ~c["source"].eqNullSafe(c["dest"])),
-        lambda c: F.struct(
-            c["name"].alias("column_name"), F.lit("changed").alias("change"),
-            c["source"].alias("source_values"), c["dest"].alias("destination_values"),
-        ),
+        lambda c: F.struct(c["name"].alias("column_name"), c["source"].alias("source_values"), c["dest"].alias("destination_values")),
     )
     nothing = F.lit(None)
-
-    def whole(change: str) -> Column:
-        row = [nothing.cast("string").alias("column_name"), F.lit(change).alias("change")]
-        lists = [nothing.cast("array<string>").alias(c) for c in ("source_values", "destination_values")]
-        return F.array(F.struct(*row, *lists))
-
-    events = (
-        F.when(F.col("destination_rows") == 0, whole("source_only"))
-        .when(F.col("source_rows") == 0, whole("destination_only"))
-        .when((F.size(changed) == 0) & (F.col("source_rows") != F.col("destination_rows")), whole("copies"))
-        .otherwise(changed)
+    whole = F.array(
+        F.struct(
+            nothing.cast("string").alias("column_name"),
+            nothing.cast("array<string>").alias("source_values"),
+            nothing.cast("array<string>").alias("destination_values"),
+        )
     )
-    key_type = src.schema[key].dataType
-    return g.select(qcol(key).cast(key_type).alias(key), F.explode(events).alias("e"), "source_rows", "destination_rows").select(
-        qcol(key), "e.*", "source_rows", "destination_rows"
+    events = F.when(F.col("change") == "changed", changed).otherwise(whole)
+    return (
+        judged_keys(src, dst, key, exclude)
+        .where("change is not null")
+        .select(qcol(key).cast(src.schema[key].dataType).alias(key), F.explode(events).alias("e"), "change", "source_rows", "destination_rows")
+        .select(qcol(key), "e.column_name", "change", "e.source_values", "e.destination_values", "source_rows", "destination_rows")
     )
 
 

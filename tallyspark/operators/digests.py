@@ -38,7 +38,7 @@ def _data_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(files, _FILE)
 
 
-def _plain(path) -> Column:
+def plain_path(path) -> Column:
     """A file's path as the file system lists it; Spark's metadata column has it as a URI."""
     return F.regexp_replace(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "^file:/+", "file:/")
 
@@ -73,7 +73,7 @@ def file_digests(spark: SparkSession, path: str, key: str, exclude: list[str], m
     if paths:
         # a key that is a partition column stands in the folder names, so the layer's root is given
         read = spark.read.schema(layer.schema).option("basePath", path).parquet(*paths)
-        name = _plain(F.col("_metadata.file_path")).alias("file")
+        name = plain_path(F.col("_metadata.file_path")).alias("file")
         sums = read.select("*", name).groupBy("file", qcol(key).alias("key")).agg(*_row_sums(read, columns))
         sums = sums.join(small_side(now), "file").withColumn("about", F.lit(about)).select(*same, "about", "key", *_SUMS)
         still = sums if still is None else still.select(*same, "about", "key", *_SUMS).union(sums)

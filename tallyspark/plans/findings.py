@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import normalize_trim
-from tallyspark.operators import keys, layout, pairing, sums
+from tallyspark.operators import documents, keys, layout, pairing, profiles, sums
 from tallyspark.operators.digests import locate_differences
 from tallyspark.plans.recon import JOURNAL_COMPARED
 from tallyspark.session import read_table, table_path, work_path
@@ -104,3 +104,31 @@ SELECT extraction_id, sum(s)::BIGINT AS source_rows, sum(d)::BIGINT AS destinati
   CASE WHEN sum(d) = 0 THEN 'source_only' WHEN sum(s) = 0 THEN 'destination_only' WHEN bool_and(s = d) THEN 'equal' ELSE 'different' END AS status
 FROM g GROUP BY extraction_id
 """
+
+
+DOCUMENT = ["engagement_id", "document_number"]
+
+
+def largest_posting_documents(spark: SparkSession, data_dir: str, directory: str | None = None) -> DataFrame:
+    """The whole journal documents that hold an engagement's largest posting, as audit evidence."""
+    path = table_path(data_dir, "journal_staged")
+    found = documents.write_directory(spark, path, DOCUMENT, "amount", directory or work_path(spark, "document-directory"))
+    return documents.fetch_documents(spark, path, found, documents.holding_largest(found, DOCUMENT, "engagement_id"))
+
+
+LARGEST_POSTING_DOCUMENTS_SQL = """
+SELECT j.* FROM journal_staged j WHERE EXISTS (
+  SELECT 1 FROM (SELECT engagement_id, document_number FROM journal_staged
+    QUALIFY abs(amount) = max(abs(amount)) OVER (PARTITION BY engagement_id)) w
+  WHERE w.engagement_id IS NOT DISTINCT FROM j.engagement_id AND w.document_number IS NOT DISTINCT FROM j.document_number)
+"""
+
+
+def frequent_journal_values(spark: SparkSession, data_dir: str, memory: str | None = None) -> DataFrame:
+    """What the journal layers' columns hold most often, from one profile stored per layer under ``memory``."""
+    memory = memory or work_path(spark, "profiles")
+    stored = []
+    for table in ("journal_staged", "journal_migrated"):
+        profiles.profile(read_table(spark, data_dir, table), exclude=["loaded_at"]).write.parquet(f"{memory}/{table}")
+        stored.append(spark.read.parquet(f"{memory}/{table}"))
+    return profiles.compare_profiles(*stored)

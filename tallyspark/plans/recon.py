@@ -13,10 +13,12 @@ statement.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.operators import compare as cmp
 from tallyspark.operators import layers
-from tallyspark.session import read_table
+from tallyspark.operators.repairs import repair_layer
+from tallyspark.session import read_table, table_path, work_path
 from tallyspark.sinks.catalog import append_report
 
 SOURCE_TABLE = "journal_staged"
@@ -61,8 +63,6 @@ def journal_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per configured column name of ``EXCLUDE_COLUMNS`` (routine
     'compare'); ``columns`` repeats the sorted list as the comparison reads it.
     """
-    from pyspark.sql import functions as F
-
     params = read_table(spark, data_dir, "control_parameters")
     table = cmp.exclusions_from_parameters(params, REPORT_TABLE_NAME)
     listed = (
@@ -322,3 +322,60 @@ SELECT names.c AS source_column, best.destination_column, coalesce(best.n, 0)::B
   coalesce((SELECT sum(n) FROM s WHERE s.c = names.c), 0)::BIGINT AS source_values
 FROM (SELECT unnest({[*JOURNAL_COMPARED, "loaded_at"]}) AS c) names LEFT JOIN best ON best.source_column = names.c
 """
+
+
+def repaired_journal(spark: SparkSession, data_dir: str, repairs: str | None = None) -> DataFrame:
+    """The migrated journal with the source's rows for every line that differs; ``repairs`` keeps what was replaced."""
+    source = read_table(spark, data_dir, SOURCE_TABLE)
+    return repair_layer(source, table_path(data_dir, DEST_TABLE), repairs or work_path(spark, "repairs"), "line_id", EXCLUDED)
+
+
+REPAIRED_JOURNAL_SQL = f"""{_grouped_sql(JOURNAL_COMPARED)},
+bad AS (SELECT line_id::BIGINT AS line_id FROM g GROUP BY line_id HAVING bool_or(ns <> nd))
+SELECT * FROM {DEST_TABLE} WHERE line_id NOT IN (SELECT line_id FROM bad)
+UNION ALL BY NAME
+SELECT * FROM {SOURCE_TABLE} WHERE line_id IN (SELECT line_id FROM bad)
+"""
+
+
+def migration_signoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide for each engagement whether its migrated journal and balances can replace the source.
+
+    Lines are judged as in :func:`journal_line_differences` and balances as in
+    :func:`balance_layer_tieout`. A line counts in every engagement that any of
+    its rows names, in either layer. ``accepted`` means that nothing differs.
+    """
+    src, dst = _layers(spark, data_dir)
+    counts = {
+        "changed_lines": ["changed", "copies"],
+        "missing_lines": ["source_only"],
+        "extra_lines": ["destination_only"],
+        "balance_differences": ["balance"],
+    }
+    named = F.filter("columns", lambda c: c["name"] == "engagement_id")[0]
+    lines = cmp.judged_keys(src, dst, "line_id", EXCLUDED).where("change is not null")
+    lines = lines.select(F.explode(F.array_union(named["source"], named["dest"])).alias("engagement_id"), "change")
+    balances = balance_layer_tieout(spark, data_dir).where("status not in ('equal', 'within_tolerance')")
+    found = lines.union(balances.select("engagement_id", F.lit("balance")))
+    for table in (SOURCE_TABLE, DEST_TABLE, "balance_snapshots", "balance_migrated"):
+        present = read_table(spark, data_dir, table).select(F.trim("engagement_id").alias("engagement_id")).distinct()
+        found = found.union(present.withColumn("change", F.lit("")))
+    signed = found.groupBy("engagement_id").agg(*[F.count_if(F.col("change").isin(kinds)).alias(c) for c, kinds in counts.items()])
+    return signed.withColumn("accepted", sum(F.col(c) for c in counts) == 0)
+
+
+MIGRATION_SIGNOFF_SQL = f"""
+WITH lines AS ({LINE_DIFFERENCES_SQL}), balances AS ({BALANCE_LAYER_TIEOUT_SQL}),
+named AS (SELECT DISTINCT line_id, trim(engagement_id, ' ') AS engagement_id
+  FROM (SELECT line_id, engagement_id FROM {SOURCE_TABLE} UNION ALL SELECT line_id, engagement_id FROM {DEST_TABLE})),
+found AS (
+  SELECT DISTINCT engagement_id, line_id, change FROM lines JOIN named USING (line_id)
+  UNION ALL SELECT engagement_id, NULL, 'balance' FROM balances WHERE status NOT IN ('equal', 'within_tolerance')
+  UNION ALL SELECT engagement_id, NULL, '' FROM named
+  UNION ALL SELECT trim(engagement_id, ' '), NULL, '' FROM balance_snapshots
+  UNION ALL SELECT trim(engagement_id, ' '), NULL, '' FROM balance_migrated)
+SELECT engagement_id, count(*) FILTER (change IN ('changed', 'copies')) AS changed_lines,
+  count(*) FILTER (change = 'source_only') AS missing_lines, count(*) FILTER (change = 'destination_only') AS extra_lines,
+  count(*) FILTER (change = 'balance') AS balance_differences, bool_and(change = '') AS accepted
+FROM found GROUP BY engagement_id
+"""

@@ -144,6 +144,50 @@ def latest_run_status(
     return best.select("file_id", "validation_id", "r.log_id", "r.status", "r.start_time", "r.end_time")
 
 
+# --------------------------------------------------------------------------
+# lines on their way from one layer to the other
+
+
+def migration_lag(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """How many journal lines of each load day have reached the destination, and the longest time one took.
+
+    Both layers are read as one stream. A line enters a layer at its earliest
+    load time there, and the earliest of several batches is the earliest of
+    all. So each micro-batch writes the earliest times of its own lines, no
+    state is held between batches, and lines may come in any order, at any
+    distance and more than once. The lag is negative if a line entered the
+    destination first, and NULL for a day without arrivals.
+    """
+    state_dir = state_dir or work_path(spark, "lag-stream")
+    entered = {"journal_staged": "source_time", "journal_migrated": "destination_time"}
+    sides = []
+    for table, column in entered.items():
+        times = [F.when(F.lit(c == column), F.col("loaded_at")).alias(c) for c in entered.values()]
+        sides.append(file_stream(spark, data_dir, table, files_per_batch).select("line_id", *times))
+    earliest = [F.min(c).alias(c) for c in entered.values()]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("line_id").agg(*earliest).write.mode("overwrite").parquet(f"{state_dir}/lines/batch={batch_id}")
+
+    _run(sides[0].union(sides[1]).writeStream.foreachBatch(write), f"{state_dir}/ck")
+    lines = spark.read.parquet(f"{state_dir}/lines").groupBy("line_id").agg(*earliest).where("source_time is not null")
+    lag = F.expr("cast(cast(destination_time - source_time as interval second) as decimal(18, 6))")
+    return lines.groupBy(F.to_date("source_time").alias("load_day")).agg(
+        F.count("*").alias("source_lines"), F.count("destination_time").alias("arrived_lines"), F.max(lag).cast("double").alias("longest_lag_seconds")
+    )
+
+
+MIGRATION_LAG_SQL = """
+WITH s AS (SELECT line_id, min(loaded_at) AS t FROM journal_staged GROUP BY line_id),
+d AS (SELECT line_id, min(loaded_at) AS t FROM journal_migrated GROUP BY line_id)
+SELECT s.t::DATE AS load_day, count(*) AS source_lines, count(d.t) AS arrived_lines,
+  max(epoch_us(d.t) - epoch_us(s.t)) / 1e6 AS longest_lag_seconds
+FROM s LEFT JOIN d USING (line_id) GROUP BY load_day
+"""
+
+
 # --------------------------------------------------------------------------
 # continuous ingestion
 
@@ -187,34 +231,29 @@ def change_feed_stream(
     table: str = "balance_snapshots",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The change feed of a snapshot table, emitted as each version lands complete.
-
-    The state is the previous version's rows, kept as Parquet under the state
-    folder next to the stream's checkpoint. For each version in a
-    micro-batch (in order) the changes against the previous version are
-    written to that version's own output folder, so a replayed batch rewrites
-    rather than repeats a version. Returns the whole feed.
+    """The change feed of a snapshot table, brought up to date as its rows land.
+
+    A version may land in several files and batches, in any order. Each
+    micro-batch stores its rows under their version and derives the changes of
+    every version that it adds to, and of the one after it, from all rows
+    stored so far. Both go to folders of their own, so a replayed batch rewrites
+    rather than repeats them. Once a version has landed whole, its changes are
+    final. Returns the whole feed.
     """
     state_dir = state_dir or work_path(spark, "change-feed-stream")
     snaps = file_stream(spark, data_dir, table, files_per_batch)
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        versions = sorted(r[0] for r in batch.select("version").distinct().collect())
-        for v in versions:
-            rows = batch.filter(F.col("version") == v)
-            prev_path = f"{state_dir}/previous"
-            if path_exists(spark, f"{prev_path}/_SUCCESS"):
-                prev = spark.read.parquet(prev_path)
-                pv = prev.select("version").first()
-                if pv is not None and pv[0] < v:
-                    both = prev.unionByName(rows)
-                    feed = chg.change_feed(both, keys, compare, [pv[0], v])
-                    feed.drop("_commit_version").write.mode("overwrite").parquet(
-                        f"{state_dir}/feed/_commit_version={v}"
-                    )
-            rows.write.mode("overwrite").parquet(f"{state_dir}/previous_next")
-            # the new previous version replaces the old one
-            spark.read.parquet(f"{state_dir}/previous_next").write.mode("overwrite").parquet(prev_path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stored = f"{state_dir}/rows"
+        batch.write.mode("overwrite").partitionBy("version").parquet(f"{stored}/batch={batch_id}")
+        rows = spark.read.schema(batch.schema).parquet(stored).select(*batch.columns)
+        landed = {r[0] for r in spark.read.parquet(f"{stored}/batch={batch_id}").select("version").distinct().collect()}
+        versions = sorted(r[0] for r in rows.select("version").distinct().collect())
+        for before, version in zip(versions, versions[1:]):
+            if landed & {before, version}:
+                both = rows.filter(F.col("version").isin(before, version))
+                feed = chg.change_feed(both, keys, compare, [before, version])
+                feed.drop("_commit_version").write.mode("overwrite").parquet(f"{state_dir}/feed/_commit_version={version}")
 
     _run(snaps.writeStream.foreachBatch(write), f"{state_dir}/ck")
     feed_path = f"{state_dir}/feed"

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.operators import digests, keys, pairing
+from tallyspark.operators import digests, documents, keys, pairing, profiles
 from tallyspark.plans import findings
 from tallyspark.session import read_table
 from tests.helpers import assert_same_rows
@@ -17,6 +18,7 @@ CASES = [
     (findings.open_journal_items, findings.OPEN_ITEMS_SQL),
     (findings.busiest_moments, findings.BUSIEST_MOMENTS_SQL),
     (findings.journal_by_account_and_date, findings.JOURNAL_ROWS_SQL),
+    (findings.largest_posting_documents, findings.LARGEST_POSTING_DOCUMENTS_SQL),
 ]
 
 
@@ -104,3 +106,34 @@ def test_only_changed_files_are_read_again(spark, mid_dir, scratch_dir):
     assert read == 1
     after = {r.extraction_id: r.status for r in findings.differing_extractions(spark, source, dest, memory).collect()}
     assert after == before | {extraction: "equal"}
+
+
+def test_only_files_with_a_wanted_document_are_opened(spark, scratch_dir):
+    path = f"{scratch_dir}/t.parquet"
+    rows = [(e, d if d else None, e * 100 + d if d != 3 else None) for e in range(8) for d in range(6) for _ in range(2)]
+    df = spark.createDataFrame(rows, "e int, d int, amount int").repartitionByRange(24, "e", "d")
+    df.write.parquet(path)
+    directory = documents.write_directory(spark, path, ["e", "d"], "amount", f"{scratch_dir}/directory")
+    got = documents.fetch_documents(spark, path, directory, documents.holding_largest(directory, ["e", "d"], "e"))
+    assert sorted(map(tuple, got.collect())) == [(e, 5, e * 100 + 5) for e in range(8) for _ in range(2)]
+    opened = [f for f in got.inputFiles() if "/t.parquet/" in f]
+    assert len(opened) <= 8 < len(spark.read.parquet(path).inputFiles())
+    missing = spark.createDataFrame([(1, None), (9, 9)], "e int, d int")
+    assert [tuple(r) for r in documents.fetch_documents(spark, path, directory, missing).collect()] == [(1, None, 100)] * 2
+    assert documents.fetch_documents(spark, path, directory, missing.where("e = 9")).isEmpty()
+
+
+def test_frequent_values_keep_their_bounds(spark):
+    rnd = random.Random(5)
+    n = 60_000
+    sides = [[(rnd.choice(["", None, " a", "a"]), str(int(rnd.paretovariate(0.6))), str(i)) for i in range(n)] for _ in range(2)]
+    stored = [profiles.profile(spark.createDataFrame(rows, "a string, b string, c string").repartition(7)) for rows in sides]
+    assert all(p.count() <= 3 * profiles.LISTED for p in stored)
+    got = {(r.column_name, r.value): (r.source_count, r.destination_count) for r in profiles.compare_profiles(*stored).collect()}
+    exact = [Counter((c, v and v.strip(" ")) for row in rows for c, v in zip("abc", row)) for rows in sides]
+    for value in exact[0].keys() | exact[1].keys():
+        counts = [e[value] for e in exact]
+        assert value in got or max(counts) < 0.01 * n
+        assert value not in got or (max(counts) >= 0.009 * n and all(abs(x - y) <= 0.001 * n for x, y in zip(got[value], counts)))
+    empty = profiles.profile(spark.createDataFrame([], "a string"))
+    assert profiles.compare_profiles(empty, empty).isEmpty()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from tallyspark.plans import balances as bal
 from tallyspark.plans import ledger
 from tallyspark.streaming import jobs
@@ -38,8 +40,6 @@ def test_change_feed_stream(spark, mid_dir, scratch_dir):
 
 def _split_table(src_dir, dst_dir, table, parts, seed):
     """Write a table as several files (rows shuffled, so arrivals are out of order)."""
-    import os
-
     import pyarrow.parquet as pq
 
     t = pq.read_table(os.path.join(src_dir, f"{table}.parquet"))
@@ -55,7 +55,6 @@ def _split_table(src_dir, dst_dir, table, parts, seed):
 
 
 def test_streams_over_several_batches_with_restart(spark, mid_dir, scratch_dir):
-    import os
     import shutil
 
     data = os.path.join(scratch_dir, "data")
@@ -77,8 +76,6 @@ def test_streams_over_several_batches_with_restart(spark, mid_dir, scratch_dir):
 
 
 def test_change_feed_stream_version_by_version(spark, mid_dir, scratch_dir):
-    import os
-
     import pyarrow.compute as pc
     import pyarrow.parquet as pq
 
@@ -103,7 +100,6 @@ def test_change_feed_stream_version_by_version(spark, mid_dir, scratch_dir):
 
 
 def test_ingest_stream_several_batches(spark, mid_dir, scratch_dir):
-    import os
     import shutil
 
     data = os.path.join(scratch_dir, "data")
@@ -118,3 +114,26 @@ def test_ingest_stream_several_batches(spark, mid_dir, scratch_dir):
     shutil.move(os.path.join(later, "journal_lines_3.parquet"), os.path.join(data, "journal_lines_3.parquet"))
     streamed = jobs.ingest_stream(spark, data, state, files_per_batch=1)
     assert_same_rows(streamed, mid_dir, ledger.INGEST_SQL)
+
+
+def test_versions_that_land_in_parts(spark, small_dir, scratch_dir):
+    from tallyspark.plans.balances import COMPARED, KEYS
+
+    data = os.path.join(scratch_dir, "data")
+    os.makedirs(data)
+    _split_table(small_dir, data, "balance_snapshots", 3, 5)
+    out = jobs.change_feed_stream(spark, data, KEYS, COMPARED, os.path.join(scratch_dir, "state"), files_per_batch=1)
+    assert_same_rows(out, small_dir, bal.CHANGE_FEED_SQL)
+
+
+def test_migration_lag_with_restart(spark, mid_dir, odd_dir, scratch_dir):
+    assert_same_rows(jobs.migration_lag(spark, odd_dir), odd_dir, jobs.MIGRATION_LAG_SQL)
+    data, later = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "journal_staged_2.parquet")
+    os.makedirs(data)
+    for table in ("journal_staged", "journal_migrated"):
+        _split_table(mid_dir, data, table, 3, 7)
+    os.replace(os.path.join(data, "journal_staged_2.parquet"), later)
+    jobs.migration_lag(spark, data, scratch_dir + "/state", files_per_batch=1)
+    os.replace(later, os.path.join(data, "journal_staged_2.parquet"))
+    for _ in range(2):
+        assert_same_rows(jobs.migration_lag(spark, data, scratch_dir + "/state", files_per_batch=1), mid_dir, jobs.MIGRATION_LAG_SQL)
