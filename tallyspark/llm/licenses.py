@@ -4,6 +4,8 @@ A notice is found by its five-word shingles; a shorter one is a single shingle
 of its own length. Overlapping windows over a text are compared with the
 templates by MinHash bands, and every template that a window may hold is then
 checked exactly: the window must contain at least 80% of the template's shingles.
+Related licences share most of their wording, so it must also contain a shingle
+that tells the template from each other one that resembles it.
 """
 
 from __future__ import annotations
@@ -34,19 +36,53 @@ NOTICES = {
         "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on "
         "an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
     ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later "
+        "version.",
+    ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
         "version.",
     ],
+    "LGPL-2.1": [
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later "
+        "version.",
+    ],
+    "LGPL-3.0": [
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
+        "version.",
+    ],
+    "AGPL-3.0": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
+        "version.",
+    ],
+    "BSD-2-Clause": [
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+        "disclaimer in the documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE "
+        "COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"",
+    ],
     "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+        "disclaimer in the documentation and/or other materials provided with the distribution. Neither the name of the copyright "
+        "holder nor the names of its contributors may be used to endorse or promote products derived from this software without "
+        "specific prior written permission. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"",
     ],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "ISC": [
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "
+        "\"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE",
+    ],
+    "0BSD": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. "
+        "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE",
     ],
     "CC-BY-4.0": [
         "Licensed under CC BY 4.0.",
@@ -85,6 +121,24 @@ def bands(values: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.array_min(F.transform(values, lambda v: F.xxhash64(v, band))))
 
 
+def telling_shingles(known: DataFrame) -> DataFrame:
+    """For each notice, the shingles that tell it from each other licence's notice that has 80% of its own.
+
+    A notice that is wholly part of another has none against that one.
+    """
+    theirs = known.select(F.col("license").alias("other"), F.col("notice").alias("other_notice"), F.explode("notice").alias("shingle"))
+    alike = (
+        known.select("license", "notice", F.explode("notice").alias("shingle"))
+        .join(theirs, "shingle")
+        .where("license <> other")
+        .groupBy("license", "notice", "other_notice")
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") >= CONTAINMENT * F.size("notice"))
+        .withColumn("telling", F.array_except("notice", "other_notice"))
+    )
+    return alike.where(F.size("telling") > 0).groupBy("license", "notice").agg(F.collect_set("telling").alias("telling"))
+
+
 def find_licenses(docs: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """List the licence notices in every document.
 
@@ -133,7 +187,8 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None) -> DataFr
         .groupBy("doc_id", "run", "reach", "slot")
         .agg(F.collect_set("shingle").alias("held"))
     )
-    banded = known.select("license", "notice", "run", "reach", F.posexplode(bands(F.col("notice"))).alias("band", "lowest"))
+    told = known.join(telling_shingles(known), ["license", "notice"], "left")
+    banded = told.select("license", "notice", "telling", "run", "reach", F.posexplode(bands(F.col("notice"))).alias("band", "lowest"))
     candidates = (
         windows.select("*", F.posexplode(bands(F.col("held"))).alias("band", "lowest"))
         .join(F.broadcast(banded), ["run", "reach", "band", "lowest"])
@@ -143,6 +198,7 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None) -> DataFr
     return (
         candidates.withColumn("containment", containment)
         .where(F.col("containment") >= CONTAINMENT)
+        .where(F.coalesce(F.forall("telling", lambda some: F.arrays_overlap("held", some)), F.lit(True)))
         .groupBy("doc_id", "license")
         .agg(
             F.max("containment").alias("containment"),
