@@ -77,3 +77,14 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document, by a model that nine of ten documents train."""
     return scoring.score_texts(_documents(spark, data_dir))
+
+
+def documents_without_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, with the passages that they share with earlier ones cut out of their texts."""
+    docs = _documents(spark, data_dir)
+    return passages.without_passages(docs, passages.shared_passages(docs))
+
+
+def documents_of_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that the quality classifier, trained on them without labels, takes for good."""
+    return quality.good_documents(_documents(spark, data_dir))

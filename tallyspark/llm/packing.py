@@ -104,7 +104,7 @@ class Limits:
     """What one sequence may hold."""
 
     tokens: int = 4096
-    segments: int = 256
+    segments: int = 4096
     loss_tokens: int = 4096
 
 
@@ -186,7 +186,8 @@ def pack(examples: Iterator[Example], limits: Limits, cut: bool = True, pool_siz
     pool, more = Pool(limits), True
     while True:
         arrived, waiting = [], pool.tokens
-        while more and len(pool.examples) + len(arrived) < pool_size and waiting < pool_size * limits.tokens:
+        # many examples to choose from, and enough short ones to fill a sequence
+        while more and (waiting < limits.tokens or len(pool.examples) + len(arrived) < pool_size and waiting < pool_size * limits.tokens):
             example = next(examples, None)
             more = example is not None
             if more:
