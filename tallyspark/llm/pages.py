@@ -50,10 +50,13 @@ TABLE_PLACES = {
     "tr": {"table"} | ROW_GROUPS,
     **dict.fromkeys(ROW_GROUPS, {"table"}),
 }
-# Table cells that are longer than this do not widen their column for the other rows.
+CELLS = {"td", "th"}
+# Table cells that are longer than this do not move the columns after them.
 WIDEST = 60
-# Deeper elements are read as siblings of the one at this depth.
+# Elements below this depth are laid out as if they stood side by side at this depth.
 MAX_DEPTH = 200
+# The most columns and rows that a cell may span in HTML.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
 
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMENT = re.compile(r"/\*.*?(?:\*/|$)", re.DOTALL)
@@ -84,35 +87,46 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#page")
         self.open = [self.root]
+        # Depths of the open elements by tag, so that deep pages take no longer to read than flat ones.
+        self.depths: dict[str, list[int]] = {}
         self.styles: list[str] = []
 
+    def _enter(self, element: Element) -> None:
+        self.depths.setdefault(element.tag, []).append(len(self.open))
+        self.open.append(element)
+
+    def _leave(self, depth: int) -> None:
+        """End the open elements from this depth on."""
+        while len(self.open) > depth:
+            self.depths[self.open.pop().tag].pop()
+
+    def _innermost(self, tags: set[str]) -> int:
+        """Depth of the innermost open element with one of these tags; 0 if there is none."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
+
     def _close(self, tags: set[str], scope: set[str]) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.open[depth].tag
-            if tag in tags:
-                del self.open[depth:]
-                return
-            if tag in scope:
-                return
+        depth = self._innermost(tags)
+        if depth and depth >= self._innermost(scope):
+            self._leave(depth)
 
     def _enter_table(self, tag: str) -> None:
         """Go back to where a part of the innermost table belongs, and open the row that a cell implies."""
-        place = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag in TABLE_PLACES[tag]), None)
-        if place is None:
+        place = self._innermost(TABLE_PLACES[tag])
+        if not place:
             return
-        del self.open[place + 1 :]
-        if tag in {"td", "th"} and self.open[-1].tag != "tr" and len(self.open) < MAX_DEPTH:
+        self._leave(place + 1)
+        if tag in CELLS and self.open[-1].tag != "tr":
             row = Element("tr")
             self.open[-1].children.append(row)
-            self.open.append(row)
+            self._enter(row)
 
     def _in_drawing(self) -> bool:
         """Whether the innermost open element belongs to SVG or MathML and not to HTML."""
-        return next((e.tag for e in reversed(self.open) if e.tag in {"svg", "math", "foreignobject"}), None) in {"svg", "math"}
+        return self._innermost({"svg", "math"}) > self._innermost({"foreignobject"})
 
     def handle_starttag(self, tag, attrs):
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
-            self.open.pop()
+            self._leave(len(self.open) - 1)
         if tag in ENDS_PARAGRAPH:
             self._close({"p"}, {"td", "th", "li", "div", "table", "button"})
         if tag in IMPLIED_ENDS:
@@ -123,17 +137,17 @@ class TreeBuilder(HTMLParser):
         if tag in UNDRAWN and self._in_drawing():
             element.attrs["hidden"] = None
         self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
-            self.open.append(element)
+        if tag not in VOID:
+            self._enter(element)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         # only SVG and MathML have self-closed elements; HTML ignores the slash
         if self.open[-1].tag == tag and self._in_drawing():
-            self.open.pop()
+            self._leave(len(self.open) - 1)
 
     def handle_endtag(self, tag):
-        if tag == "p" and all(e.tag != "p" for e in self.open):
+        if tag == "p" and not self.depths.get("p"):
             self.open[-1].children.append(Element("p"))
         elif tag not in VOID:
             self._close({tag}, {"table"} if tag not in {"table", "body", "html"} else set())
@@ -146,7 +160,7 @@ class TreeBuilder(HTMLParser):
             if fits_screen(self.open[-1].attrs.get("media") or "all"):
                 self.styles.append(data)
         elif self.open[-1].tag == "head" and data.strip():
-            self.open.pop()
+            self._leave(len(self.open) - 1)
         self.open[-1].children.append(data)
 
 
@@ -222,6 +236,26 @@ def is_hidden(element: Element, selectors: set[str]) -> bool:
     return not names.isdisjoint(selectors)
 
 
+def shown_tree(root: Element, selectors: set[str]) -> Element:
+    """The tree without what is hidden, at any depth, and no deeper than ``MAX_DEPTH``."""
+    shown = Element(root.tag)
+    waiting: list[tuple[Element | str, Element, int]] = [(child, shown, 1) for child in reversed(root.children)]
+    while waiting:
+        node, parent, depth = waiting.pop()
+        if isinstance(node, str):
+            parent.children.append(node)
+        elif not is_hidden(node, selectors):
+            copy = Element(node.tag, node.attrs)
+            parent.children.append(copy)
+            if depth < MAX_DEPTH:
+                waiting += [(child, copy, depth + 1) for child in reversed(node.children)]
+            elif node.children:
+                # an empty element, or a blank after a cell, keeps the content apart from what follows
+                end = " " if node.tag in CELLS else Element(node.tag)
+                waiting += [(child, parent, depth) for child in (end, *reversed(node.children))]
+    return shown
+
+
 class Layout:
     """Lines of text, filled from left to right."""
 
@@ -261,41 +295,89 @@ class Layout:
         return self.lines
 
 
-def _rows(element: Element, selectors: set[str]) -> list[list[Element]]:
-    """The cells of a table's rows, without those of tables inside it."""
-    rows = []
-    for child in element.children:
-        if isinstance(child, Element) and not is_hidden(child, selectors):
-            if child.tag == "tr":
-                rows.append([c for c in child.children if isinstance(c, Element) and c.tag in {"td", "th"} and not is_hidden(c, selectors)])
-            elif child.tag in ROW_GROUPS:
-                rows += _rows(child, selectors)
-    return rows
+def _elements(element: Element, tags: set[str]) -> list[Element]:
+    return [child for child in element.children if isinstance(child, Element) and child.tag in tags]
 
 
-def _write_loose(element: Element, selectors: set[str], out: Layout) -> None:
+def _row_groups(table: Element) -> list[list[Element]]:
+    """A table's rows, without those of tables inside it, by the group that no cell reaches out of."""
+    groups: list[list[Element]] = [[]]
+    for part in _elements(table, {"tr"} | ROW_GROUPS):
+        if part.tag == "tr":
+            groups[-1].append(part)
+        else:
+            groups += [_elements(part, {"tr"}), []]
+    return groups
+
+
+def _span(cell: Element, name: str, most: int) -> int:
+    digits = re.match(r"\s*([0-9]{1,9})", cell.attrs.get(name) or "")
+    count = int(digits[1]) if digits else 1
+    # a cell over 0 rows reaches to the end of its group
+    return min(count, most) if count else most if name == "rowspan" else 1
+
+
+def _placed(rows: list[Element]) -> list[list[tuple[int, int, str]]]:
+    """First column, column after the last, and text of the cells of each row."""
+    placed: list[list[tuple[int, int, str]]] = []
+    covered: dict[int, tuple[int, int]] = {}  # by first column: row and column after those that a cell spans
+    for number, row in enumerate(rows):
+        column, cells = 0, []
+        for cell in _elements(row, CELLS):
+            while column in covered and covered[column][0] > number:
+                column = covered[column][1]
+            end = column + _span(cell, "colspan", MOST_COLUMNS)
+            covered[column] = (number + _span(cell, "rowspan", MOST_ROWS), end)
+            cells.append((column, end, " ".join(filter(None, render(cell)))))
+            column = end
+        placed.append([cell for cell in cells if cell[2]])
+    return placed
+
+
+def _column_starts(cells: list[tuple[int, int, str]]) -> dict[int, int]:
+    """Where each column begins: two blanks after the longest cell that ends before it."""
+    starts: dict[int, int] = {}
+    ending = sorted(cells, key=lambda cell: cell[1], reverse=True)
+    free = 0
+    for column in sorted({cell[0] for cell in cells}):
+        while ending and ending[-1][1] <= column:
+            first, _, text = ending.pop()
+            if len(text) <= WIDEST:
+                free = max(free, starts[first] + len(text) + 2)
+        starts[column] = free
+    return starts
+
+
+def _write_loose(element: Element, out: Layout) -> None:
     """Write captions, and whatever else was put between the rows and cells of a table."""
     for child in element.children:
         if isinstance(child, str):
             out.text(child)
         elif child.tag == "tr" or child.tag in ROW_GROUPS:
-            if not is_hidden(child, selectors):
-                _write_loose(child, selectors, out)
-        elif element.tag != "tr" or child.tag not in {"td", "th"}:
-            _write(child, selectors, out)
-
-
-def _table(element: Element, selectors: set[str], out: Layout) -> None:
-    cells = [[" ".join(filter(None, render(c, selectors))) for c in row] for row in _rows(element, selectors)]
-    widths = [max((len(row[i]) for row in cells if i < len(row) and len(row[i]) <= WIDEST), default=0) for i in range(max(map(len, cells), default=0))]
-    _write_loose(element, selectors, out)
-    out.add(["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in cells])
-
-
-def _write(element: Element, selectors: set[str], out: Layout, number: int = 0) -> None:
+            _write_loose(child, out)
+        elif element.tag != "tr" or child.tag not in CELLS:
+            _write(child, out)
+
+
+def _table(element: Element, out: Layout) -> None:
+    """Write a table in aligned columns; what follows a cell that is too long goes to a new line, under its column."""
+    rows = [row for group in _row_groups(element) for row in _placed(group)]
+    starts = _column_starts([cell for row in rows for cell in row])
+    _write_loose(element, out)
+    lines = []
+    for row in rows:
+        line = ""
+        for column, _, text in row:
+            if line and len(line) + 2 > starts[column]:
+                lines.append(line)
+                line = ""
+            line = line.ljust(starts[column]) + text
+        lines.append(line)
+    out.add(lines)
+
+
+def _write(element: Element, out: Layout, number: int = 0) -> None:
     tag = element.tag
-    if is_hidden(element, selectors):
-        return
     if tag == "br":
         out.end_line()
         return
@@ -304,11 +386,11 @@ def _write(element: Element, selectors: set[str], out: Layout, number: int = 0)
     elif tag in BLOCKS:
         out.end_line()
     if tag == "table":
-        _table(element, selectors, out)
+        _table(element, out)
     elif tag == "pre":
-        out.add("".join(_plain(element)).strip("\n").split("\n"))
+        out.add("".join(_plain(element, [])).strip("\n").split("\n"))
     elif tag == "li":
-        out.add(render(element, selectors), f"{number}. " if number else "- ")
+        out.add(render(element), f"{number}. " if number else "- ")
     else:
         count = 0
         for child in element.children:
@@ -316,25 +398,40 @@ def _write(element: Element, selectors: set[str], out: Layout, number: int = 0)
                 out.text(child)
             else:
                 count += child.tag == "li"
-                _write(child, selectors, out, count if tag == "ol" else 0)
+                _write(child, out, count if tag == "ol" else 0)
     if tag in SPACED:
         out.gap()
     elif tag in BLOCKS:
         out.end_line()
 
 
-def _plain(element: Element) -> list[str]:
-    return [text for child in element.children for text in ([child] if isinstance(child, str) else _plain(child))]
+def _plain(element: Element, texts: list[str]) -> list[str]:
+    """Add an element's text with its own white space; line breaks and blocks begin new lines."""
+    for child in element.children:
+        if isinstance(child, str):
+            texts.append(child)
+        elif child.tag == "br":
+            texts.append("\n")
+        else:
+            _new_line(child, texts)
+            _plain(child, texts)
+            _new_line(child, texts)
+    return texts
+
+
+def _new_line(element: Element, texts: list[str]) -> None:
+    if element.tag in BLOCKS and texts and not texts[-1].endswith("\n"):
+        texts.append("\n")
 
 
-def render(element: Element, selectors: set[str]) -> list[str]:
-    """Lines of everything visible inside an element."""
+def render(element: Element) -> list[str]:
+    """Lines of the text inside an element."""
     out = Layout()
     for child in element.children:
         if isinstance(child, str):
             out.text(child)
         else:
-            _write(child, selectors, out)
+            _write(child, out)
     return out.finished()
 
 
@@ -343,7 +440,7 @@ def page_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
-    return "\n".join(render(builder.root, hidden_selectors(builder.styles)))
+    return "\n".join(render(shown_tree(builder.root, hidden_selectors(builder.styles))))
 
 
 def visible_text(html: Column) -> Column:
