@@ -1,8 +1,8 @@
 """Passages that several documents share, found by content-defined chunks.
 
-A rolling gear hash over the last 16 bytes cuts texts where their content says
-so. An insertion therefore moves no cut but those next to it, and a passage is
-cut alike wherever it stands. Chunks with equal digests are copies; runs of
+A rolling gear hash over the last 16 bytes cuts texts where it is lowest among
+its neighbours. An insertion therefore moves no cut but those near it, and a
+passage is cut alike wherever it stands, with two cuts or more if it is long enough. Chunks with equal digests are copies; runs of
 copied chunks, extended to where the texts begin to differ, are repeated passages.
 """
 
@@ -20,48 +20,68 @@ from pyspark.sql import functions as F
 from tallyspark.llm.filters import KeyFilter
 from tallyspark.llm.store import written
 
-# A cut falls after one byte in 2 ** CUT_BITS on average.
-CUT_BITS = 5
-# One random 16-bit value per byte.
-GEAR = np.random.default_rng(16).integers(0, 1 << 16, 256, dtype=np.uint16)
+# One random 32-bit value per byte.
+GEAR = np.random.default_rng(16).integers(0, 1 << 32, 256, dtype=np.uint32)
 # Shortest passage, in bytes.
 MIN_BYTES = 128
 # Bits of the filter of repeated chunks, 32 MB. It keeps out most others up to about 100 million repeated ones.
 FILTER_BITS = 1 << 28
-# A cut depends on so many bytes up to it, so cuts this close to the beginning of a copy can differ from the original's.
-CUT_REACH = 17
+# A hash depends on so many bytes.
+HASHED = 16
 
 
-def chunk_ends(text: np.ndarray) -> np.ndarray:
+def cut_window(min_bytes: int) -> int:
+    """Neighbours to compare hashes with, so that every copy of ``min_bytes`` has two cuts that the original has too.
+
+    All but the first 15 hashes of a copy equal the original's. Every window
+    of neighbours holds a cut, so two windows side by side hold two.
+    """
+    return max(1, (min_bytes - HASHED + 1) // 2)
+
+
+def _of_windows(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """Minimum or maximum of each ``width`` neighbouring values."""
+    size = 1
+    while 2 * size <= width:
+        values = pick(values[:-size], values[size:])
+        size *= 2
+    return pick(values[: size - width], values[width - size :]) if size < width else values
+
+
+def chunk_ends(text: np.ndarray, window: int) -> np.ndarray:
     """End positions of the chunks of a text given as bytes.
 
-    The gear hash ``h = 2 * h + gear[byte]`` keeps 16 bits, so it depends on
-    16 bytes. It is built for all positions at once by doubling: the hash of
-    ``2 * n`` bytes is that of the last ``n`` plus the shifted one before.
+    The gear hash ``h = 2 * h + gear[byte]`` runs over 16 bytes. It is built
+    for all positions at once by doubling: the hash of ``2 * n`` bytes is that
+    of the last ``n`` plus the shifted one before. A cut falls wherever a hash
+    is the lowest of some ``window`` neighbours, which is after one byte in
+    ``window / 2`` on average. Where a text repeats itself in steps shorter
+    than the window, only the first repeat is cut.
     """
-    if not len(text):
-        return np.empty(0, dtype=np.int64)
+    if len(text) < window:
+        return np.full(min(1, len(text)), len(text), dtype=np.int64)
     rolled = GEAR[text]
     for n in (1, 2, 4, 8):
         shifted = np.zeros_like(rolled)
-        shifted[n:] = rolled[:-n] << np.uint16(n)
+        shifted[n:] = rolled[:-n] << np.uint32(n)
         rolled = rolled + shifted
-    cut = rolled >> np.uint16(16 - CUT_BITS) == 0
-    cut[1:] &= ~cut[:-1]  # repeated bytes would else be cut at every position
-    cut[-1] = True
-    return np.flatnonzero(cut) + 1
+    lowest = np.pad(_of_windows(np.minimum, rolled, window), window - 1)
+    cuts = np.flatnonzero(rolled == _of_windows(np.maximum, lowest, window))
+    hashes = rolled[cuts]
+    cuts = cuts[np.append(True, hashes[1:] != hashes[:-1])[: len(cuts)]] + 1
+    return cuts if len(cuts) and cuts[-1] == len(text) else np.append(cuts, len(text))
 
 
 def _digests(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Digest of each chunk with the 16 bytes that made the cut before it, since a few bytes alone recur by accident."""
     view = memoryview(text)
-    return np.fromiter((xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(np.maximum(starts - 16, 0).tolist(), ends.tolist())), "<u8", len(ends)).view("<i8")
+    return np.fromiter((xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(np.maximum(starts - HASHED, 0).tolist(), ends.tolist())), "<u8", len(ends)).view("<i8")
 
 
-def _chunks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _chunks(frames: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for doc_id, text in zip(frame["doc_id"], frame["text"]):
-            ends = chunk_ends(np.frombuffer(text, dtype=np.uint8))
+            ends = chunk_ends(np.frombuffer(text, dtype=np.uint8), window)
             starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
             yield pd.DataFrame({"doc_id": doc_id, "start": starts, "length": ends - starts, "digest": _digests(text, starts, ends)})
 
@@ -74,15 +94,17 @@ def shared_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     run of chunks that each occur in an earlier document. It is extended at
     both ends for as long as the text agrees with the document that holds the
     run's outermost chunk first, up to whole characters, and must then be at
-    least ``min_bytes`` long. Neighbouring passages can overlap. A copy
-    without two cuts has no chunk of its own to be found by.
+    least ``min_bytes`` long. Neighbouring passages can overlap. Every copy of
+    that length holds a whole chunk to be found by, unless it repeats itself
+    in short steps, as ruled lines do.
 
     Repeats within one document do not count. Rows without text or doc_id take
     no part, rows that repeat a document are listed once, and an empty table
     gives an empty result. Other columns are ignored.
     """
     texts = docs.where("doc_id is not null and text <> ''").select("doc_id", F.col("text").cast("binary").alias("text"))
-    chunks = written(texts.mapInPandas(_batched, "doc_id long, start int, length int, digest long"), "chunks")
+    window = cut_window(min_bytes)
+    chunks = written(texts.mapInPandas(lambda frames: _batched(frames, window), "doc_id long, start int, length int, digest long"), "chunks")
     firsts = written(
         chunks.groupBy("digest")
         .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
@@ -143,16 +165,18 @@ def _surroundings(frames: Iterator[pd.DataFrame], min_bytes: int) -> Iterator[pd
     Runs that cannot become long enough are left out.
     """
     columns = [column.split()[0] for column in SURROUNDINGS.split(", ")]
+    window = cut_window(min_bytes)
     for frame in frames:
         rows = []
         for doc_id, text, runs, digests in zip(frame["doc_id"], frame["text"], frame["runs"], frame["digests"]):
-            ends = chunk_ends(np.frombuffer(text, dtype=np.uint8))
+            ends = chunk_ends(np.frombuffer(text, dtype=np.uint8), window)
             starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
 
             def around(start: int, end: int) -> tuple[bytes, bytes]:
-                before = starts[max(0, np.searchsorted(starts, start) - 1)]
-                after = ends[min(len(ends) - 1, np.searchsorted(ends, end, "right"))]
-                return text[max(0, before - CUT_REACH) : start][::-1], text[end:after]
+                # cuts so near the edges of a copy can differ from the original's
+                before = min(starts[max(0, np.searchsorted(starts, start) - 1)], start - window) - HASHED
+                after = max(ends[min(len(ends) - 1, np.searchsorted(ends, end, "right"))], end + window)
+                return text[max(0, before) : start][::-1], text[end:after]
 
             for start, length, first_doc_id, *outermost in (map(int, run) for run in runs):
                 sides = around(start, start + length)
@@ -175,10 +199,10 @@ def _agreeing(own: bytes, held: bytes, side: int) -> int:
     return n
 
 
-def _batched(frames: Iterator[pd.DataFrame], rows: int = 200_000) -> Iterator[pd.DataFrame]:
+def _batched(frames: Iterator[pd.DataFrame], window: int, rows: int = 200_000) -> Iterator[pd.DataFrame]:
     """Chunks of many documents in one frame each, since small frames are slow to pass on."""
     waiting, size = [], 0
-    for frame in _chunks(frames):
+    for frame in _chunks(frames, window):
         waiting.append(frame)
         size += len(frame)
         if size >= rows:

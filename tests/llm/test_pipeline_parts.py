@@ -198,18 +198,15 @@ def test_shared_passages_are_found_and_cut(spark):
 
 
 def test_passages_reach_to_the_edges_of_the_copy(spark):
-    rows, with_chunks = [], set()
-    for i in range(40):
-        shared = f"<{_prose(500 + i, 60)[:198]}>"
+    rows = []
+    for i in range(100):
+        shared = f"<{_prose(500 + i, 60)[:126]}>"
         rows += [(2 * i, f"{_prose(i, 40)}A{shared}B{_prose(100 + i, 40)}"), (2 * i + 1, f"{_prose(200 + i, 30)}É{shared}é{_prose(300 + i, 30)}")]
-        cuts = passages.chunk_ends(np.frombuffer(shared.encode(), np.uint8))[:-1]
-        if (cuts >= passages.CUT_REACH).sum() > 1:
-            with_chunks.add(2 * i + 1)
     found = {r.doc_id: r for r in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     texts = {i: t.encode() for i, t in rows}
     got = {i: texts[i][r.start : r.start + r.length] for i, r in found.items()}
-    assert all(t[:1] == b"<" and t[-1:] == b">" and len(t) == 200 and found[i].first_doc_id == i - 1 for i, t in got.items())
-    assert len(with_chunks) > 30 and with_chunks <= set(got)
+    assert all(t[:1] == b"<" and t[-1:] == b">" and len(t) == 128 and found[i].first_doc_id == i - 1 for i, t in got.items())
+    assert set(got) == set(range(1, 200, 2))
     for own, held, side, n in [("é<", "è<", 1, 0), ("xé", "xè", 1, 1), ("xé", "xéa", 1, 3)]:
         assert passages._agreeing(own.encode(), held.encode(), side) == n
     assert passages._agreeing("éx".encode()[::-1], "©x".encode()[::-1], 0) == 1  # their last bytes are alike
@@ -217,8 +214,13 @@ def test_passages_reach_to_the_edges_of_the_copy(spark):
 
 def test_chunks_resist_insertions():
     text = _prose(5, 500).encode()
-    cut = lambda t: {t[a:b] for a, b in zip([0, *passages.chunk_ends(np.frombuffer(t, np.uint8))], passages.chunk_ends(np.frombuffer(t, np.uint8)))}
+
+    def cut(text: bytes) -> set[bytes]:
+        ends = passages.chunk_ends(np.frombuffer(text, np.uint8), passages.cut_window(128))
+        return {text[a:b] for a, b in zip([0, *ends], ends)}
+
     assert len(cut(text) - cut(b"inserted " + text)) <= 2
+    assert len(cut(b"-" * 5000)) < 10 and len(cut(b"=-" * 5000)) < 10  # not at every repeat
 
 
 def test_digest_likeness(spark):
@@ -262,6 +264,29 @@ def test_page_layout():
     assert [pages.page_text(h) for h in (None, "", "<script>x", "<![x <!a <", "<div>" * 3000 + "deep")][-1] == "deep"
 
 
+def test_hidden_text_stays_hidden_at_any_depth():
+    deep = "<div>" * 5000
+    hidden = "<script>x()</script><style>.gone{display:none}</style><p hidden>a</p><div class=gone><b>b</b></div>"
+    assert pages.page_text(f"{deep}{hidden}<p>one<p>two <b>three</b><table><td>4<td>5</table>") == "one\n\ntwo three\n\n4 5"
+    assert pages.page_text(f"<div class=gone>{deep}c{'</div>' * 5001}{hidden}end") == "end"
+
+
+def test_preformatted_text_keeps_its_lines():
+    assert pages.page_text("<pre>\na<br>  b\n<script>x</script><i hidden>y</i><div>c</div>d</pre>") == "a\n  b\nc\nd"
+
+
+def test_cells_over_several_columns_or_rows_keep_the_others_aligned():
+    page = "<table><tr><th rowspan=2>Fruit<th colspan=2>Sold in<th>Note<tr><th>May<th>June<th>-<tr><td>pear<td>10<td>200<td>ok</table>"
+    assert pages.page_text(page) == "Fruit  Sold in    Note\n       May  June  -\npear   10   200   ok"
+    group = "<table><tbody><tr><td rowspan=0>a<td>b<tr><td>c</tbody><tbody><tr><td>d<td>e</table>"
+    assert pages.page_text(group) == "a  b\n   c\nd  e"
+
+
+def test_a_long_cell_moves_no_column():
+    long = "word " * 30
+    assert pages.page_text(f"<table><tr><td>ab<td>x<tr><td>{long}<td>y</table>") == f"ab  x\n{long.strip()}\n    y"
+
+
 def test_tables_keep_all_their_text():
     want = "Name  Qty\npear  3"
     assert pages.page_text("<table><thead><th>Name<th>Qty</thead><tbody><td>pear<td>3</table>") == want
