@@ -32,8 +32,10 @@ from tallyspark.functions.joins import small_side
 from tallyspark.functions.numbers import standardize_number, to_amount
 from tallyspark.functions.text import name_key, qcol
 from tallyspark.operators.control import lookup_parameters
-from tallyspark.operators.ledger import ingest_lines, journal_balance_tieout, with_file_meta
+from tallyspark.operators.ledger import dedupe_lines, journal_balance_tieout, with_file_meta
 
+# Columns of the lines that some routine reads whatever the settings are.
+CHECKED_COLUMNS = {"line_id", "file_id", "extraction_id", "engagement_id", "company_code", "gl_account", "entered_by", "currency"}
 STATUS_IDS = {"Succeeded": 2, "Failed": 3, "Skipped": 4, "Warning": 5}
 
 
@@ -50,8 +52,23 @@ def routine_settings(params: DataFrame) -> dict[str, str | None]:
     return {f"{r['routine_id']}.{r['name']}": r["parameter_value"] for r in rows}
 
 
+def parse_lines(lines: DataFrame, files: DataFrame, settings: dict[str, str | None]) -> DataFrame:
+    """Lines of known files, repeats included, with ``parsed_date`` and ``parsed_amount`` beside the text.
+
+    Other columns than the routines read are left out. Write the result before
+    checking it: every routine then reads it without parsing a line again.
+    """
+    named = (settings.get(name) for name in ("CHECK_MANDATORY.COLUMNS", "CHECK_DUPLICATES.KEY"))
+    read = CHECKED_COLUMNS.union(*(_columns_named(names, lines.columns)[0] for names in named))
+    return with_file_meta(lines, files, "inner").select(
+        *(qcol(c) for c in lines.columns if c in read),
+        parse_date_spec(F.col("posting_date"), F.col("date_spec")).alias("parsed_date"),
+        to_amount(standardize_number(F.col("amount"), F.col("decimal_separator"))).alias("parsed_amount"),
+    )
+
+
 def file_measures(lines: DataFrame, files: DataFrame, settings: dict[str, str | None]) -> DataFrame:
-    """Violations of every measured routine per file, in long form.
+    """Violations of every measured routine per file, in long form, from lines that :func:`parse_lines` returned.
 
     Columns: ``file_id, routine_name, rows, violations, note``. A routine
     whose settings are absent has no violations count, since nothing was checked.
@@ -66,18 +83,13 @@ def file_measures(lines: DataFrame, files: DataFrame, settings: dict[str, str |
     allowed = [c.strip() for c in (settings.get("CHECK_CURRENCY.ALLOWED") or "").split(",") if c.strip()]
     tolerance = int(settings.get("CHECK_ROW_COUNT.TOLERANCE") or 0)
 
-    typed = with_file_meta(lines, files, "inner")
-    posted = parse_date_spec(F.col("posting_date"), F.col("date_spec"))
-    amount = to_amount(standardize_number(F.col("amount"), F.col("decimal_separator")))
-
     def blank(c: str) -> Column:
         return qcol(c).isNull() | (F.trim(qcol(c).cast("string")) == "")
 
     missing = F.lit(bool(absent))  # a column that the extract lacks is missing in every row
     for c in mandatory:
         missing = missing | blank(c)
-    typed = typed.withColumn("__posted", posted)
-    posted = F.col("__posted")
+    posted = F.col("parsed_date")
     out_of_range = posted.isNull()
     if lower:
         out_of_range = out_of_range | (posted < F.lit(lower).cast("date"))
@@ -85,14 +97,13 @@ def file_measures(lines: DataFrame, files: DataFrame, settings: dict[str, str |
         out_of_range = out_of_range | (posted > F.lit(upper).cast("date"))
     bad_currency = ~F.coalesce(F.trim(F.col("currency")).isin(allowed), F.lit(False)) if allowed else F.lit(False)
 
-    # one pass over the typed lines: each parse is projected once, counted per
-    # file and month, and rolled up per file
-    flags = typed.select(
+    # one pass over the lines, counted per file and month, and rolled up per file
+    flags = lines.select(
         "file_id",
         F.trunc(posted, "month").alias("__month"),
         missing.alias("__missing"),
         out_of_range.alias("__out_of_range"),
-        amount.isNull().alias("__bad_amount"),
+        F.col("parsed_amount").isNull().alias("__bad_amount"),
         bad_currency.alias("__bad_currency"),
     )
     by_month = flags.groupBy("file_id", "__month").agg(
@@ -162,9 +173,9 @@ def file_measures(lines: DataFrame, files: DataFrame, settings: dict[str, str |
 
 
 def reference_measures(
-    lines: DataFrame, files: DataFrame, accounts: DataFrame, users: DataFrame, balances: DataFrame, latest_version: int
+    lines: DataFrame, accounts: DataFrame, users: DataFrame, balances: DataFrame, latest_version: int
 ) -> DataFrame:
-    """Violations per file of the routines that need other tables, in the form of :func:`file_measures`.
+    """Violations per file of the routines that need other tables, with the input and form of :func:`file_measures`.
 
     A line violates ``check_account_exists`` or ``check_user_exists`` if the
     master data of its extraction lacks its account or user, and
@@ -172,9 +183,14 @@ def reference_measures(
     differs from the latest balance. Without master data for the extraction
     there is no count.
     """
-    staged, _ = ingest_lines(lines, files)
-    # extracts may drop an account's leading zeros
-    staged = staged.withColumns({"gl_account": F.lpad(F.trim("gl_account"), 10, "0"), "entered_by": F.trim("entered_by")})
+    staged = dedupe_lines(lines).withColumns(
+        {
+            "posting_date": F.col("parsed_date"),
+            "amount": F.col("parsed_amount"),
+            "gl_account": F.lpad(F.trim("gl_account"), 10, "0"),  # extracts may drop an account's leading zeros
+            "entered_by": F.trim("entered_by"),
+        }
+    )
 
     def listed(master: DataFrame, columns: list[str], flag: str) -> DataFrame:
         return master.select("extraction_id", *columns).distinct().withColumn(flag, F.lit(True))
@@ -212,7 +228,7 @@ def run_rules(
     rules: DataFrame,
     lines: DataFrame,
     files: DataFrame,
-    params: DataFrame,
+    settings: dict[str, str | None],
     table_names: DataFrame,
     run_id: str,
     run_time: str,
@@ -220,14 +236,14 @@ def run_rules(
 ) -> DataFrame:
     """Run-log rows for every selected rule on every loaded file of its file type.
 
-    ``rules`` are the selected validation rules; ``table_names`` maps
+    ``rules`` are the selected validation rules, ``lines`` come from
+    :func:`parse_lines` with the same ``settings``, and ``table_names`` maps
     ``file_type`` to the ``table_name`` the run log records. Loaded files are
     those with at least one line. ``run_id`` makes the log ids of one run
     distinct from another's; ``run_time`` stamps start and end. Routines that
     need other tables are skipped unless ``references`` brings their measures
     (see :func:`reference_measures`).
     """
-    settings = routine_settings(params)
     measures = file_measures(lines, files, settings)
     if references is not None:
         measures = measures.unionByName(references)

@@ -257,7 +257,7 @@ def run_validation_rules(
 
     from pyspark.sql import functions as F
 
-    from tallyspark.operators.validation import reference_measures, run_rules
+    from tallyspark.operators.validation import parse_lines, reference_measures, routine_settings, run_rules
 
     now = _dt.datetime.now()
     run_time = run_time or now.strftime("%Y-%m-%d %H:%M:%S")
@@ -270,15 +270,19 @@ def run_validation_rules(
         read_table(spark, data_dir, t) for t in ("journal_lines", "input_files", "account_master", "user_master", "balance_snapshots")
     )
     latest = balances.agg(F.max("version")).first()[0]
+    settings = routine_settings(read_table(spark, data_dir, "control_parameters"))
+    parsed = work_path(spark, "parsed-lines")
+    parse_lines(lines, files, settings).write.parquet(parsed)
+    lines = spark.read.parquet(parsed)
     out = run_rules(
         rules,
         lines,
         files,
-        read_table(spark, data_dir, "control_parameters"),
+        settings,
         names,
         run_id,
         run_time,
-        reference_measures(lines, files, accounts, users, balances, latest),
+        reference_measures(lines, accounts, users, balances, latest),
     ).select(*runs.columns)
     target = run_log_path or work_path(spark, "run-log")
     out.write.mode("append").parquet(target)

@@ -12,7 +12,7 @@ from tallyspark.functions.times import standardize_time
 from tallyspark.operators import groups, layout
 from tallyspark.operators.bulk import record_folder_comparison
 from tallyspark.operators.purge import purge_engagement
-from tallyspark.operators.validation import file_measures
+from tallyspark.operators.validation import file_measures, parse_lines
 from tallyspark.plans import balances
 from tallyspark.plans.control import run_validation_rules
 from tallyspark.sinks import catalog
@@ -116,7 +116,10 @@ def test_streams_read_their_own_table_as_file_or_folder(spark, small_dir, scratc
 
 def test_checks_without_settings_are_skipped_and_absent_columns_fail(spark, mid_dir):
     lines, files = (spark.read.parquet(f"{mid_dir}/{t}.parquet") for t in ("journal_lines", "input_files"))
-    found = file_measures(lines, files, {"CHECK_MANDATORY.COLUMNS": "amount,cost_center"}).collect()
+    settings = {"CHECK_MANDATORY.COLUMNS": "amount,cost_center"}
+    parsed = parse_lines(lines, files, settings)
+    assert "posting_date" not in parsed.columns  # no routine can parse it a second time
+    found = file_measures(parsed, files, settings).collect()
     unset = {r.routine_name for r in found if r.violations is None}
     assert unset == {"check_duplicates", "check_date_range", "check_currency"}
     assert all(r.violations == r.rows for r in found if r.routine_name == "check_mandatory")
