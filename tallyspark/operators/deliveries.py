@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import parse_date_spec
+from tallyspark.functions.joins import growing_side
 from tallyspark.functions.numbers import standardize_number, to_amount
 from tallyspark.functions.times import standardize_time
 from tallyspark.operators.ledger import with_file_meta
@@ -85,8 +86,8 @@ def master_data_exceptions(staged: DataFrame, accounts: DataFrame, users: DataFr
     checked = staged
     for master, flag in ((accounts, "__has_accounts"), (users, "__has_users")):
         checked = checked.join(master.select("extraction_id").distinct().withColumn(flag, F.lit(True)), "extraction_id", "left")
-    checked = checked.join(known_accounts, ["extraction_id", "company_code", "gl_account"], "left").join(
-        known_users, ["extraction_id", "entered_by"], "left"
+    checked = checked.join(growing_side(known_accounts), ["extraction_id", "company_code", "gl_account"], "left").join(
+        growing_side(known_users), ["extraction_id", "entered_by"], "left"
     )
     day = F.col("posting_date")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tallyspark.operators import compare as cmp
-from tallyspark.plans import ledger, recon
+from tallyspark.plans import deliveries, ledger, recon
 
 
 def _plan(df) -> str:
@@ -38,3 +38,9 @@ def test_standardize_dates_pushes_filter(spark, mid_dir):
 def test_lowest_per_group_and_means_use_no_window(spark, mid_dir):
     for job in (ledger.lowest_amount_per_account, ledger.company_average_amount, ledger.above_company_average):
         assert "Window" not in _plan(job(spark, mid_dir))
+
+
+def test_master_data_is_not_broadcast(spark, mid_dir):
+    plan = _plan(deliveries.master_data_exceptions(spark, mid_dir))
+    broadcast = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert not any("company_code" in line or "entered_by" in line for line in broadcast)
