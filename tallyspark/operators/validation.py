@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import parse_date_spec
-from tallyspark.functions.joins import small_side
+from tallyspark.functions.joins import growing_side, small_side
 from tallyspark.functions.numbers import standardize_number, to_amount
 from tallyspark.functions.text import name_key, qcol
 from tallyspark.operators.control import lookup_parameters
@@ -200,11 +200,11 @@ def reference_measures(
     account, user = ["company_code", "gl_account"], ["entered_by"]
     checked = (
         staged.withColumns({"fiscal_year": F.year("posting_date"), "fiscal_period": F.month("posting_date")})
-        .join(off.select(*period).withColumn("__off", F.lit(True)), period, "left")
+        .join(growing_side(off.select(*period).withColumn("__off", F.lit(True))), period, "left")
         .join(listed(accounts, [], "__accounts"), "extraction_id", "left")
-        .join(listed(accounts, account, "__account"), ["extraction_id", *account], "left")
+        .join(growing_side(listed(accounts, account, "__account")), ["extraction_id", *account], "left")
         .join(listed(users, [], "__users"), "extraction_id", "left")
-        .join(listed(users.withColumnRenamed("user_name", "entered_by"), user, "__user"), ["extraction_id", *user], "left")
+        .join(growing_side(listed(users.withColumnRenamed("user_name", "entered_by"), user, "__user")), ["extraction_id", *user], "left")
     )
     per_file = checked.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("rows"),

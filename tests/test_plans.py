@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from tallyspark.operators import compare as cmp
+from tallyspark.operators import validation
 from tallyspark.plans import deliveries, ledger, recon
+from tallyspark.session import read_table
 
 
 def _plan(df) -> str:
@@ -40,7 +42,17 @@ def test_lowest_per_group_and_means_use_no_window(spark, mid_dir):
         assert "Window" not in _plan(job(spark, mid_dir))
 
 
+def _broadcasts_master_data(df) -> bool:
+    broadcast = [line for line in _plan(df).splitlines() if "BroadcastHashJoin" in line]
+    return any("company_code" in line or "entered_by" in line for line in broadcast)
+
+
 def test_master_data_is_not_broadcast(spark, mid_dir):
-    plan = _plan(deliveries.master_data_exceptions(spark, mid_dir))
-    broadcast = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
-    assert not any("company_code" in line or "entered_by" in line for line in broadcast)
+    assert not _broadcasts_master_data(deliveries.master_data_exceptions(spark, mid_dir))
+
+
+def test_validation_does_not_broadcast_master_data(spark, mid_dir):
+    lines, files, *others = (
+        read_table(spark, mid_dir, t) for t in ("journal_lines", "input_files", "account_master", "user_master", "balance_snapshots")
+    )
+    assert not _broadcasts_master_data(validation.reference_measures(validation.parse_lines(lines, files, {}), *others, 6))
