@@ -7,8 +7,9 @@ import os
 import pytest
 
 from tallyspark.plans import exports as ex
+from tallyspark.sinks import files as sinks
 from tallyspark.sinks.files import replace_partition, write_table
-from tallyspark.sources.files import read_table
+from tallyspark.sources.files import read_csv, read_table
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -124,3 +125,14 @@ def test_partition_is_replaced_alone(spark, scratch_dir):
     assert rows() == [(2023, 1), (2024, 20), (2024, 30)]
     replace_partition(df.where("false"), path, "y", 2024)
     assert rows() == [(2023, 1)]
+
+
+def test_large_csv_exports_are_cut_into_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 10)
+    rows = spark.range(0, 95, 1, 1).selectExpr("id", "concat('a', char(10), id) AS text")
+    for single_part, files in ((False, 10), (True, 1)):
+        path = f"{scratch_dir}/{files}"
+        sinks.write_csv(rows, path, single_part=single_part)
+        back = read_csv(spark, path, schema=rows.schema)
+        assert len(back.inputFiles()) == files
+        assert sorted(back.collect()) == sorted(rows.collect())
