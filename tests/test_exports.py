@@ -136,3 +136,18 @@ def test_large_csv_exports_are_cut_into_files(spark, scratch_dir, monkeypatch):
         back = read_csv(spark, path, schema=rows.schema)
         assert len(back.inputFiles()) == files
         assert sorted(back.collect()) == sorted(rows.collect())
+
+
+def test_rows_of_a_single_csv_are_gathered_by_many_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "work_path", lambda spark, name: f"{scratch_dir}/{name}")
+    monkeypatch.setattr(sinks, "_remove_own", lambda spark, folder: None)
+    rows = spark.range(0, 100, 1, 4).selectExpr("id", "concat('a', char(10), id) AS text")
+    sinks.write_single_csv(rows, f"{scratch_dir}/out.csv", order=["id"])
+    assert len(spark.read.parquet(f"{scratch_dir}/single-csv-rows").inputFiles()) == 4
+    assert read_csv(spark, f"{scratch_dir}/out.csv", schema=rows.schema).collect() == rows.collect()
+
+
+def test_single_csv_without_rows_has_a_header(spark, scratch_dir):
+    sinks.write_single_csv(spark.range(0), f"{scratch_dir}/none.csv")
+    with open(f"{scratch_dir}/none.csv") as file:
+        assert file.read() == "id\n"
