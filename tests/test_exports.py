@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.plans import exports as ex
 from tallyspark.sinks import files as sinks
 from tallyspark.sinks.files import replace_partition, write_table
+from tallyspark.sources import files as src
 from tallyspark.sources.files import read_csv, read_table
 from tests.helpers import assert_same_rows
 
@@ -151,3 +153,25 @@ def test_single_csv_without_rows_has_a_header(spark, scratch_dir):
     sinks.write_single_csv(spark.range(0), f"{scratch_dir}/none.csv")
     with open(f"{scratch_dir}/none.csv") as file:
         assert file.read() == "id\n"
+
+
+def test_each_partition_folder_is_written_by_one_task(spark, scratch_dir):
+    rows = spark.range(20_000).selectExpr("id", "concat('k', id % 50) AS k").repartition(8)
+    sinks.write_parquet(rows, f"{scratch_dir}/t", partition_by=["k"])
+    back = spark.read.parquet(f"{scratch_dir}/t")
+    assert back.count() == back.select("id").distinct().count() == 20_000
+    assert len(back.inputFiles()) == 50
+
+
+def test_succeeded_extractions_are_looked_up_all_at_once(spark, scratch_dir, monkeypatch):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "engagement_id string, extraction_id long")
+    for name in "ab":
+        rows.where(F.col("engagement_id") == name).write.parquet(f"{scratch_dir}/{name}/t.parquet")
+    manifest = spark.createDataFrame([("a", 1, "Succeeded"), ("b", 3, "Succeeded"), ("c", 4, "Failed")], "engagement_id string, extraction_id long, status string")
+    looked_up = []
+    exists = src.path_exists
+    monkeypatch.setattr(src, "path_exists", lambda *a: looked_up.append(a) or exists(*a))
+    assert sorted(map(tuple, src.load_succeeded(spark, manifest, scratch_dir, "t.parquet").collect())) == [("a", 1), ("b", 3)]
+    assert not looked_up
+    with pytest.raises(FileNotFoundError, match="1 extraction files .*/c/t.parquet"):
+        src.load_succeeded(spark, manifest.withColumn("status", F.lit("Succeeded")), scratch_dir, "t.parquet")
