@@ -22,20 +22,14 @@ from tallyspark.sources.files import _fs
 # Ranges of keys whose digests are compared before those of single keys.
 RANGES = 1024
 
-_FILE = "file string, size long, changed long"
 _SUMS = ["rows", "first", "second"]
 
 
 def _data_files(spark: SparkSession, path: str) -> DataFrame:
-    """Name, size and time of change of every data file under ``path``."""
-    fs, root = _fs(spark, path)
-    found, files = fs.listFiles(root, True), []
-    while found.hasNext():
-        entry = found.next()
-        name = entry.getPath().toString()
-        if not entry.getPath().getName().startswith(("_", ".")):
-            files.append((name, entry.getLen(), entry.getModificationTime()))
-    return spark.createDataFrame(files, _FILE)
+    """Name, size and time of change of every data file under ``path``; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    shown = ~F.element_at(F.split("path", "/"), -1).rlike("^[_.]")
+    return files.where(shown).select(F.col("path").alias("file"), F.col("length").alias("size"), F.unix_millis("modificationTime").alias("changed"))
 
 
 def plain_path(path) -> Column:
@@ -58,7 +52,6 @@ def file_digests(spark: SparkSession, path: str, key: str, exclude: list[str], m
     new sub-folder for each, with a record of what was compared. Files that it
     knows with the same size and time of change are not opened.
     """
-    now = _data_files(spark, path)
     layer = spark.read.parquet(path)
     columns = [c for c in layer.columns if c not in exclude]
     about = json.dumps([key, sorted(columns)])
@@ -67,23 +60,33 @@ def file_digests(spark: SparkSession, path: str, key: str, exclude: list[str], m
     kept = [k for k in kept if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(k + "/_SUCCESS"))]
     known = spark.read.parquet(kept[-1]).where(F.col("about") == about) if kept else None
     same = ["file", "size", "changed"]
-    still = known.join(small_side(now), same, "left_semi") if known is not None else None
-    fresh = now.join(still.select(same).distinct(), same, "left_anti") if still is not None else now
-    paths = [row["file"] for row in fresh.collect()]
-    if paths:
+    if known is None:
+        still, fresh, count = None, layer, len(layer.inputFiles())
+    else:
+        listed = work_path(spark, "data-files")
+        _data_files(spark, path).write.parquet(listed)
+        now = spark.read.parquet(listed)
+        still = known.join(small_side(now), same, "left_semi").select(*same, "about", "key", *_SUMS)
+        paths = [row["file"] for row in now.join(still.select(same).distinct(), same, "left_anti").collect()]
         # a key that is a partition column stands in the folder names, so the layer's root is given
-        read = spark.read.schema(layer.schema).option("basePath", path).parquet(*paths)
-        name = plain_path(F.col("_metadata.file_path")).alias("file")
-        sums = read.select("*", name).groupBy("file", qcol(key).alias("key")).agg(*_row_sums(read, columns))
-        sums = sums.join(small_side(now), "file").withColumn("about", F.lit(about)).select(*same, "about", "key", *_SUMS)
-        still = sums if still is None else still.select(*same, "about", "key", *_SUMS).union(sums)
+        fresh = spark.read.schema(layer.schema).option("basePath", path).parquet(*paths) if paths else None
+        count = len(paths)
+    if count:
+        file = [
+            plain_path(F.col("_metadata.file_path")).alias("file"),
+            F.col("_metadata.file_size").alias("size"),
+            F.unix_millis("_metadata.file_modification_time").alias("changed"),
+        ]
+        sums = fresh.groupBy(*file, qcol(key).alias("key")).agg(*_row_sums(fresh, columns))
+        sums = sums.select(*same, F.lit(about).alias("about"), "key", *_SUMS)
+        still = sums if still is None else still.union(sums)
     elif still is None:
         still = spark.createDataFrame([], layer.select(qcol(key).alias("key")).schema).selectExpr(
             "'' file", "0L size", "0L changed", "'' about", "key", "0L rows", "0BD first", "0BD second"
         )
     target = f"{memory.rstrip('/')}/{len(kept):08d}-{work_path(spark, 'd').rsplit('-', 1)[1]}"
     still.write.parquet(target)
-    return spark.read.parquet(target), len(paths)
+    return spark.read.parquet(target), count
 
 
 def locate_differences(
