@@ -2,9 +2,9 @@
 
 Two rows that agree in some columns prove that these columns, and any part of
 them, are no key. A key must therefore hold a column from outside each such
-agreement. The smallest sets that do are the candidates; each is checked on all
-rows, and one that fails yields new agreements, which lead to better
-candidates.
+agreement. The smallest sets that do are the candidates; they are checked on all
+rows, many in one pass, and one that fails yields new agreements, which lead to
+better candidates.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from tallyspark.session import work_path
 
 # Rows in which most agreements are found before all rows are read.
 FIRST_ROWS = 100_000
+# Candidates checked in one pass. Each adds a hash of every row to what the pass shuffles.
+PASS_CANDIDATES = 16
 
 
 def minimal_hitting_sets(sets: set[int], columns: int) -> list[int]:
@@ -46,6 +48,18 @@ def _agreements(rows: DataFrame, candidate: int) -> set[int]:
     return {row[0] for row in groups.select(bits.alias("bits")).distinct().collect()}
 
 
+def _doubtful(rows: DataFrame, candidates: list[int]) -> list[int]:
+    """Those of ``candidates`` in whose columns two rows have the same hash; the others are keys for certain."""
+    hashes = [F.xxhash64(*[qcol(c) for i, c in enumerate(rows.columns) if candidate >> i & 1]) for candidate in candidates]
+    repeated = (
+        rows.select(F.posexplode(F.array(*hashes)).alias("candidate", "hash"))
+        .groupBy("candidate", "hash")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where("n > 1")
+    )
+    return [candidates[row[0]] for row in repeated.select("candidate").distinct().sort("candidate").collect()]
+
+
 def find_keys(df: DataFrame, first_rows: int = FIRST_ROWS) -> DataFrame:
     """Every minimal set of columns in which no two different rows of ``df`` agree.
 
@@ -71,9 +85,13 @@ def find_keys(df: DataFrame, first_rows: int = FIRST_ROWS) -> DataFrame:
             candidates = [c for c in minimal_hitting_sets(outside, len(names)) if c not in checked]
             if not candidates:
                 break
-            for candidate in candidates:
-                if all(candidate & missing for missing in outside):
-                    outside |= {every & ~agreed for agreed in _agreements(part, candidate)}
-                    checked.add(candidate)
+            for start in range(0, len(candidates), PASS_CANDIDATES):
+                batch = [c for c in candidates[start : start + PASS_CANDIDATES] if all(c & missing for missing in outside)]
+                doubtful = _doubtful(part, batch) if batch else []
+                checked.update(set(batch) - set(doubtful))
+                for candidate in doubtful:
+                    if all(candidate & missing for missing in outside):
+                        outside |= {every & ~agreed for agreed in _agreements(part, candidate)}
+                        checked.add(candidate)
     keys = [[n for i, n in enumerate(names) if key >> i & 1] for key in minimal_hitting_sets(outside, len(names))]
     return spark.createDataFrame([(",".join(key), len(key)) for key in keys], "key_columns string, column_count int")
