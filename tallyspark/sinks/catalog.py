@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.sources.files import Entry, list_entries, path_exists
+from tallyspark.sources.files import Entry, list_entries, path_exists, shared_listing_tasks
 
 
 def _q(name: str) -> str:
@@ -146,7 +146,8 @@ def _recover(spark: SparkSession, table: str) -> None:
     """Discover partition folders of a partitioned table; unpartitioned ones need nothing."""
     if spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = '# Partition Information'").isEmpty():
         return
-    spark.catalog.recoverPartitions(table)
+    with shared_listing_tasks(spark):
+        spark.catalog.recoverPartitions(table)
 
 
 __all__ = [
