@@ -94,6 +94,32 @@ def test_single_file_keeps_every_text(spark, scratch_dir):
     assert sorted(read_table(spark, f"{scratch_dir}/one.csv").collect(), key=lambda r: int(r.x)) == df.collect()
 
 
+@pytest.mark.parametrize("block_bytes", [20, 90, 1000])
+def test_large_single_file_is_read_by_many_tasks(spark, scratch_dir, monkeypatch, block_bytes):
+    texts = [*ODD_TEXTS, "long\n\n" * 30, '"\n"', 'a "b",\n"c"\n', ",", "\n"]
+    df = spark.createDataFrame([(i, t, u) for i, t in enumerate(texts) for u in ("x", None, 'y\n"')], "x int, y string, z string")
+    sinks.write_single_csv(df, f"{scratch_dir}/one.csv")
+    monkeypatch.setattr(src, "CSV_TASK_BYTES", 10)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(block_bytes))
+    try:
+        back = read_csv(spark, f"{scratch_dir}/one.csv", schema=df.schema)
+        assert back.schema == df.schema and back.rdd.getNumPartitions() > 1
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+        assert read_table(spark, f"{scratch_dir}/one.csv").columns == df.columns
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("text", ['a,b\n5" pipe,x\n6" pipe,"y\nz"\n', 'a,b\r\n1,"2"\r\n3,4\r\n', 'a,b\n1,"x" y\n2,"z\n'])
+def test_large_file_with_other_quotes_reads_as_delivered(spark, scratch_dir, monkeypatch, text):
+    with open(f"{scratch_dir}/t.csv", "w", encoding="utf-8", newline="") as file:
+        file.write(text)
+    expected = read_csv(spark, f"{scratch_dir}/t.csv").collect()
+    monkeypatch.setattr(src, "CSV_TASK_BYTES", 0)
+    assert read_csv(spark, f"{scratch_dir}/t.csv").collect() == expected
+
+
 def test_partition_values_keep_their_text(spark, scratch_dir):
     df = spark.createDataFrame([("007", 1), (" a/b ", 2), (None, 3), ("7", 4)], "p string, v int")
     write_table(df, f"{scratch_dir}/t.parquet", partition_by=["p"])
