@@ -129,14 +129,16 @@ def map_client_lines(rows: DataFrame, files: DataFrame, mapping: DataFrame) -> D
     text. A column is filled from the headers that the file's mapping gives it,
     and NULL if there are none. Dates, times and amounts follow the file's
     declared conventions. Files with an ambiguous header give no rows. Copies
-    of a line count once. The mapping is gathered per file before it meets the
-    rows, so the rows are joined once, whatever the number of columns.
+    of a line count once; they are removed from the typed lines, which are far
+    smaller than rows that carry their headers. The mapping is gathered per file
+    before it meets the rows, so the rows are shuffled once, whatever the number
+    of columns.
     """
     headers = _mapped_headers(mapping).groupBy("file_id").agg(
         *[F.collect_set(F.when(F.col("target_column") == c, F.col("header"))).alias(f"__{c}") for c in JOURNAL_COLUMNS]
     )
     rejected = ambiguous_headers(mapping).select("file_id").distinct()
-    known = with_file_meta(rows.dropDuplicates(["line_id"]).join(rejected, "file_id", "left_anti"), files)
+    known = with_file_meta(rows, files.join(rejected, "file_id", "left_anti"))
     joined = known.join(headers, "file_id", "left")
 
     def value(column: str) -> Column:
@@ -152,4 +154,4 @@ def map_client_lines(rows: DataFrame, files: DataFrame, mapping: DataFrame) -> D
     }
     return joined.select(
         "line_id", "file_id", *[typed.get(c, value(c).try_cast(t)).alias(c) for c, t in JOURNAL_COLUMNS.items()]
-    )
+    ).dropDuplicates(["line_id"])

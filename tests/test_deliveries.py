@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tallyspark.operators import changes, layers
-from tallyspark.operators.deliveries import ambiguous_headers
+from tallyspark.operators.deliveries import ambiguous_headers, map_client_lines
 from tallyspark.plans.deliveries import load_client_lines
 
 FILES = "file_id string, date_format string, decimal_separator string"
@@ -44,6 +44,13 @@ def test_lines_under_client_headers(spark, scratch_dir):
     assert rejected == [("f2", "Date", ["entryTime", "postingDate"])] == [tuple(r) for r in ambiguous_headers(mapping).collect()]
 
 
+def test_copies_are_removed_from_typed_lines_only(spark):
+    rows, files, mapping = (spark.createDataFrame([], schema) for schema in (ROWS, FILES, MAPPING))
+    plan = map_client_lines(rows, files, mapping)._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate [line_id" in plan
+    assert "fields#" not in plan.split("Deduplicate [line_id")[0] and "try_element_at" in plan.split("Deduplicate [line_id")[1]
+
+
 def test_spans_restart_after_a_deletion_or_a_change(spark):
     rows = [(1, "a", 5), (1, "a", 5), (2, "a", 5), (4, "a", 5), (7, "a", 6), (9, "a", 5), (2, None, 1), (7, "b", None), (9, "b", None)]
     snaps = spark.createDataFrame(rows, "version int, k string, total int")
