@@ -111,6 +111,17 @@ def test_large_single_file_is_read_by_many_tasks(spark, scratch_dir, monkeypatch
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_rows_are_appended_to_a_large_single_file(spark, scratch_dir, monkeypatch):
+    df = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "x int, y string")
+    sinks.write_single_csv(df.where("x < 9"), f"{scratch_dir}/one.csv")
+    monkeypatch.setattr(src, "CSV_TASK_BYTES", 0)
+    read, found = src._csv_records, []
+    monkeypatch.setattr(src, "_csv_records", lambda *given: found.append(read(*given)) or found[-1])
+    sinks.append_single_csv(df.where("x >= 9").select("y", "x"), f"{scratch_dir}/one.csv", df.schema)
+    assert sorted(read_csv(spark, f"{scratch_dir}/one.csv", schema=df.schema).collect(), key=lambda r: r.x) == df.collect()
+    assert len(found) == 2 and None not in found
+
+
 @pytest.mark.parametrize("text", ['a,b\n5" pipe,x\n6" pipe,"y\nz"\n', 'a,b\r\n1,"2"\r\n3,4\r\n', 'a,b\n1,"x" y\n2,"z\n'])
 def test_large_file_with_other_quotes_reads_as_delivered(spark, scratch_dir, monkeypatch, text):
     with open(f"{scratch_dir}/t.csv", "w", encoding="utf-8", newline="") as file:
