append_single_csv: read large CSV files in two passes, not three

Symptom: appending to a single CSV file costs more per row once the file is larger than 128 MB.
Evidence: above that size every read scanned the text three times and sent each line to Python each time. From 200,000 to 2,000,000 run log rows (one warm session on one machine, process CPU and event log) CPU seconds grew from 13 to 170, 50 of them in Python, with 2146 MB of text read.
Fix: the first pass sends only lines with quotes or carriage returns to Python, lines are joined by Arrow functions instead of one by one, and the third pass with its shuffle runs only if a record lies in several blocks, and then sends only those blocks to Python.
Effect: at 1 GB of input CPU 377 -> 244 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 1.78 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1002 -> 531 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 15.20 -> 13.41 GB, longest task 64 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 386 -> 348 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.19 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,8 +14,13 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,8 +109,9 @@ def _csv_records(spark: SparkSession, path: str, sep: str) -> DataFrame | None:
     A line break within quotes belongs to a field, so whether a line begins a
     record depends on all quotes before it. A first pass finds, for each block,
     whether its quotes are well-formed if it begins within a field and if not.
-    Returns None if they are not, since only a parser of the whole file can
-    tell the records apart then.
+    It needs only the lines with quotes or carriage returns. Returns None if
+    they are not well-formed, since only a parser of the whole file can tell the
+    records apart then.
     """
     lines = spark.read.option("lineSep", "\n").text(path).select("value", F.col("_metadata.file_block_start").alias("block"))
     opened, gap = '"[^"]*+(?:""[^"]*+)*+', re.escape(sep)
@@ -117,58 +123,67 @@ def _csv_records(spark: SparkSession, path: str, sep: str) -> DataFrame | None:
         for batch in batches:
             for block, line in zip(batch["block"].to_pylist(), batch["value"].to_pylist()):
                 seen = found.setdefault(block, [0, True, True])
-                if '"' in line or "\r" in line:
-                    for within in (0, 1):
-                        # a line within a field reads like one that opens the field itself
-                        seen[1 + within] = seen[1 + within] and bool(well_formed.fullmatch('"' * ((seen[0] + within) % 2) + line))
-                    seen[0] += line.count('"') % 2
+                for within in (0, 1):
+                    # a line within a field reads like one that opens the field itself
+                    seen[1 + within] = seen[1 + within] and bool(well_formed.fullmatch('"' * ((seen[0] + within) % 2) + line))
+                seen[0] += line.count('"') % 2
         rows = [{"block": block, "odd": odd, "outside": outside, "within": within} for block, (odd, outside, within) in found.items()]
         yield pa.RecordBatch.from_pylist(rows, pa.schema([("block", pa.int64()), ("odd", pa.int64()), ("outside", pa.bool_()), ("within", pa.bool_())]))
 
-    # for each block, the block in which the record began that is still open where it starts
-    begun: dict[int, int | None] = {}
+    # first and last block of each record that lies in several
+    spans: list[tuple[int, int]] = []
     record = None
-    for row in sorted(lines.mapInArrow(survey, "block long, odd long, outside boolean, within boolean").collect()):
+    quoted = lines.where(F.col("value").contains('"') | F.col("value").contains("\r"))
+    for row in sorted(quoted.mapInArrow(survey, "block long, odd long, outside boolean, within boolean").collect()):
         if not row["outside" if record is None else "within"]:
             return None
-        begun[row["block"]] = record
         if row["odd"]:
+            if record is not None:
+                spans.append((record, row["block"]))
             record = row["block"] if (record is None) == (row["odd"] % 2 == 1) else None
     if record is not None:
         return None
 
     def join_lines(batches):
-        block, record, held, header = None, None, [], False
+        block, record, held, within, header = None, None, [], 0, False
         for batch in batches:
-            rows = []
-            for at, line in zip(batch["block"].to_pylist(), batch["value"].to_pylist()):
-                if at != block:
+            blocks = batch["block"].to_numpy()
+            for start, stop in pairwise([*np.flatnonzero(np.diff(blocks, prepend=-1)), len(blocks)]):
+                found = batch["value"][start:stop]
+                if blocks[start] != block:
                     if held:
-                        rows.append((block if record is None else record, block, "\n".join(held)))
-                    block, record, held, header = at, begun[at], [], at == 0
-                    within = record is not None
-                held.append(line)
-                within ^= line.count('"') % 2 == 1
-                if not within:
-                    if not header:
-                        rows.append((record, block, "\n".join(held)))
-                    record, held, header = None, [], False
-            yield _record_parts(rows)
+                        yield _record_parts(["\n".join(held)], block if record is None else record, block)
+                    block, held, header = int(blocks[start]), [], blocks[start] == 0
+                    # the record that is still open where the block starts
+                    record = next((first for first, last in spans if first < block <= last), None)
+                    within = int(record is not None)
+                # a record ends with the line that closes its quotes
+                quotes = np.cumsum(pc.count_substring(found, '"')) + within
+                ends, within = np.flatnonzero(quotes % 2 == 0) + 1, quotes[-1] % 2
+                if not len(ends):
+                    held += found.to_pylist()
+                    continue
+                if not header:
+                    yield _record_parts(["\n".join(held + found[: ends[0]].to_pylist())], record, block)
+                yield _record_parts(pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found), "\n"))
+                record, held, header = None, found[ends[-1] :].to_pylist(), False
         if held:
-            yield _record_parts([(block if record is None else record, block, "\n".join(held))])
-
-    parts = lines.mapInArrow(join_lines, "record long, block long, text string")
-    # records that lie in several blocks, put together again
-    in_order = F.array_sort(F.collect_list(F.struct("block", "text")))
-    cut = parts.where("record is not null").groupBy("record").agg(F.array_join(F.transform(in_order, lambda part: part["text"]), "\n").alias("text"))
-    return parts.where("record is null").select("text").union(cut.select("text")).where("text <> ''")
-
-
-def _record_parts(rows: list[tuple]) -> pa.RecordBatch:
-    records, blocks, texts = zip(*rows) if rows else ((), (), ())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(records, pa.int64()), pa.array(blocks, pa.int64()), pa.array(texts, pa.string())], names=["record", "block", "text"]
-    )
+            yield _record_parts(["\n".join(held)], block if record is None else record, block)
+
+    columns = "record long, block long, text string"
+    records = lines.mapInArrow(join_lines, columns).where("record is null").select("text")
+    if spans:
+        # records that lie in several blocks are put together again from these blocks alone
+        in_spans = reduce(or_, [F.col("block").between(first, last) for first, last in spans])
+        in_order = F.array_sort(F.collect_list(F.struct("block", "text")))
+        cut = lines.where(in_spans).mapInArrow(join_lines, columns).where("record is not null").groupBy("record")
+        records = records.union(cut.agg(F.array_join(F.transform(in_order, lambda part: part["text"]), "\n").alias("text")).select("text"))
+    return records.where("text <> ''")
+
+
+def _record_parts(texts: pa.Array | list[str], record: int | None = None, block: int | None = None) -> pa.RecordBatch:
+    at = [pa.repeat(pa.scalar(x, pa.int64()), len(texts)) for x in (record, block)]
+    return pa.RecordBatch.from_arrays([*at, pa.array(texts, pa.string())], names=["record", "block", "text"])
 
 
 def read_delimited_text(spark: SparkSession, path: str | list[str], sep: str = "|") -> DataFrame:

@@ -111,6 +111,22 @@ def test_large_single_file_is_read_by_many_tasks(spark, scratch_dir, monkeypatch
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_records_of_a_large_single_file_are_joined_in_one_scan(spark, scratch_dir, monkeypatch):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate([*ODD_TEXTS, "long\n" * 9, "end"])], "x int, y string")
+    sinks.write_single_csv(df, f"{scratch_dir}/one.csv")
+    monkeypatch.setattr(src, "CSV_TASK_BYTES", 0)
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, "4")
+    try:
+        back = read_csv(spark, f"{scratch_dir}/one.csv", schema=df.schema)
+        assert sorted(back.collect(), key=lambda r: r.x) == df.collect()
+        plan = back._jdf.queryExecution().toString().partition("== Physical Plan ==")[2]
+        assert plan.count("FileScan text") == 1 and "Exchange" not in plan
+    finally:
+        spark.conf.set(batch_rows, before)
+
+
 def test_rows_are_appended_to_a_large_single_file(spark, scratch_dir, monkeypatch):
     df = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "x int, y string")
     sinks.write_single_csv(df.where("x < 9"), f"{scratch_dir}/one.csv")
